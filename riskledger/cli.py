@@ -1,0 +1,136 @@
+"""Command line of the batch jobs."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from riskledger.plans.feature_job import run_feature_job
+from riskledger.plans.full_job import run_full_job
+from riskledger.plans.scoring_job import flag_with_saved_model, run_scoring_job
+from riskledger.session import start_session
+from riskledger.settings import BoostingSettings, FeatureSettings, ScoringSettings
+from riskledger.sources.deliveries import Inputs
+from riskledger.sources.feature_files import FeatureMetadata, FeatureSet
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that ``arguments`` name, in the given session or a new one."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("riskledger").setLevel(logging.INFO)
+    try:
+        options.command(spark or start_session(), options)
+    except ValueError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _features(spark: SparkSession, options: argparse.Namespace) -> None:
+    like = FeatureMetadata.load(spark, options.like) if options.like else None
+    inference_only = options.inference_only or like is not None
+    run_feature_job(spark, _inputs(options), options.output, _feature_settings(options), inference_only, like)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = _scoring_settings(options)
+    run_scoring_job(spark, options.features, options.output, settings, options.save_model, options.single_file)
+
+
+def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = ScoringSettings(flag_rate=options.flag_rate, rate_shift=options.rate_shift)
+    predict = FeatureSet.load(spark, options.features).predict
+    flag_with_saved_model(predict, options.model, options.output, settings, options.single_file)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_full_job(
+        spark,
+        _inputs(options),
+        options.output,
+        _feature_settings(options),
+        _scoring_settings(options),
+        model_folder=options.save_model,
+        single_file=options.single_file,
+        resume=options.resume,
+    )
+
+
+def _inputs(options: argparse.Namespace) -> Inputs:
+    return Inputs(options.transfers, options.alerts, options.predict_list, multiline=not options.one_line_records)
+
+
+def _feature_settings(options: argparse.Namespace) -> FeatureSettings:
+    return FeatureSettings(window_days=options.window_days, neg_pos_ratio=options.neg_pos_ratio)
+
+
+def _scoring_settings(options: argparse.Namespace) -> ScoringSettings:
+    return ScoringSettings(
+        boosting=BoostingSettings(max_trees=options.max_trees),
+        unlabeled_weight=options.unlabeled_weight,
+        flag_rate=options.flag_rate,
+        rate_shift=options.rate_shift,
+    )
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskledger", description="Find misused accounts in bank transfers.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, summary: str, *option_groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, parents=option_groups)
+        added.add_argument("--output", required=True, help="folder to write to; a rerun replaces its earlier output")
+        return added
+
+    features = command("features", "Build the feature tables and their metadata.", _input_options())
+    features.add_argument("--inference-only", action="store_true", help="read no alerts; write only the predict table")
+    features.add_argument("--like", metavar="FOLDER", help="infer with the features and scaling of this training run")
+    features.set_defaults(command=_features)
+
+    score = command("score", "Train on feature tables and flag accounts.", _training_options(), _decision_options())
+    score.add_argument("--features", required=True, metavar="FOLDER", help="output of the features command")
+    score.set_defaults(command=_score)
+
+    rescore = command("rescore", "Flag accounts with a saved ensemble.", _decision_options())
+    rescore.add_argument("--features", required=True, metavar="FOLDER", help="output of features --like")
+    rescore.add_argument("--model", required=True, metavar="FOLDER", help="what --save-model wrote")
+    rescore.set_defaults(command=_rescore)
+
+    run = command("run", "Build features, train and flag.", _input_options(), _training_options(), _decision_options())
+    run.add_argument("--resume", action="store_true", help="reuse completely written feature tables of a stopped run")
+    run.set_defaults(command=_run)
+    return parser
+
+
+def _input_options() -> argparse.ArgumentParser:
+    group = argparse.ArgumentParser(add_help=False)
+    group.add_argument("--transfers", required=True, metavar="PATH", help="CSV file, folder or glob, or *.parquet")
+    group.add_argument("--alerts", metavar="PATH", help="reports of misused accounts")
+    group.add_argument("--predict-list", metavar="PATH", help="accounts to score; all active accounts without it")
+    group.add_argument("--one-line-records", action="store_true", help="no CSV field has a line break: split big files")
+    _add_setting(group, "--window-days", FeatureSettings.window_days, "days that the features look back")
+    _add_setting(group, "--neg-pos-ratio", FeatureSettings.neg_pos_ratio, "unlabelled accounts per alerted one")
+    return group
+
+
+def _training_options() -> argparse.ArgumentParser:
+    group = argparse.ArgumentParser(add_help=False)
+    group.add_argument("--save-model", metavar="FOLDER", help="keep the trained ensemble here")
+    _add_setting(group, "--max-trees", BoostingSettings.max_trees, "most trees per model")
+    _add_setting(group, "--unlabeled-weight", ScoringSettings.unlabeled_weight, "weight of accounts without an alert")
+    return group
+
+
+def _decision_options() -> argparse.ArgumentParser:
+    group = argparse.ArgumentParser(add_help=False)
+    group.add_argument("--single-file", action="store_true", help="write each result as one file, not a folder of parts")
+    _add_setting(group, "--flag-rate", ScoringSettings.flag_rate, "share of the accounts to flag")
+    _add_setting(group, "--rate-shift", ScoringSettings.rate_shift, "added to the flag rate")
+    return group
+
+
+def _add_setting(group: argparse.ArgumentParser, flag: str, default: float, meaning: str) -> None:
+    group.add_argument(flag, type=type(default), default=default, metavar="N", help=f"{meaning} (default {default})")
