@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.numeric import finite
 
-# Every code point with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+OUTER_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
@@ -23,12 +20,12 @@ def clean_id(raw: Column) -> Column:
     """Strip outer Unicode white space from an id; null if nothing is left.
 
     Case and leading zeros stay. Ids that begin and end in visible ASCII, nearly all of them,
-    skip the slower trim.
+    skip the much slower pattern.
     """
     text = raw.cast("string")
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(unpadded, text).otherwise(null_if_empty(F.btrim(text, F.lit(WHITE_SPACE))))
+    encoded, visible = text.cast("binary"), (F.lit(b"!"), F.lit(b"~"))
+    unpadded = encoded.between(*visible) & F.substring(encoded, -1, 1).between(*visible)
+    return F.when(unpadded, text).otherwise(null_if_empty(F.regexp_replace(text, OUTER_WHITE_SPACE, "")))
 
 
 def decimal_number(text: Column) -> Column:

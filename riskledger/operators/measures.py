@@ -115,16 +115,17 @@ def summarise(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Measure
     if not facets:
         return rows.groupBy(*by).agg(*plain)
 
-    grouping_sets = [[*by, facet] for facet in facets] + ([list(by)] if plain else [])
-    is_whole_group = F.grouping_id() == 2 ** len(facets) - 1
+    # Spark's own grouping sets would forget the partitioning of the rows and shuffle them twice more.
+    grouping, whole_group = F.col("_grouping"), len(facets)
+    copies = rows.withColumn("_grouping", F.explode(F.lit(list(range(whole_group + bool(plain))))))
     cells = (
-        rows.groupingSets(grouping_sets, *by, *facets)
-        .agg(is_whole_group.alias("_whole"), F.count("*").cast("double").alias("_n"), *plain)
+        copies.groupBy(*by, grouping, *[F.when(grouping == no, F.col(facet)).alias(facet) for no, facet in enumerate(facets)])
+        .agg(F.count("*").cast("double").alias("_n"), *plain)
         .withColumns({f"{facet}_n": F.when(F.col(facet).isNotNull(), F.col("_n")) for facet in facets})
     )
     return cells.groupBy(*by).agg(
         *[
-            (measure.column() if measure.facet else F.max(F.when(F.col("_whole"), F.col(name)))).alias(name)
+            (measure.column() if measure.facet else F.max(F.when(grouping == whole_group, F.col(name)))).alias(name)
             for name, measure in measures.items()
         ]
     )

@@ -27,7 +27,7 @@ from riskledger.sources.tables import read_feature_table, read_table
 from riskledger.workspace import new_folder
 
 TREE_LIMIT_SETTING = "spark.riskledger.maxTrees"
-DEFAULT_TREE_LIMIT = 16
+DEFAULT_TREE_LIMIT = 12
 HELD_OUT_FOLD = 1
 WEIGHT_PERCENTAGES = (10, 30, 100)
 

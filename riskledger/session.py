@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no session artifacts, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 
@@ -38,3 +39,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
+
+
+def pairwise_auc(labels: ArrayLike, scores: ArrayLike) -> float:
+    """Compute the AUC from its definition, by comparing every positive with every negative."""
+    is_positive, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
+    return float(np.mean(np.sign(scores[is_positive, None] - scores[None, ~is_positive])) + 1) / 2
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Collect some or all columns as tuples, in ascending order."""
+    columns = columns or tuple(frame.columns)
+    return [tuple(row) for row in frame.select(*columns).orderBy(*columns).collect()]
