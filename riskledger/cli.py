@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from riskledger.plans.feature_job import run_feature_job
+from riskledger.plans.feature_job import handover_folder, run_feature_job
 from riskledger.plans.full_job import run_full_job
 from riskledger.plans.scoring_job import flag_with_saved_model, run_scoring_job
 from riskledger.session import start_session
@@ -25,12 +25,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("riskledger").setLevel(logging.INFO)
     try:
         options.command(spark or start_session(), options)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
-    like = FeatureMetadata.load(spark, options.like) if options.like else None
+    like = FeatureMetadata.load(spark, handover_folder(spark, options.like)) if options.like else None
     inference_only = options.inference_only or like is not None
     run_feature_job(spark, _inputs(options), options.output, _feature_settings(options), inference_only, like)
 
@@ -42,7 +42,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = ScoringSettings(flag_rate=options.flag_rate, rate_shift=options.rate_shift)
-    predict = FeatureSet.load(spark, options.features).predict
+    predict = FeatureSet.load(spark, handover_folder(spark, options.features)).predict
     flag_with_saved_model(predict, options.model, options.output, settings, options.single_file)
 
 
@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, summary: str, *option_groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, parents=option_groups)
-        added.add_argument("--output", required=True, help="folder to write to; a rerun replaces its earlier output")
+        added.add_argument("--output", required=True, help="folder in which each run publishes a new edition")
         return added
 
     features = command("features", "Build the feature tables and their metadata.", _input_options())
@@ -126,7 +126,7 @@ def _training_options() -> argparse.ArgumentParser:
 
 def _decision_options() -> argparse.ArgumentParser:
     group = argparse.ArgumentParser(add_help=False)
-    group.add_argument("--single-file", action="store_true", help="write each result as one file, not a folder of parts")
+    group.add_argument("--single-file", action="store_true", help="write single files instead of folders of parts")
     _add_setting(group, "--flag-rate", ScoringSettings.flag_rate, "share of the accounts to flag")
     _add_setting(group, "--rate-shift", ScoringSettings.rate_shift, "added to the flag rate")
     return group

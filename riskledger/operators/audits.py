@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskledger.concurrency import side_by_side
 from riskledger.functions.numeric import ratio, total
-from riskledger.operators.lookback import choose_window, window_rows
+from riskledger.operators.lookback import ALL_HISTORY, choose_window, window_rows
 from riskledger.operators.measures import zero_filled
 from riskledger.operators.skew import KeyedRows
 from riskledger.settings import FeatureSettings
@@ -81,8 +81,7 @@ def stale_windows(
     def keys_after(gap: int) -> DataFrame:
         anchor = F.lit(table_last_day).cast("long") + gap
         keys = accounts.select(F.lit(gap).alias("gap_days"), "acct", anchor.alias("event_day"), "last_txn_day")
-        window_days = choose_window(ledger, keys, settings, "listed")
-        return keys.withColumn("window_days", F.lit(window_days).cast("int"))
+        return keys.withColumn("window_days", F.lit(choose_window(ledger, keys, settings, "predict")))
 
     cases = side_by_side(accounts.sparkSession, [partial(keys_after, gap) for gap in gaps])
     keys = reduce(DataFrame.unionByName, cases)
@@ -93,4 +92,5 @@ def stale_windows(
         .groupBy(*on)
         .agg(F.count("*").alias("tx_cnt"), F.min("txn_day").alias("first_txn_day"))
     )
-    return keys.select(*on, "window_days").join(summary, on, "left").fillna(0, ["tx_cnt"])
+    limit = F.nullif("window_days", F.lit(ALL_HISTORY)).cast("int").alias("window_days")
+    return keys.select(*on, limit).join(summary, on, "left").fillna(0, ["tx_cnt"])

@@ -42,9 +42,8 @@ def _daily_changes(rows: DataFrame, window_days: int) -> DataFrame:
         return F.col("counterparty").isNotNull() & F.coalesce(gap > window_days, F.lit(True))
 
     pair_days = Window.partitionBy("acct", "counterparty").orderBy("day")
-    stays = dealings.withColumns(
-        {"enters": is_break(day - F.lag("day").over(pair_days)), "leaves": is_break(F.lead("day").over(pair_days) - day)}
-    )
+    previous_day, next_day = F.lag("day").over(pair_days), F.lead("day").over(pair_days)
+    stays = dealings.withColumns({"enters": is_break(day - previous_day), "leaves": is_break(next_day - day)})
     is_exit = F.col("is_exit")
     events = stays.withColumn("is_exit", F.explode(F.lit([False, True]))).where("leaves OR NOT is_exit")
     return events.groupBy("acct", F.when(is_exit, day + window_days).otherwise(day).alias("day")).agg(

@@ -42,9 +42,7 @@ WINDOW_COMPARISON = (
 )
 
 
-def window_features(
-    window: KeyedRows, by: Sequence[str], vocabulary: Vocabulary, window_days: int | None
-) -> FeatureTable:
+def window_features(window: KeyedRows, by: Sequence[str], vocabulary: Vocabulary, window_days: int) -> FeatureTable:
     """Compute every model feature for each group of window rows, unscaled."""
     measures = feature_measures(vocabulary, window_days)
     by_column = {column: measures[feature] for feature, column in column_names(measures).items()}
@@ -55,8 +53,7 @@ def latest_features(
     ledger: KeyedRows, accounts: DataFrame, vocabulary: Vocabulary, window_days: int = WINDOW_DAYS
 ) -> FeatureTable:
     """Compute every model feature of distinct ``accounts`` over their latest days; zeros without rows."""
-    window = latest_rows(ledger.join(accounts.select("acct"), "left_semi"), window_days)
-    table = window_features(window, ["acct"], vocabulary, window_days)
+    table = window_features(latest_rows(ledger, window_days, accounts), ["acct"], vocabulary, window_days)
     return table.transform(lambda measured: zero_filled(accounts, measured))
 
 
@@ -68,12 +65,14 @@ def latest_measures(ledger: KeyedRows, names: Sequence[str], window_days: int =
 
 def category_counts(window: KeyedRows, vocabulary: Vocabulary) -> DataFrame:
     """Return ``cnt`` and ``share`` for each account, ``prefix`` and ``category``, unused ones included."""
-    categories = [(prefix, facet, value) for prefix, facet, values in vocabulary.categories() for value in values]
     counts = [
         F.struct(
-            F.lit(prefix).alias("prefix"), F.lit(value).alias("category"), F.count_if(F.col(facet) == value).alias("cnt")
+            F.lit(prefix).alias("prefix"),
+            F.lit(value).alias("category"),
+            F.count_if(F.col(facet) == value).alias("cnt"),
         )
-        for prefix, facet, value in categories
+        for prefix, facet, values in vocabulary.categories()
+        for value in values
     ]
     counted = window.rows().groupBy("acct").agg(F.count("*").alias("tx_cnt"), F.array(*counts).alias("counts"))
     return counted.select("acct", "tx_cnt", F.inline("counts")).selectExpr(

@@ -13,7 +13,7 @@ from riskledger.functions import clock, codes
 from riskledger.functions.numeric import clip_magnitude, finite
 from riskledger.functions.text import clean_id
 from riskledger.operators.quantiles import exact_quantiles
-from riskledger.operators.skew import KeyedRows, find_hot_keys
+from riskledger.operators.skew import KeyedRows, KeySpread
 from riskledger.settings import AMOUNT_QUANTILE
 
 log = logging.getLogger(__name__)
@@ -103,9 +103,9 @@ def ledger_accounts(transfers: DataFrame) -> DataFrame:
     return ledger_rows(transfers).select("acct").distinct()
 
 
-def find_hubs(transfers: DataFrame) -> tuple[str, ...]:
+def find_hubs(transfers: DataFrame) -> KeySpread:
     """Find the accounts with too many transfers to be handled in one task."""
-    return find_hot_keys(transfers, *payer_and_payee())
+    return KeySpread.sample(transfers, *payer_and_payee())
 
 
 def account_ledger(transfers: DataFrame, amount_cap: float | None = None) -> KeyedRows:

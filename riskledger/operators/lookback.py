@@ -13,40 +13,48 @@ from riskledger.settings import WINDOW_DAYS, FeatureSettings
 
 log = logging.getLogger(__name__)
 
+# A lookback that spans any two day numbers.
+ALL_HISTORY = 2**32
 
-def window_rows(ledger: KeyedRows, keys: DataFrame, window_days: Column | int | None = WINDOW_DAYS) -> KeyedRows:
+
+def window_rows(ledger: KeyedRows, keys: DataFrame, window_days: Column | int = WINDOW_DAYS) -> KeyedRows:
     """Keep the rows from 1 to ``window_days`` days before each key's ``event_day``.
 
-    The anchor day itself never counts. A limit of None or null keeps all earlier rows. The result
-    has the columns of both inputs and ``delta_days``, the distance to the anchor.
+    The anchor day itself never counts. The result has the columns of both inputs and
+    ``delta_days``, the distance to the anchor.
     """
     delta = days_between("txn_day", "event_day")
-    limit = F.lit(window_days).cast("int")
-    inside = (delta >= 1) & (limit.isNull() | (delta <= limit))
-    return ledger.join(keys).transform(lambda rows: rows.where(inside).withColumn("delta_days", delta.try_cast("int")))
+    return ledger.restrict(keys).transform(
+        lambda rows: rows.where(delta.between(1, window_days)).withColumn("delta_days", delta.try_cast("int"))
+    )
 
 
-def latest_rows(ledger: KeyedRows, window_days: int = WINDOW_DAYS) -> KeyedRows:
-    """Keep each account's rows of the ``window_days`` days that end on its own last day."""
+def latest_rows(ledger: KeyedRows, window_days: int = WINDOW_DAYS, accounts: DataFrame | None = None) -> KeyedRows:
+    """Keep each account's rows of the ``window_days`` days that end on its own last day.
+
+    Given a table of distinct ``accounts``, only those are kept.
+    """
+    if accounts is not None:
+        ledger = ledger.restrict(accounts.select("acct"))
     recent = days_between("txn_day", "last_txn_day") < window_days
     return ledger.with_key_max("txn_day", "last_txn_day").transform(lambda rows: rows.where(recent))
 
 
-def choose_window(ledger: KeyedRows, keys: DataFrame, settings: FeatureSettings, description: str) -> int | None:
-    """Choose one lookback for all keys: the usual one, the wider one, or None for all history.
+def choose_window(ledger: KeyedRows, keys: DataFrame, settings: FeatureSettings, side: str) -> int:
+    """Choose one lookback for all keys of a side: the usual one, the wider one, or ``ALL_HISTORY``.
 
     The lookback is widened only if no key at all has a row in it; a single quiet account just
     gets an empty window. ``keys`` has ``event_day`` and the account's ``last_txn_day``.
     """
-    gap = _smallest_gap(ledger, keys, settings.window_days)
-    if gap is not None and gap <= settings.window_days:
+    gap = _smallest_gap(ledger, keys, settings.window_days) or ALL_HISTORY
+    if gap <= settings.window_days:
         return settings.window_days
-    wider = settings.wider_window_days if gap is not None and gap <= settings.wider_window_days else None
+    wider = settings.wider_window_days if gap <= settings.wider_window_days else ALL_HISTORY
     log.warning(
         "no %s account has a transfer in the %d days before its anchor; looking back over %s instead",
-        description,
+        side,
         settings.window_days,
-        "all history" if wider is None else f"{wider} days",
+        "all history" if wider == ALL_HISTORY else f"{wider} days",
     )
     return wider
 
@@ -61,4 +69,5 @@ def _smallest_gap(ledger: KeyedRows, keys: DataFrame, small_enough: int) -> int
     known, anchored_earlier = keys.agg(F.min(F.when(gap >= 1, gap)), F.count_if(gap < 1)).first()
     if not anchored_earlier or (known is not None and known <= small_enough):
         return known
-    return window_rows(ledger, keys.select("acct", "event_day"), None).rows().agg(F.min("delta_days")).first()[0]
+    earlier = window_rows(ledger, keys.select("acct", "event_day"), ALL_HISTORY).rows()
+    return earlier.agg(F.min("delta_days")).first()[0]

@@ -1,7 +1,7 @@
 """What can be measured about an account's ledger rows, and one pass that measures all of it.
 
 A measure is either a plain aggregate of the rows, or a statistic of how the rows spread over the
-values of one column, its *facet*. Grouping sets count the rows per value of every facet at once,
+values of one column, its *facet*. The rows are counted per value of every facet at once,
 so the ledger is read a single time and no account's values are ever gathered into a list.
 """
 
@@ -79,7 +79,7 @@ PROFILE_MEASURES = {
 # Measures whose values for separate sets of rows simply add up.
 FLOW_TOTALS = ("tx_cnt", "amt_in_sum", "amt_out_sum")
 
-# Days of a short window fit into the bits of one number, which saves a grouping set.
+# Days of a short window fit into the bits of one number, which saves a facet.
 DAY_MASK_BITS = 64
 ACTIVE_DAYS_BY_MASK = Measure(f"bigint(bit_count(bit_or(shiftleft(1L, pmod(txn_day, {DAY_MASK_BITS})))))")
 
@@ -115,11 +115,13 @@ def summarise(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Measure
     if not facets:
         return rows.groupBy(*by).agg(*plain)
 
-    # Spark's own grouping sets would forget the partitioning of the rows and shuffle them twice more.
+    # One copy of a row per facet, and one for the plain measures. Spark's grouping sets would do
+    # the same, but forget how the rows are partitioned and shuffle them twice more.
     grouping, whole_group = F.col("_grouping"), len(facets)
     copies = rows.withColumn("_grouping", F.explode(F.lit(list(range(whole_group + bool(plain))))))
+    own_facet_only = [F.when(grouping == no, F.col(facet)).alias(facet) for no, facet in enumerate(facets)]
     cells = (
-        copies.groupBy(*by, grouping, *[F.when(grouping == no, F.col(facet)).alias(facet) for no, facet in enumerate(facets)])
+        copies.groupBy(*by, grouping, *own_facet_only)
         .agg(F.count("*").cast("double").alias("_n"), *plain)
         .withColumns({f"{facet}_n": F.when(F.col(facet).isNotNull(), F.col("_n")) for facet in facets})
     )

@@ -1,12 +1,11 @@
 """Risk that follows from who pays whom.
 
-Every loop cuts its lineage in the shared folder after each step, runs until its own end
-condition holds, and joins the links of hub accounts without shuffling them by account.
+Every loop cuts its lineage in the shared folder after each step, and joins the links of hub
+accounts without shuffling them by account.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
@@ -18,7 +17,7 @@ from riskledger.functions.numeric import total
 from riskledger.operators.ledger import payer_and_payee
 from riskledger.operators.lookback import latest_rows
 from riskledger.operators.measures import FLOW_TOTALS, named_measures, summarise, zero_filled
-from riskledger.operators.skew import KeyedRows, broadcast_if_small, hot_key_rows, largest_keys
+from riskledger.operators.skew import KeyedRows, KeySpread, broadcast_if_small
 from riskledger.settings import WINDOW_DAYS
 from riskledger.workspace import checkpoint, stage
 
@@ -37,13 +36,13 @@ def alerted_exposure(
     ledger: KeyedRows, accounts: DataFrame, positives: DataFrame, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Measure each account's latest dealings with other accounts alerted by its own last day."""
-    window = latest_rows(ledger.join(accounts, "left_semi"), window_days)
-    measures = named_measures(FLOW_TOTALS)
-    pairs = checkpoint(window.aggregate(lambda rows: summarise(rows, ["acct", "last_txn_day", "counterparty"], measures)))
+    window = latest_rows(ledger, window_days, accounts)
+    by = ["acct", "last_txn_day", "counterparty"]
+    pairs = checkpoint(window.aggregate(lambda rows: summarise(rows, by, named_measures(FLOW_TOTALS))))
 
     alerted = positives.selectExpr("acct AS counterparty", "event_day AS alert_day")
     exposure = (
-        KeyedRows.split(pairs, "counterparty", ledger.hot_keys)
+        KeyedRows.split(pairs, "counterparty", KeySpread(ledger.spread.hot_keys))
         .join(alerted)
         .rows()
         .where("counterparty <> acct AND alert_day <= last_txn_day")
@@ -87,7 +86,9 @@ def hops_from_sources(paid: DataFrame, sources: DataFrame) -> DataFrame:
     return reached
 
 
-def trace_forward(paid: DataFrame, positives: DataFrame, max_hops: int = 4, window_days: int = WINDOW_DAYS) -> DataFrame:
+def trace_forward(
+    paid: DataFrame, positives: DataFrame, max_hops: int = 4, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """Follow chains of payments on strictly rising days that start shortly before an alert.
 
     Returns each account at which a chain ends, with the earliest such day, ``first_day``, and the
@@ -145,70 +146,3 @@ def propagate_risk(
             )
             risk = received.unionByName(returned(1.0 - received.agg(total("risk")).first()[0]))
     return zero_filled(everyone, risk.groupBy("acct").agg(F.sum("risk").alias("risk")))
-
-
-def components(paid: DataFrame, accounts: DataFrame, positives: DataFrame) -> DataFrame:
-    """Group ``accounts`` into the networks that payments in either direction connect.
-
-    Returns ``component``, the least id of the account's network, with the network's
-    ``component_size`` and ``alerted_cnt``.
-    """
-    members = checkpoint(
-        accounts.select("acct")
-        .join(_component_roots(paid).withColumnRenamed("node", "acct"), "acct", "left")
-        .join(positives.select("acct", F.lit(True).alias("alerted")), "acct", "left")
-        .select("acct", F.coalesce("root", "acct").alias("root"), "alerted")
-    )
-    networks = members.groupBy("root").agg(
-        F.min("acct").alias("component"), F.count("*").alias("component_size"), F.count("alerted").alias("alerted_cnt")
-    )
-    return KeyedRows.split(members.drop("alerted"), "root").join(networks).rows().drop("root")
-
-
-def _component_roots(paid: DataFrame) -> DataFrame:
-    """Give every linked ``node`` a ``root`` that it shares with exactly its own component.
-
-    This is randomised contraction: every node merges into the neighbour, or itself, with the
-    least hash, until no edge is left. Each level removes a constant share of the nodes on average,
-    so even a long chain takes a logarithmic number of levels.
-    """
-    edges = _undirected(paid, "payer", "payee")
-    threshold = hot_key_rows(paid.sparkSession)
-    levels: list[KeyedRows] = []
-    while edge_count := edges.count():
-        leaders = _choose_leaders(edges, seed=len(levels))
-        hubs = largest_keys(leaders, "node", "degree", threshold) if edge_count >= threshold else ()
-        leaders = leaders.drop("degree")
-        levels.append(KeyedRows.split(leaders, "leader", hubs))
-        edges = _undirected(_follow(_follow(edges, "one", leaders, hubs), "other", leaders, hubs), "one", "other")
-
-    roots = edges.selectExpr("one AS node", "other AS root")
-    for level in reversed(levels):
-        merged = level.join(roots.withColumnRenamed("node", "leader"), "left").rows()
-        roots = merged.select("node", F.coalesce("root", "leader").alias("root"))
-        if level.hot_keys:
-            # Both halves read the previous roots, which would double the plan with every level.
-            roots = stage(roots, "roots")
-    return roots
-
-
-def _undirected(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    ordered = pairs.select(F.least(first, second).alias("one"), F.greatest(first, second).alias("other"))
-    return stage(ordered.where("one <> other").distinct(), "edges")
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def candidate(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("id"))
-
-    offers = edges.select(
-        F.least(candidate("one"), candidate("other")).alias("offer"), F.explode(F.array("one", "other")).alias("node")
-    )
-    chosen = offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"), F.count("*").alias("degree"))
-    return stage(chosen, "leaders")
-
-
-def _follow(edges: DataFrame, end: str, leaders: DataFrame, hubs: Sequence[str]) -> DataFrame:
-    """Replace one end of every edge by its leader."""
-    joined = KeyedRows.split(edges, end, hubs).join(leaders.withColumnRenamed("node", end)).rows()
-    return joined.drop(end).withColumnRenamed("leader", end)

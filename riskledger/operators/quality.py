@@ -59,6 +59,8 @@ def repeated_transfers(transfers: DataFrame) -> DataFrame:
     """List the transfers that occur more than once, in the same delivery or in different ones."""
     content = [name for name in transfers.columns if name != "load_day"]
     groups = transfers.groupBy(*content).agg(
-        F.count("*").alias("copies"), F.min("load_day").alias("first_load_day"), F.max("load_day").alias("last_load_day")
+        F.count("*").alias("copies"),
+        F.min("load_day").alias("first_load_day"),
+        F.max("load_day").alias("last_load_day"),
     )
     return groups.where("copies > 1")

@@ -12,6 +12,7 @@ from riskledger.functions.numeric import finite
 from riskledger.operators.feature_table import FeatureTable
 from riskledger.operators.metrics import auc_by, with_pooled_fold
 from riskledger.operators.scaling import capped_features
+from riskledger.operators.skew import shuffle_width
 from riskledger.settings import AMOUNT_QUANTILE, CAP_QUANTILES, FLAG_RATE, WINDOW_DAYS
 from riskledger.workspace import checkpoint
 
@@ -22,7 +23,8 @@ SKETCH_BITS = 14
 def estimate_amount_cap(transfers: DataFrame, quantile: float = AMOUNT_QUANTILE, rank_error: float = 1e-4) -> DataFrame:
     """Return one row with the exact ``amount_cnt`` and the estimated ``cap``."""
     size = F.abs(finite(F.col("txn_amt")))
-    return transfers.agg(F.count(size).alias("amount_cnt"), _quantile(size, quantile, rank_error).alias("cap"))
+    cap = _quantile(size, quantile, rank_error)
+    return _few_parts(transfers).agg(F.count(size).alias("amount_cnt"), cap.alias("cap"))
 
 
 def estimate_feature_caps(
@@ -30,7 +32,7 @@ def estimate_feature_caps(
 ) -> DataFrame:
     """Estimate ``low_cap`` and ``high_cap`` of every capped feature that has a value."""
     cells = train.conform(capped_features(train.features)).cells().where("value IS NOT NULL")
-    estimates = cells.groupBy("feature").agg(
+    estimates = _few_parts(cells).groupBy("feature").agg(
         F.count("*").alias("value_cnt"), _quantile(F.col("value"), list(quantiles), rank_error).alias("caps")
     )
     return estimates.selectExpr("feature", "value_cnt", "caps[0] AS low_cap", "caps[1] AS high_cap")
@@ -38,7 +40,7 @@ def estimate_feature_caps(
 
 def estimate_flag_threshold(scores: DataFrame, score: str, rate: float = FLAG_RATE, rank_error: float = 1e-3) -> float:
     """Estimate the least score among the highest-scoring share of accounts; 1 if there are none."""
-    threshold = scores.agg(_quantile(F.col(score), 1 - rate, rank_error)).first()[0]
+    threshold = _few_parts(scores).agg(_quantile(F.col(score), 1 - rate, rank_error)).first()[0]
     return 1.0 if threshold is None else threshold
 
 
@@ -57,7 +59,7 @@ def estimate_fold_auc(scores: DataFrame, score: str, error: float = 0.002) -> Da
     points = math.ceil(2 / error)
     levels = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
     summaries = checkpoint(
-        with_pooled_fold(scores)
+        with_pooled_fold(_few_parts(scores))
         .groupBy("fold", "label")
         .agg(F.count(score).alias("accounts"), _quantile(F.col(score), levels, error / 4).alias("points"))
     )
@@ -76,7 +78,7 @@ def estimate_hubs(ledger: DataFrame, share: float = 0.001) -> DataFrame:
     """
     cut = 0.75 * share
     frequent = F.call_function("approx_top_k", F.col("acct"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share)))
-    sketched = ledger.agg(frequent.alias("frequent"), F.count("*").alias("ledger_rows"))
+    sketched = _few_parts(ledger).agg(frequent.alias("frequent"), F.count("*").alias("ledger_rows"))
     reported = sketched.select(F.inline("frequent").alias("acct", "est_rows"), "ledger_rows")
     return reported.where(F.col("est_rows") >= cut * F.col("ledger_rows"))
 
@@ -106,6 +108,13 @@ def estimate_counterparties(daily: DataFrame, window_days: int = WINDOW_DAYS) ->
     )
 
 
+def _few_parts(rows: DataFrame) -> DataFrame:
+    """Have each core fill one sketch, so that the number to merge doesn't grow with the table."""
+    spark = rows.sparkSession
+    # Before executors have been allocated, the shuffle width is the better guess at the cluster's size.
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_width(spark)))
+
+
 def _quantile(value: Column, levels: Column | float | list[float], rank_error: float) -> Column:
     """Aggregate: quantiles within half of ``rank_error``, which leaves room for merging many parts."""
     return F.percentile_approx(value, levels, math.ceil(2 / rank_error))

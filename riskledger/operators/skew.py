@@ -25,31 +25,45 @@ MAX_HOT_KEYS = 10_000
 SIGHTINGS = 100
 # With ids of up to 64 characters, a lookup of this many rows takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
+# Per-key work on this many rows fits into a few hundred megabytes, so a task needn't spill.
+ROWS_PER_TASK = 500_000
+MAX_TASKS_PER_CORE = 32
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class KeySpread:
+    """A table's hot keys, and roughly how many rows the other keys have; 0 if few or unknown."""
+
+    hot_keys: tuple[str, ...] = ()
+    ordinary_rows: int = 0
+
+    @classmethod
+    def sample(cls, rows: DataFrame, *keys: Column | str) -> KeySpread:
+        """Estimate the spread of the given key columns, taken together, from a small sample."""
+        threshold = hot_key_rows(rows.sparkSession)
+        fraction = min(1.0, SIGHTINGS / threshold)
+        sampled = rows.sample(fraction, SEED).select(F.explode(F.array(*keys)).alias("key")).dropna()
+        frequent = sampled.rollup("key").count().where(F.col("count") >= threshold * fraction)
+        sightings = dict(frequent.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect())
+        of_all_keys = sightings.pop(None, 0)
+        return cls(tuple(sightings), int((of_all_keys - sum(sightings.values())) / fraction))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """Return the number of rows from which a key counts as hot."""
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, *keys: Column | str) -> tuple[str, ...]:
-    """Estimate from a sample which values are hot in the given key columns taken together."""
-    threshold = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, SIGHTINGS / threshold)
-    sampled = rows.sample(fraction, SEED).select(F.explode(F.array(*keys)).alias("key"))
-    return largest_keys(sampled.dropna().groupBy("key").count(), "key", "count", threshold * fraction)
-
-
-def largest_keys(sizes: DataFrame, key: str, size: str, at_least: float) -> tuple[str, ...]:
-    """Pick the hot keys from a table that already holds one size per key."""
-    largest = sizes.where(F.col(size) >= at_least).orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
-    return tuple(row[key] for row in largest.collect())
+def shuffle_width(spark: SparkSession) -> int:
+    """Return the number of partitions with which the session starts a shuffle."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual))
 
 
 def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast for a narrow lookup of known size; a larger one is joined by shuffle."""
+    """Hint a broadcast for a narrow lookup of at most ``row_count`` rows, if those are few."""
     return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
 
 
@@ -58,18 +72,18 @@ class KeyedRows:
     """A table whose rows are kept apart by whether their key is hot."""
 
     key: str
-    hot_keys: tuple[str, ...]
+    spread: KeySpread
     ordinary: DataFrame
     hot: DataFrame | None
 
     @classmethod
-    def split(cls, rows: DataFrame, key: str, hot_keys: Sequence[str] | None = None) -> KeyedRows:
-        """Split ``rows``; the hot keys are looked for unless they are given."""
-        hot_keys = find_hot_keys(rows, key) if hot_keys is None else tuple(hot_keys)
-        if not hot_keys:
-            return cls(key, (), rows, None)
-        is_hot = F.col(key).isin(*hot_keys)
-        return cls(key, hot_keys, rows.where(~is_hot | F.col(key).isNull()), rows.where(is_hot))
+    def split(cls, rows: DataFrame, key: str, spread: KeySpread | None = None) -> KeyedRows:
+        """Split ``rows``; the spread of the key is sampled unless it is given."""
+        spread = spread or KeySpread.sample(rows, key)
+        if not spread.hot_keys:
+            return cls(key, spread, rows, None)
+        is_hot = F.col(key).isin(*spread.hot_keys)
+        return cls(key, spread, rows.where(~is_hot | F.col(key).isNull()), rows.where(is_hot))
 
     def transform(self, row_wise: Transform) -> KeyedRows:
         """Apply a filter or projection to both halves."""
@@ -78,22 +92,33 @@ class KeyedRows:
     def join(self, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> KeyedRows:
         """Join a lookup that has one row, or a small fixed number of rows, per key."""
         on = [self.key, *also_on]
-        return self._each(
-            lambda rows: rows.join(lookup, on, how),
-            lambda rows: rows.join(F.broadcast(lookup.where(F.col(self.key).isin(*self.hot_keys))), on, how),
-        )
+
+        def join_hot(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(lookup.where(F.col(self.key).isin(*self.spread.hot_keys))), on, how)
+
+        return self._each(lambda rows: rows.join(lookup, on, how), join_hot)
+
+    def restrict(self, keys: DataFrame) -> KeyedRows:
+        """Inner-join a narrow table of wanted keys ahead of per-key work.
+
+        Few keys are broadcast, so that only their rows are shuffled later. Many are joined by a
+        shuffle that the later work reuses.
+        """
+        if keys.count() <= MAX_BROADCAST_ROWS:
+            return replace(self, spread=KeySpread(self.spread.hot_keys)).join(F.broadcast(keys))
+        return replace(self, ordinary=self._by_key(self.ordinary)).join(keys)
 
     def with_key_max(self, column: str, name: str) -> KeyedRows:
         """Give every row the greatest value of ``column`` among the rows of its key."""
         greatest = F.max(column)
         return self._each(
-            lambda rows: rows.withColumn(name, greatest.over(Window.partitionBy(self.key))),
+            lambda rows: self._by_key(rows).withColumn(name, greatest.over(Window.partitionBy(self.key))),
             lambda rows: rows.join(F.broadcast(rows.groupBy(self.key).agg(greatest.alias(name))), self.key),
         )
 
     def aggregate(self, per_key: Transform) -> DataFrame:
         """Run a chain of aggregations that all group by the key, perhaps among other columns."""
-        return self._each(lambda rows: per_key(rows.repartition(self.key)), per_key).rows()
+        return self._each(lambda rows: per_key(self._by_key(rows)), per_key).rows()
 
     def rows(self) -> DataFrame:
         """Put both halves together again."""
@@ -103,8 +128,7 @@ class KeyedRows:
     def cached(self) -> Iterator[KeyedRows]:
         """Cache the rows, laid out by key, so that a loop can join them without moving them again."""
         kept = self._each(
-            lambda rows: rows.repartition(self.key).sortWithinPartitions(self.key).persist(),
-            lambda rows: rows.persist(),
+            lambda rows: self._by_key(rows).sortWithinPartitions(self.key).persist(), lambda rows: rows.persist()
         )
         try:
             # Spark only plans with a cache's partitioning once the cache is filled.
@@ -113,6 +137,16 @@ class KeyedRows:
         finally:
             kept.transform(lambda rows: rows.unpersist())
 
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        """Partition by key, more finely than the session would if the table calls for it.
+
+        Spark leaves the shuffle out where the rows are partitioned like this already.
+        """
+        spark = rows.sparkSession
+        most = MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        wanted = min(self.spread.ordinary_rows // ROWS_PER_TASK, most)
+        return rows.repartition(wanted, self.key) if wanted > 2 * shuffle_width(spark) else rows.repartition(self.key)
+
     def _each(self, for_ordinary: Transform, for_hot: Transform) -> KeyedRows:
         hot = None if self.hot is None else for_hot(self.hot)
         return replace(self, ordinary=for_ordinary(self.ordinary), hot=hot)

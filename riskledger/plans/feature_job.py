@@ -6,8 +6,10 @@ numbers and writes as well.
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,16 @@ from pyspark.sql import functions as F
 
 from riskledger.concurrency import side_by_side
 from riskledger.operators.day_numbers import numbered_transfers, numbered_transfers_and_alerts
-from riskledger.operators.feature_table import FeatureTable, both_sides
+from riskledger.operators.feature_table import FeatureTable
 from riskledger.operators.features import latest_features, window_features
-from riskledger.operators.keys import account_activity, listed_accounts, positive_keys, predict_anchors, training_keys
+from riskledger.operators.keys import (
+    KEY_COLUMNS,
+    account_activity,
+    listed_accounts,
+    positive_keys,
+    predict_anchors,
+    training_keys,
+)
 from riskledger.operators.ledger import Vocabulary, ledger_accounts, profiled_ledger
 from riskledger.operators.lookback import choose_window, window_rows
 from riskledger.operators.measures import zero_filled
@@ -25,7 +34,9 @@ from riskledger.operators.scaling import FeatureScaler
 from riskledger.operators.skew import KeyedRows
 from riskledger.settings import FeatureSettings
 from riskledger.sources.deliveries import Inputs
-from riskledger.sources.feature_files import FeatureMetadata, FeatureSet
+from riskledger.sources.editions import Editions
+from riskledger.sources.feature_files import METADATA_FILE, FeatureMetadata, FeatureSet
+from riskledger.sources.files import Files
 from riskledger.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -37,13 +48,13 @@ class Cohort:
 
     Attributes:
         ledger: The ledger that their windows are cut from.
-        keys: ``side``, ``acct``, ``label``, ``is_unlabeled``, ``event_day`` and ``window_days``.
-        longest_window: The greatest ``window_days``; None if some window has no limit.
+        keys: ``side``, ``acct``, ``event_day``, ``label``, ``is_unlabeled`` and ``window_days``.
+        longest_window: The greatest ``window_days``.
     """
 
     ledger: KeyedRows
     keys: DataFrame
-    longest_window: int | None
+    longest_window: int
 
     @classmethod
     def choose(
@@ -57,37 +68,34 @@ class Cohort:
 
         Each side decides on its own whether its lookback must be widened.
         """
-        spark = alerts.sparkSession
         activity, positives = measured_accounts(ledger, alerts)
-
-        def decided(keys: DataFrame, description: str) -> tuple[DataFrame, int | None]:
-            keys = checkpoint(keys)
-            window_days = choose_window(ledger, keys, settings, description)
-            return keys.drop("last_txn_day", "seen").withColumn("window_days", F.lit(window_days).cast("int")), window_days
-
-        def train_side() -> tuple[DataFrame, int | None]:
-            return decided(training_keys(activity, positives, settings.neg_pos_ratio), "training")
-
-        def predict_side() -> tuple[DataFrame, int | None]:
+        sides = {"train": partial(training_keys, activity, positives, settings.neg_pos_ratio)}
+        if predict_list is not None:
             # An account without transfers has an empty window wherever it is anchored.
-            return decided(predict_anchors(predict_list, activity, table_last_day=None), "listed")
+            sides["predict"] = partial(predict_anchors, predict_list, activity, table_last_day=None)
 
-        if predict_list is None:
-            train, window_days = train_side()
-            return cls(ledger, train.withColumn("side", F.lit("train")), window_days)
-        (train, predict), windows = zip(*side_by_side(spark, [train_side, predict_side]))
-        return cls(ledger, both_sides(train, predict), None if None in windows else max(windows))
+        def with_window(side: str) -> tuple[DataFrame, int]:
+            keys = checkpoint(sides[side]())
+            window_days = choose_window(ledger, keys, settings, side)
+            return keys.withColumns({"side": F.lit(side), "window_days": F.lit(window_days)}), window_days
+
+        keys, windows = zip(*side_by_side(alerts.sparkSession, [partial(with_window, side) for side in sides]))
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keys)
+        return cls(ledger, stacked.select("side", *KEY_COLUMNS, "window_days"), max(windows))
 
     def window(self) -> KeyedRows:
         """Return the ledger rows in every key's window, with the key's columns."""
         return window_rows(self.ledger, self.keys, F.col("window_days"))
 
     def features(self, vocabulary: Vocabulary) -> FeatureTable:
-        """Compute the unscaled features of all keys in one pass; zeros for an empty window."""
-        by = ["acct", "side"]
-        ids = self.keys.select("side", "acct", "label", "is_unlabeled")
-        table = window_features(self.window(), by, vocabulary, self.longest_window)
-        return table.transform(lambda measured: zero_filled(ids, measured, by))
+        """Compute the unscaled features of all keys in one pass; zeros for an empty window.
+
+        A window that both sides share, as those of listed hubs do, is measured once.
+        """
+        by = ["acct", "event_day", "window_days"]
+        window = window_rows(self.ledger, checkpoint(self.keys.select(*by).distinct()), F.col("window_days"))
+        table = window_features(window, by, vocabulary, self.longest_window)
+        return table.transform(lambda measured: zero_filled(self.keys, measured, by).drop("event_day", "window_days"))
 
 
 def measured_accounts(ledger: KeyedRows, alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -152,9 +160,10 @@ def run_feature_job(
     inference_only: bool = False,
     like: FeatureMetadata | None = None,
 ) -> FeatureSet:
-    """Read the inputs, dated in days or by calendar, and write tables and metadata to ``output``.
+    """Read the inputs, dated in days or by calendar, and write the tables and their metadata.
 
-    Returns the written tables. ``inference_only`` reads no alerts; see ``build_inference_set``.
+    They become the current edition of ``output``, replacing an earlier run's, and are returned as
+    read back from there. ``inference_only`` reads no alerts; see ``build_inference_set``.
 
     Raises:
         UnusableDatesError: A table holds no date, or the two tables are dated differently.
@@ -173,11 +182,23 @@ def run_feature_job(
         feature_set = build_inference_set(transfers, predict_list, settings, like)
     else:
         feature_set = build_feature_set(transfers, alerts, predict_list, settings)
-    feature_set.save(output, describe_origin(inputs, settings, inference_only))
-    log.info("feature tables and metadata are in %s", output)
-    return FeatureSet.load(spark, output)
+    with Editions(spark, output).publishing(_origin(inputs, settings, inference_only)) as edition:
+        feature_set.save(edition)
+    log.info("feature tables and metadata are in %s", edition)
+    return FeatureSet.load(spark, edition)
+
+
+def handover_folder(spark: SparkSession, folder: str) -> str:
+    """Return ``folder`` if it holds feature files itself, else its current edition."""
+    return folder if Files(spark).exists(f"{folder}/{METADATA_FILE}") else Editions(spark, folder).current()
+
+
+def is_built(spark: SparkSession, inputs: Inputs, output: str, settings: FeatureSettings) -> bool:
+    """Tell whether ``output`` currently holds training features from the same paths and settings."""
+    return Editions(spark, output).notes() == _origin(inputs, settings, inference_only=False)
 
 
-def describe_origin(inputs: Inputs, settings: FeatureSettings, inference_only: bool = False) -> dict[str, Any]:
-    """Describe a run well enough to tell later whether its output can stand in for another's."""
-    return {"inputs": asdict(inputs), "settings": asdict(settings), "inference_only": inference_only}
+def _origin(inputs: Inputs, settings: FeatureSettings, inference_only: bool) -> dict[str, Any]:
+    """Describe a run in the form that the description has when it is read back from JSON."""
+    origin = {"inputs": asdict(inputs), "settings": asdict(settings), "inference_only": inference_only}
+    return json.loads(json.dumps(origin))

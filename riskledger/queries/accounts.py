@@ -64,4 +64,5 @@ def _activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _activity_and_positives(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return measured_accounts(clipped_ledger(read_table(spark, folder, "transfers")), read_table(spark, folder, "alerts"))
+    ledger = clipped_ledger(read_table(spark, folder, "transfers"))
+    return measured_accounts(ledger, read_table(spark, folder, "alerts"))

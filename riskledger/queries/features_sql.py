@@ -6,7 +6,9 @@ _WITH = f"WITH {shared.transfer_views()}, {shared.alert_views()}, {shared.TRAINI
 _WITH_LATEST = f"{_WITH}, {shared.window_views(shared.latest_keys())}"
 _LISTED = "SELECT 'predict' AS part, acct, event_day FROM anchors"
 
-_MONEY_FLOW = "tx_cnt, in_cnt, out_cnt, in_out_ratio, amt_in_sum, amt_out_sum, net_flow, amt_abs_mean, amt_abs_std, amt_max"
+_MONEY_FLOW = (
+    "tx_cnt, in_cnt, out_cnt, in_out_ratio, amt_in_sum, amt_out_sum, net_flow, amt_abs_mean, amt_abs_std, amt_max"
+)
 _BEHAVIOUR = "active_days, uniq_ctp, self_ratio, ourbank_ratio, night_ratio, peak_ratio"
 
 MONEY_FLOW_FEATURES = f"{_WITH_LATEST} SELECT acct, {_MONEY_FLOW} FROM measured"

@@ -49,7 +49,8 @@ def boosted_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit one weighted boosted-tree classifier and score both feature tables."""
     train, predict = _both_tables(spark, folder)
     accounts = both_sides(model_inputs(train), model_inputs(predict))
-    return fit_classifier(train, query_settings(spark)).score(accounts, "score").select("side", "acct", "label", "score")
+    model = fit_classifier(train, query_settings(spark))
+    return model.score(accounts, "score").select("side", "acct", "label", "score")
 
 
 def early_stopped_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +58,8 @@ def early_stopped_classifier(spark: SparkSession, folder: str) -> DataFrame:
     settings = query_settings(spark)
     fit = fit_fold(folded_examples(_train(spark, folder), settings), HELD_OUT_FOLD, settings)
     fit.model.save(new_folder(spark, "classifier"), "trees")
-    rows = [(size, auc, size == fit.best_size, settings.boosting.max_trees) for size, auc in enumerate(fit.curve, start=1)]
+    limit = settings.boosting.max_trees
+    rows = [(size, auc, size == fit.best_size, limit) for size, auc in enumerate(fit.curve, start=1)]
     return small_table(spark, rows, "round_no int, valid_auc double, is_best boolean, round_limit int")
 
 

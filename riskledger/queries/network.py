@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators import network
+from riskledger.operators.components import components
 from riskledger.operators.keys import listed_accounts, positive_keys
 from riskledger.operators.ledger import clipped_ledger, ledger_accounts
 from riskledger.sources.tables import read_table
@@ -26,7 +27,7 @@ def hops_from_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def transfer_components(spark: SparkSession, folder: str) -> DataFrame:
     """Group the accounts into networks connected by transfers and count the alerted accounts in each."""
     transfers, positives = _transfers_and_positives(spark, folder)
-    return network.components(network.payments(transfers), ledger_accounts(transfers), positives)
+    return components(network.payments(transfers), ledger_accounts(transfers), positives)
 
 
 def risk_propagation(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,13 +20,13 @@ FROM member_scores GROUP BY acct"""
 
 QUANTILE_BAND = """
 WITH ordered AS (
-    SELECT score, lead(score, 1, score) OVER (ORDER BY score, acct) AS next_score,
+    SELECT score, lead(score, 1, score) OVER (ORDER BY score, acct) - score AS rise,
            row_number() OVER (ORDER BY score, acct) - 1 AS i, count(*) OVER () - 1 AS last
     FROM holdout_scores
 )
 SELECT acct, label, score,
-       (SELECT score + (next_score - score) * (3 * last % 100 / 100) FROM ordered WHERE i = 3 * last // 100) AS band_low,
-       (SELECT score + (next_score - score) * (15 * last % 100 / 100) FROM ordered WHERE i = 15 * last // 100) AS band_high
+       (SELECT score + rise * (3 * last % 100 / 100) FROM ordered WHERE i = 3 * last // 100) AS band_low,
+       (SELECT score + rise * (15 * last % 100 / 100) FROM ordered WHERE i = 15 * last // 100) AS band_high
 FROM holdout_scores WHERE score BETWEEN band_low AND band_high"""
 
 RANK_SCORES = """

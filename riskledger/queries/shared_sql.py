@@ -157,7 +157,8 @@ def window_views(keys: str, limit: str = "60", ledger: str = "ledger") -> str:
 
     def spread(column: str, *statistics: str) -> str:
         per_value = shares("windowed", "part, acct", column)
-        return f"LEFT JOIN (SELECT part, acct, {', '.join(statistics)} FROM ({per_value}) GROUP BY ALL) USING (part, acct)"
+        per_key = f"SELECT part, acct, {', '.join(statistics)} FROM ({per_value}) GROUP BY ALL"
+        return f"LEFT JOIN ({per_key}) USING (part, acct)"
 
     entropy = "-sum(p * ln(p + 1e-12))"
     return f"""

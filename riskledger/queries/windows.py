@@ -26,8 +26,8 @@ def lookback_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookback_widening(spark: SparkSession, folder: str) -> DataFrame:
     """Show how the lookback widens when listed accounts are scored on ever staler data."""
-    transfers = read_table(spark, folder, "transfers")
-    listed = listed_accounts(read_table(spark, folder, "predict_list")).join(account_last_days(transfers), "acct", "left")
+    transfers, predict_list = read_table(spark, folder, "transfers"), read_table(spark, folder, "predict_list")
+    listed = listed_accounts(predict_list).join(account_last_days(transfers), "acct", "left")
     ledger, accounts, table_last_day = side_by_side(
         spark, [lambda: account_ledger(transfers), lambda: checkpoint(listed), lambda: last_day(transfers)]
     )

@@ -48,4 +48,5 @@ class BurstWatch(StreamJob):
 
     def _apply(self, transfers: DataFrame, batch_id: int) -> None:
         timed = ledger_rows(transfers).dropna(subset="min5_bin")
-        self._intervals.merge(batch_id, summarise(timed, INTERVAL_KEY, named_measures(FLOW_TOTALS)), added(*FLOW_TOTALS))
+        intervals = summarise(timed, INTERVAL_KEY, named_measures(FLOW_TOTALS))
+        self._intervals.merge(batch_id, intervals, added(*FLOW_TOTALS))

@@ -152,7 +152,7 @@ def _write_feature_tables(folder: Path, chance: random.Random) -> None:
         f"acct string, {shared}, chan_07 double, chan_pct_chan_07 double",
         [(f"{no:05d}", *features(1)) for no in range(100, 150)],
     )
-    caps = [("tx_cnt", 2.0, 4.0), ("amt_max", None, 90.0), ("net_flow", -50.0, None), ("absent", 0.0, 1.0), ("acct", 0.0, 1.0)]
+    caps = [("tx_cnt", 2, 4), ("amt_max", None, 90), ("net_flow", -50, None), ("absent", 0, 1), ("acct", 0, 1)]
     write_table(folder, "saved_caps", "feature string, low_cap double, high_cap double", caps)
 
 

@@ -11,7 +11,7 @@ from riskledger.operators.ledger import TransferProfile, Vocabulary
 from riskledger.operators.scaling import FeatureScaler, fit_caps
 from riskledger.queries import files, scaling
 from riskledger.small_tables import small_table
-from riskledger.sources.feature_files import METADATA_FILE, STATUS_FILE, FeatureMetadata, FeatureSet
+from riskledger.sources.feature_files import METADATA_FILE, FeatureMetadata, FeatureSet
 from tests.comparison import rows
 
 
@@ -70,12 +70,13 @@ def test_either_cap_can_be_left_open(spark):
 
 @pytest.fixture
 def oddly_named(spark):
-    frame = small_table(spark, [("007", 1, 0, 1.0, 2.0, None)], "acct string, label int, u int, a double, b double, c double")
-    return FeatureTable.from_frame(frame.toDF("acct", "label", "is_unlabeled", "chan_unk", "chan_UNK", 'chan_a.`b`,"c"'))
+    names = ["acct", "label", "is_unlabeled", "chan_unk", "chan_UNK", 'chan_a.`b`,"c"']
+    return FeatureTable.from_frame(spark.sql("VALUES ('007', 1, 0, 1.0, 2.0, NULL)").toDF(*names))
 
 
 def test_names_that_differ_by_case_stay_apart(oddly_named):
-    assert rows(oddly_named.conform(["chan_unk", "chan_Unk"]).cells(), "feature", "value") == [("chan_Unk", 0), ("chan_unk", 1)]
+    conformed = oddly_named.conform(["chan_unk", "chan_Unk"])
+    assert rows(conformed.cells(), "feature", "value") == [("chan_Unk", 0), ("chan_unk", 1)]
     assert rows(oddly_named.conform(["chan_unk"], ignore_case=True).cells(), "value") == [(2,)]
 
 
@@ -100,6 +101,6 @@ def test_tables_from_another_tool_can_be_loaded(spark, tmp_path):
     loaded = FeatureSet.load(spark, str(tmp_path))
     assert (rows(loaded.train.wide()), rows(loaded.predict.wide())) == ([("01", 1, 0, 2, None)], [("02", 0, 1.5)])
 
-    (tmp_path / STATUS_FILE).write_text('{"compl')
-    with pytest.raises(ValueError, match="not written completely"):
+    (tmp_path / METADATA_FILE).write_text('{"feature_cols": ["a", "c"]}')
+    with pytest.raises(ValueError, match="lacks the listed features c"):
         FeatureSet.load(spark, str(tmp_path))

@@ -72,8 +72,8 @@ def cohort_of(spark, transfers, alerts, **settings):
 
 def test_every_feature_of_a_worked_example(spark):
     ledger, profile = profiled_ledger(small_table(spark, TRANSFERS, TRANSFER_SCHEMA))
-    cohort = Cohort.choose(ledger, small_table(spark, [(1, "A", 70)], ALERT_SCHEMA), small_table(spark, zip("BZB"), "acct string"))
-    table = cohort.features(profile.vocabulary)
+    alerts, listed = small_table(spark, [(1, "A", 70)], ALERT_SCHEMA), small_table(spark, zip("BZB"), "acct string")
+    table = Cohort.choose(ledger, alerts, listed).features(profile.vocabulary)
     values = {(row.side, row.acct): [row[name] for name in table.features] for row in table.wide().collect()}
 
     assert profile.amount_cap == 300

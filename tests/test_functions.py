@@ -65,7 +65,11 @@ CASES = {
         "string",
         {"TWD": "TWD", "uSd": "USD", "TWD ": "OTHER", "JPY": "OTHER", None: "OTHER"},
     ),
-    "channel_or_unknown": (codes.channel_or_unknown, "string", {"01": "01", "unk": "unk", " ": " ", "": "UNK", None: "UNK"}),
+    "channel_or_unknown": (
+        codes.channel_or_unknown,
+        "string",
+        {"01": "01", "unk": "unk", " ": " ", "": "UNK", None: "UNK"},
+    ),
     "calendar_date": (
         days.calendar_date,
         "string",

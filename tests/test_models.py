@@ -28,7 +28,8 @@ def planted(spark, informative=True):
     signal, noise, hidden = chance.normal(size=(3, 1_200))
     labels = ((signal if informative else hidden) + 0.5 * chance.normal(size=1_200) > 1).astype(int)
     accounts = [(f"{no:04d}", labels[no], signal[no], None if no % 9 == 0 else noise[no], 1.0) for no in range(1_200)]
-    return FeatureTable.from_frame(small_table(spark, accounts, "acct string, label int, signal double, noise double, flat double"))
+    schema = "acct string, label int, signal double, noise double, flat double"
+    return FeatureTable.from_frame(small_table(spark, accounts, schema))
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +102,8 @@ def test_an_explanation_names_the_signal(spark, model):
     ensemble = RiskEnsemble(("signal", "noise", "flat"), (model,), Calibrator(4.0, -2.0), (model,), 0.65)
     accounts = FeatureTable.from_frame(small_table(spark, [("odd", 3.0), ("usual", 0.0)], "acct string, signal double"))
     final_score = dict(rows(ensemble.score(accounts), "acct", "final_score"))
-    reason = inspection.explain_scores(ensemble, accounts, [0.0, 0.0, 0.0]).where("acct = 'odd' AND reason_no = 1").first()
+    reasons = inspection.explain_scores(ensemble, accounts, [0.0, 0.0, 0.0])
+    reason = reasons.where("acct = 'odd' AND reason_no = 1").first()
     assert (reason.feature, reason.value, reason.typical_value) == ("signal", 3, 0)
     assert reason.contribution == pytest.approx(final_score["odd"] - final_score["usual"])
 
@@ -137,7 +139,8 @@ def test_the_calibrator_reaches_the_optimum(spark, columns):
 
 def test_stored_scores_are_calibrated_and_fused(spark, awkward_tables):
     holdout = pd.read_parquet(f"{awkward_tables}/holdout_scores.parquet")
-    means = pd.read_parquet(f"{awkward_tables}/member_scores.parquet").pivot_table("score", "acct", "stage").dropna(subset="fold")
+    members = pd.read_parquet(f"{awkward_tables}/member_scores.parquet")
+    means = members.pivot_table("score", "acct", "stage").dropna(subset="fold")
     calibrated = scores.platt_calibration(spark, awkward_tables).toPandas().set_index("acct").sort_index()
     fused = scores.fuse_scores(spark, awkward_tables).toPandas().set_index("acct").sort_index()
     ((slope, intercept),) = set(zip(calibrated.slope, calibrated.intercept))

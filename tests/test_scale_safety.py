@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskledger.operators.ordering import number_rows
-from riskledger.operators.skew import HOT_KEY_SETTING, KeyedRows, find_hot_keys
+from riskledger.operators.skew import HOT_KEY_SETTING, KeyedRows, KeySpread
 from riskledger.queries import accounts, features, files, scaling, scores, transfers, windows
 from riskledger.workspace import CHECKPOINT_SETTING, checkpoint, shared_folder
 from tests.comparison import assert_same_rows
@@ -30,7 +30,16 @@ def skewed(spark, configure):
 
 
 def test_only_the_hot_key_is_found(skewed):
-    assert find_hot_keys(skewed, "key") == ("hot",)
+    assert KeySpread.sample(skewed, "key") == KeySpread(("hot",), pytest.approx(19_800, rel=0.1))
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_large_table_gets_more_partitions_and_each_join_side_one_shuffle(spark, skewed, plan_of):
+    keys = spark.range(500).selectExpr("string(id) AS key")
+    large = KeyedRows.split(skewed, "key", KeySpread(ordinary_rows=10_000_000))
+    joined = large.restrict(keys).with_key_max("id", "last")
+    counted = joined.aggregate(lambda rows: rows.groupBy("key", "last").count())
+    assert re.findall(r"Exchange hashpartitioning\(key#\d+, (\d+)\)", plan_of(counted)) == ["20", "20"]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -85,7 +94,8 @@ def test_scans_read_only_the_columns_in_use(spark, small_tables, plan_of):
     ],
 )
 def test_plans_have_no_python_no_product_and_no_single_task(spark, small_tables, plan_of, query):
-    assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, small_tables)))
+    plan = plan_of(query(spark, small_tables))
+    assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):
