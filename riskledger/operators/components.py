@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.operators.skew import KeyedRows, KeySpread, broadcast_if_small, hot_key_rows
+from riskledger.operators.skew import KeyedRows, KeySpread, broadcast_if_small, is_small
 from riskledger.workspace import checkpoint, stage
 
 ENDS = ("one", "other")
@@ -53,11 +53,12 @@ def _roots(paid: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, edge_count: int, seed: int) -> tuple[KeyedRows, DataFrame]:
     """Return every ``node`` with its ``leader``, keyed by leader, and the edges between the leaders."""
-    too_small_for_hubs = edge_count < hot_key_rows(edges.sparkSession)
-    hubs = KeySpread() if too_small_for_hubs else KeySpread.sample(edges, *ENDS)
+    # Nodes that are few enough to broadcast need no shuffle, and so no care for hubs.
+    most_nodes = 2 * edge_count
+    hubs = KeySpread() if is_small(most_nodes) else KeySpread.sample(edges, *ENDS)
 
     def replace_end(pairs: DataFrame, end: str, choices: DataFrame) -> DataFrame:
-        lookup = broadcast_if_small(choices.withColumnRenamed("node", end), 2 * edge_count)
+        lookup = broadcast_if_small(choices.withColumnRenamed("node", end), most_nodes)
         return KeyedRows.split(pairs, end, hubs).join(lookup).rows().drop(end).withColumnRenamed("leader", end)
 
     def ranked(end: str) -> Column:
@@ -70,7 +71,7 @@ def _contract(edges: DataFrame, edge_count: int, seed: int) -> tuple[KeyedRows,
     within_one_link = best_offers(both_ways, F.least(*map(ranked, ENDS)))
     leaders = best_offers(replace_end(both_ways, "other", within_one_link), ranked("other"))
     contracted = _simplified(replace_end(replace_end(edges, "one", leaders), "other", leaders))
-    return KeyedRows.split(leaders, "leader", hubs if too_small_for_hubs else None), contracted
+    return KeyedRows.split(leaders, "leader", hubs if is_small(most_nodes) else None), contracted
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

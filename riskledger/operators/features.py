@@ -7,10 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskledger.functions.numeric import ratio
 from riskledger.operators.feature_table import FeatureTable, column_names
 from riskledger.operators.ledger import Vocabulary
 from riskledger.operators.lookback import latest_rows, window_rows
-from riskledger.operators.measures import Measure, feature_measures, named_measures, summarise, zero_filled
+from riskledger.operators.measures import (
+    Measure,
+    entropy_from_counts,
+    feature_measures,
+    named_measures,
+    summarise,
+    zero_filled,
+)
 from riskledger.operators.skew import KeyedRows
 from riskledger.settings import WINDOW_DAYS
 
@@ -74,12 +82,40 @@ def category_counts(window: KeyedRows, vocabulary: Vocabulary) -> DataFrame:
         for prefix, facet, values in vocabulary.categories()
         for value in values
     ]
-    counted = window.rows().groupBy("acct").agg(F.count("*").alias("tx_cnt"), F.array(*counts).alias("counts"))
+    totals = [F.count("*").alias("tx_cnt"), F.array(*counts).alias("counts")]
+    counted = window.aggregate(lambda rows: rows.groupBy("acct").agg(*totals))
     return counted.select("acct", "tx_cnt", F.inline("counts")).selectExpr(
         "acct", "prefix", "category", "cnt", "cnt / tx_cnt AS share"
     )
 
 
+def daily_flow_profile(window: KeyedRows) -> DataFrame:
+    """Measure how much each account's activity bunches on few days, and how fast money leaves it.
+
+    Accounts that only relay money tend to be busy in short spells and to keep nothing overnight.
+    ``pass_through_ratio`` is the share of the money received that payments of the same day match.
+    Only positive amounts count, and a transfer to oneself moves nothing.
+    """
+    moved = "CASE WHEN txn_amt > 0 AND NOT counterparty <=> acct THEN {} END"
+    per_day = {
+        "tx_cnt": Measure("count(*)"),
+        "received": Measure(f"sum({moved.format('amt_in')})"),
+        "paid": Measure(f"sum({moved.format('amt_out')})"),
+    }
+    passed_on = F.least("received", "paid")
+    per_account = [
+        entropy_from_counts("tx_cnt").alias("day_entropy"),
+        (F.max("tx_cnt") / F.sum("tx_cnt")).alias("busiest_day_share"),
+        F.count_if(passed_on > 0).alias("pass_through_days"),
+        ratio(F.sum(passed_on), F.sum("received")).alias("pass_through_ratio"),
+    ]
+
+    def profile(rows: DataFrame) -> DataFrame:
+        return summarise(rows, ["acct", "txn_day"], per_day).groupBy("acct").agg(*per_account)
+
+    return window.aggregate(profile)
+
+
 def anchor_profile(ledger: KeyedRows, keys: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Describe each key's money flow and behaviour before its anchor, for a person to read.
 

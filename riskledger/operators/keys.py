@@ -15,12 +15,15 @@ from riskledger.functions.days import day_after
 from riskledger.functions.text import clean_id
 from riskledger.operators.ledger import payer_and_payee
 from riskledger.operators.measures import ENTROPY, Measure, named_measures, spread, summarise
-from riskledger.operators.ordering import number_rows, shuffled_order
+from riskledger.operators.ordering import first_rows, number_rows, shuffled_order
 from riskledger.operators.skew import KeyedRows
 from riskledger.settings import SEED
+from riskledger.workspace import checkpoint
 
 KEY_COLUMNS = ("acct", "event_day", "label", "is_unlabeled")
 ACTIVITY_COLUMNS = ("tx_cnt", "uniq_ctp", "bin5_entropy", "amt_abs_std")
+# Accounts are counted in tiers of volume that are about 1% wide, which makes a few thousand at most.
+TIERS_PER_DOUBLING = 64
 
 
 def usable_alerts(alerts: DataFrame) -> DataFrame:
@@ -69,33 +72,48 @@ def account_activity(ledger: KeyedRows) -> DataFrame:
 
 
 def unlabeled_candidates(activity: DataFrame, positives: DataFrame) -> DataFrame:
-    """Return the active accounts without a usable alert, each with its anchor day."""
-    return activity.join(positives, "acct", "left_anti").withColumn("event_day", day_after(F.col("last_txn_day")))
+    """Return the active accounts without a usable alert, each with its anchor day and label 0."""
+    return _as_unlabeled(activity.join(positives, "acct", "left_anti"))
 
 
 def hard_negatives(activity: DataFrame, positives: DataFrame, neg_pos_ratio: float) -> DataFrame:
-    """Pick the busiest candidates, ``neg_pos_ratio`` per positive and at least one, as label 0.
+    """Rank the candidates, and pick the busiest: ``neg_pos_ratio`` per positive and at least one.
 
     Busy accounts resemble misused ones the most, so they teach a model more than a random draw
-    would. ``pick_no`` is the place in the ranking. The two floating-point criteria are rounded so
-    that the order of a distributed sum can't break a tie.
+    would. ``pick_no`` is the place in the ranking.
     """
-    wanted = max(1, int(positives.count() * Fraction(str(neg_pos_ratio))))
-    busiest_first = [
-        F.desc("tx_cnt"),
-        F.desc("uniq_ctp"),
-        F.round("bin5_entropy", 9).desc(),
-        F.round("amt_abs_std", 6).desc(),
-        "acct",
-    ]
-    ranked = number_rows(unlabeled_candidates(activity, positives), busiest_first, "pick_no").rows
-    return _labelled(ranked.where(F.col("pick_no") <= wanted), 0).select(*KEY_COLUMNS, "last_txn_day", "pick_no")
+    wanted = _negatives_wanted(positives.count(), neg_pos_ratio)
+    ranked = number_rows(checkpoint(unlabeled_candidates(activity, positives)), _busiest_first(), "pick_no").rows
+    return ranked.where(F.col("pick_no") <= wanted).select(*KEY_COLUMNS, "pick_no")
 
 
-def training_keys(activity: DataFrame, positives: DataFrame, neg_pos_ratio: float) -> DataFrame:
-    """Return all positives and their hard negatives, each with the account's ``last_txn_day``."""
-    alerted = positives.join(activity.select("acct", "last_txn_day"), "acct", "left")
-    return alerted.unionByName(hard_negatives(activity, positives, neg_pos_ratio).drop("pick_no"))
+def account_roster(ledger: KeyedRows, positives: DataFrame) -> DataFrame:
+    """Give every active or alerted account the key it would train with, ``last_txn_day`` and ``tx_cnt``."""
+    volumes = ledger.rows().groupBy("acct").agg(F.max("txn_day").alias("last_txn_day"), F.count("*").alias("tx_cnt"))
+    accounts = volumes.join(positives, "acct", "full").fillna({"label": 0, "is_unlabeled": 1})
+    return accounts.withColumn("event_day", F.coalesce("event_day", day_after(F.col("last_txn_day"))))
+
+
+def training_keys(ledger: KeyedRows, roster: DataFrame, neg_pos_ratio: float) -> DataFrame:
+    """Return all positives and their hard negatives, each with the account's ``last_txn_day``.
+
+    Volume alone decides on nearly every candidate. The costly further criteria are measured only
+    for the tier of volume that the cut runs through, so the rest of the ledger isn't shuffled.
+    ``roster`` is read several times and should be checkpointed.
+    """
+    columns = [*KEY_COLUMNS, "last_txn_day"]
+    tier = F.when(F.col("label") == 0, F.floor(F.log2("tx_cnt") * TIERS_PER_DOUBLING))
+    tier_sizes = dict(roster.groupBy(tier).count().collect())
+    open_places = _negatives_wanted(tier_sizes.pop(None, 0), neg_pos_ratio)
+
+    for tier_no, size in sorted(tier_sizes.items(), reverse=True):
+        if size > open_places:
+            contenders = account_activity(ledger.restrict(roster.where(tier == tier_no).select("acct"), size))
+            winners = _as_unlabeled(first_rows(contenders, _busiest_first(), open_places, size))
+            certain = roster.where((F.col("label") == 1) | (tier > tier_no))
+            return certain.select(*columns).union(winners.select(*columns))
+        open_places -= size
+    return roster.select(*columns)
 
 
 def predict_anchors(predict_list: DataFrame, last_days: DataFrame, table_last_day: int | None) -> DataFrame:
@@ -119,6 +137,25 @@ def sample_accounts(last_days: DataFrame, size: int, table_last_day: int | None,
     )
 
 
+def _negatives_wanted(positives: int, neg_pos_ratio: float) -> int:
+    return max(1, int(positives * Fraction(str(neg_pos_ratio))))
+
+
+def _busiest_first() -> list[Column]:
+    """Order by activity. Doubles are rounded so that the order of a distributed sum can't break a tie."""
+    return [
+        F.desc("tx_cnt"),
+        F.desc("uniq_ctp"),
+        F.round("bin5_entropy", 9).desc(),
+        F.round("amt_abs_std", 6).desc(),
+        F.asc("acct"),
+    ]
+
+
+def _as_unlabeled(accounts: DataFrame) -> DataFrame:
+    return _labelled(accounts, 0).withColumn("event_day", day_after(F.col("last_txn_day")))
+
+
 def _anchor(table_last_day: int | None) -> Column:
     return day_after(F.coalesce("last_txn_day", F.lit(table_last_day)))
 

@@ -139,7 +139,6 @@ def zero_filled(keys: DataFrame, summary: DataFrame, on: Sequence[str] = ("acct"
     return keys.join(summary, list(on), "left").fillna(0, measured).select(*keys.columns, *measured)
 
 
-def entropy_from_counts(counts: DataFrame, by: Sequence[str], count_column: str) -> DataFrame:
-    """Return the natural-log entropy of each group of counted rows; 0 without a positive count."""
-    positive = f"double(CASE WHEN `{count_column}` > 0 THEN `{count_column}` END)"
-    return counts.groupBy(*by).agg(Measure(ENTROPY.format(n=positive)).column().alias("entropy"))
+def entropy_from_counts(count_column: str) -> Column:
+    """Aggregate: the natural-log entropy of a group of counts; 0 without a positive one."""
+    return Measure(ENTROPY.format(n=f"double(CASE WHEN `{count_column}` > 0 THEN `{count_column}` END)")).column()

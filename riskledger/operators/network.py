@@ -17,7 +17,7 @@ from riskledger.functions.numeric import total
 from riskledger.operators.ledger import payer_and_payee
 from riskledger.operators.lookback import latest_rows
 from riskledger.operators.measures import FLOW_TOTALS, named_measures, summarise, zero_filled
-from riskledger.operators.skew import KeyedRows, KeySpread, broadcast_if_small
+from riskledger.operators.skew import KeyedRows, KeySpread, broadcast_if_small, is_small, join_lookup
 from riskledger.settings import WINDOW_DAYS
 from riskledger.workspace import checkpoint, stage
 
@@ -63,27 +63,30 @@ def hops_from_sources(paid: DataFrame, sources: DataFrame) -> DataFrame:
 
     Returns each reached ``acct`` with its ``hops`` from the closest source and that source,
     ``nearest_alert``; of several equally close ones, the least id.
+
+    The links into accounts that have been reached are dropped for good once those are many, so the
+    long tail of a search reads only the small part of the network that is still unexplored.
     """
-    links = KeyedRows.split(checkpoint(paid.select("payer", "payee").distinct()), "payer")
+    links = checkpoint(paid.select("payer", "payee").distinct())
     frontier = checkpoint(sources.selectExpr("acct", "0 AS hops", "acct AS nearest_alert"))
-    reached, reached_size = frontier, 0
+    settled, recent, recent_size = [], [], 0
     for hops in count(1):
         frontier_size = frontier.count()
+        recent, recent_size = [*recent, frontier], recent_size + frontier_size
         if not frontier_size:
             break
-        reached_size += frontier_size
-        senders = broadcast_if_small(frontier.selectExpr("acct AS payer", "nearest_alert"), frontier_size)
+        reached = reduce(DataFrame.unionByName, recent)
+        open_links = join_lookup(links, reached.selectExpr("acct AS payee"), "payee", recent_size, "left_anti")
+        if len(recent) == STEPS_PER_MERGE or not is_small(recent_size):
+            links = open_links = stage(open_links, "links")
+            settled.append(frontier if len(recent) == 1 else stage(reached, "reached"))
+            recent, recent_size = [], 0
         frontier = checkpoint(
-            links.join(senders)
-            .rows()
+            join_lookup(open_links, frontier.selectExpr("acct AS payer", "nearest_alert"), "payer", frontier_size)
             .groupBy(F.col("payee").alias("acct"))
             .agg(F.lit(hops).alias("hops"), F.min("nearest_alert").alias("nearest_alert"))
-            .join(broadcast_if_small(reached.select("acct"), reached_size), "acct", "left_anti")
         )
-        reached = reached.unionByName(frontier)
-        if hops % STEPS_PER_MERGE == 0:
-            reached = checkpoint(reached.repartition("acct"))
-    return reached
+    return reduce(DataFrame.unionByName, settled + recent)
 
 
 def trace_forward(

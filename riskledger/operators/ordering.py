@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskledger.operators.skew import is_small
 from riskledger.workspace import checkpoint
 
 
@@ -39,6 +40,13 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> N
     return Numbered(laid_out.withColumn(name, F.col("_slot") + shift).drop(*slots), size)
 
 
+def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int, size: int) -> DataFrame:
+    """Keep the first ``count`` of a table's ``size`` rows. Spark's own top-k ends in one task, so it gets only few."""
+    if is_small(size):
+        return frame.orderBy(*order).limit(count)
+    return number_rows(checkpoint(frame), order, "_place").rows.where(F.col("_place") <= count).drop("_place")
+
+
 def shuffled_order(seed: int, purpose: str) -> list[Column]:
     """Return a repeatable random order of accounts; orders for different purposes are independent."""
     return [F.xxhash64(F.lit(seed), F.lit(purpose), "acct"), F.col("acct")]

@@ -1,15 +1,22 @@
-"""Checks of the transfer feed."""
+"""Checks of the transfer and alert feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.concurrency import side_by_side
+from riskledger.functions.days import days_between
+from riskledger.functions.numeric import total
+from riskledger.functions.text import clean_id
 from riskledger.operators.ledger import payer_and_payee, with_clean_codes, with_clipped_amounts, with_time_fields
+from riskledger.operators.skew import KeyedRows
+from riskledger.settings import WINDOW_DAYS
 
 # What makes a normalised transfer fail each check. A row may fail several.
-CHECKS = {
+TRANSFER_CHECKS = {
     "no_payer": "from_acct IS NULL",
     "no_payee": "to_acct IS NULL",
     "no_day": "txn_day IS NULL",
@@ -32,12 +39,49 @@ def count_defects(transfers: DataFrame) -> DataFrame:
     """Return ``failed_rows`` and ``total_rows`` for every ``check_name``, from one scan."""
     judged = transfers.withColumn("reason", rejection_reason())
     normalised = with_clipped_amounts(with_time_fields(with_clean_codes(judged)), cap=None)
-    failures = [
-        F.struct(F.lit(name).alias("check_name"), F.count_if(F.expr(condition)).alias("failed_rows"))
-        for name, condition in CHECKS.items()
-    ]
-    counted = normalised.agg(F.array(*failures).alias("checks"), F.count("*").alias("total_rows"))
-    return counted.select(F.inline("checks"), "total_rows")
+    failures = {name: F.count_if(F.expr(condition)) for name, condition in TRANSFER_CHECKS.items()}
+    return _check_report(normalised, failures, F.count("*"))
+
+
+def count_alert_defects(alerts: DataFrame, ledger: KeyedRows, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Count the alerts that are lost, or that would give a misleading training example.
+
+    An account is anchored at its first usable alert in source order. An alert that is
+    ``earlier_than_anchor`` shows that the account's window holds days on which it was already
+    reported. The last three checks find alerts whose window is certain to be empty.
+    """
+    acct, day, anchor, copies = F.col("acct"), F.col("event_date"), F.col("anchor"), F.col("copies")
+    days = alerts.groupBy(clean_id(acct).alias("acct"), day).agg(
+        F.count("*").alias("copies"), F.min("line_no").alias("line_no")
+    )
+    alerted = ledger.restrict(days.select("acct").distinct()).rows()
+    spans = alerted.groupBy("acct").agg(F.min("txn_day").alias("first_day"), F.max("txn_day").alias("last_day"))
+
+    usable = acct.isNotNull() & day.isNotNull()
+    first_usable_day = F.min_by(day, F.when(usable, F.col("line_no"))).over(Window.partitionBy("acct"))
+    failures = {
+        "no_account": F.when(acct.isNull(), copies),
+        "no_day": F.when(day.isNull(), copies),
+        "repeated": F.when(usable, copies - (day == anchor).cast("int")),
+        "earlier_than_anchor": F.when(day < anchor, copies),
+        "no_transfers": F.when(usable & F.col("first_day").isNull(), copies),
+        "before_first_transfer": F.when(day <= F.col("first_day"), copies),
+        "long_after_last_transfer": F.when(days_between("last_day", "event_date") > window_days, copies),
+    }
+    judged = days.withColumn("anchor", first_usable_day).join(spans, "acct", "left")
+    return _check_report(judged, {name: total(failed) for name, failed in failures.items()}, total(copies))
+
+
+def delivery_delays(transfers: DataFrame) -> DataFrame:
+    """Count the dated transfers per ``delay_days`` until delivery, with the share delivered by then.
+
+    The window functions see one row per distinct delay.
+    """
+    delay = days_between("txn_date", "load_day").alias("delay_days")
+    counts = transfers.where("txn_date IS NOT NULL").groupBy(delay).agg(F.count("*").alias("transfers"))
+    so_far = Window.orderBy("delay_days")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumn("delivered_share", F.sum("transfers").over(so_far) / F.sum("transfers").over(overall))
 
 
 def quarantine_rejected(transfers: DataFrame, folder: str) -> None:
@@ -64,3 +108,10 @@ def repeated_transfers(transfers: DataFrame) -> DataFrame:
         F.max("load_day").alias("last_load_day"),
     )
     return groups.where("copies > 1")
+
+
+def _check_report(rows: DataFrame, failures: Mapping[str, Column], row_count: Column) -> DataFrame:
+    """Compute one aggregate per check in a single pass, and return them as rows."""
+    checks = [F.struct(F.lit(name).alias("check_name"), count.alias("failed_rows")) for name, count in failures.items()]
+    counted = rows.agg(F.array(*checks).alias("checks"), row_count.alias("total_rows"))
+    return counted.select(F.inline("checks"), "total_rows")

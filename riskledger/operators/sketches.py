@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from riskledger.functions.days import days_between
 from riskledger.functions.numeric import finite
 from riskledger.operators.feature_table import FeatureTable
-from riskledger.operators.metrics import auc_by, with_pooled_fold
+from riskledger.operators.metrics import with_pooled_fold
 from riskledger.operators.scaling import capped_features
 from riskledger.operators.skew import shuffle_width
 from riskledger.settings import AMOUNT_QUANTILE, CAP_QUANTILES, FLAG_RATE, WINDOW_DAYS
-from riskledger.workspace import checkpoint
 
 # A counterparty sketch keeps about 2 ** 14 hashes: exact below that, within about 0.8% above.
 SKETCH_BITS = 14
@@ -58,16 +57,21 @@ def estimate_fold_auc(scores: DataFrame, score: str, error: float = 0.002) -> Da
     """
     points = math.ceil(2 / error)
     levels = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
-    summaries = checkpoint(
+    stand_ins = (
         with_pooled_fold(_few_parts(scores))
         .groupBy("fold", "label")
         .agg(F.count(score).alias("accounts"), _quantile(F.col(score), levels, error / 4).alias("points"))
+        .select("fold", "label", "accounts", F.explode_outer("points").alias("point"))
     )
-    sizes = summaries.groupBy("fold").agg(
-        F.expr("sum(if(label = 1, accounts, 0)) AS positives"), F.expr("sum(if(label = 1, 0, accounts)) AS negatives")
-    )
-    stand_ins = summaries.select("fold", "label", F.explode("points").alias(score))
-    return sizes.join(auc_by(stand_ins, ["fold"], score).select("fold", "auc"), "fold", "left")
+
+    # From here on a fold has a fixed number of rows.
+    is_positive, up_to_here = F.col("label") == 1, Window.partitionBy("fold").orderBy("point")
+    tied = up_to_here.rangeBetween(Window.currentRow, Window.currentRow)
+    beaten = F.count_if(~is_positive).over(up_to_here) - F.count_if(~is_positive).over(tied) / 2
+    positives, negatives = (F.max(F.when(of, F.col("accounts")).otherwise(0)) for of in (is_positive, ~is_positive))
+    auc = F.when(F.least(positives, negatives) > 0, F.avg(F.when(is_positive, F.col("beaten"))) / points)
+    by_fold = stand_ins.withColumn("beaten", beaten).groupBy("fold")
+    return by_fold.agg(positives.alias("positives"), negatives.alias("negatives"), auc.alias("auc"))
 
 
 def estimate_hubs(ledger: DataFrame, share: float = 0.001) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from riskledger.settings import SEED
 
+# The number of rows from which a key counts as hot.
 HOT_KEY_SETTING = "spark.riskledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 # A key that misses this list holds under a ten-thousandth of the rows and is treated as ordinary.
 MAX_HOT_KEYS = 10_000
 # How often a key that is just hot is expected to show up in the sample.
@@ -42,7 +43,7 @@ class KeySpread:
     @classmethod
     def sample(cls, rows: DataFrame, *keys: Column | str) -> KeySpread:
         """Estimate the spread of the given key columns, taken together, from a small sample."""
-        threshold = hot_key_rows(rows.sparkSession)
+        threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, SIGHTINGS / threshold)
         sampled = rows.sample(fraction, SEED).select(F.explode(F.array(*keys)).alias("key")).dropna()
         frequent = sampled.rollup("key").count().where(F.col("count") >= threshold * fraction)
@@ -51,30 +52,46 @@ class KeySpread:
         return cls(tuple(sightings), int((of_all_keys - sum(sightings.values())) / fraction))
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """Return the number of rows from which a key counts as hot."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """Return the number of partitions with which the session starts a shuffle."""
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     return int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual))
 
 
+def is_small(row_count: int) -> bool:
+    """Tell whether a narrow table of this many rows may be broadcast or handled by one task."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast for a narrow lookup of at most ``row_count`` rows, if those are few."""
-    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if is_small(row_count) else lookup
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, lookup_size: int, how: str = "inner") -> DataFrame:
+    """Join a lookup of at most ``lookup_size`` rows: by broadcast if it is small, else with hot keys apart."""
+    if is_small(lookup_size):
+        return rows.join(F.broadcast(lookup), key, how)
+    return KeyedRows.split(rows, key).join(lookup, how).rows()
 
 
 @dataclass(frozen=True)
 class KeyedRows:
-    """A table whose rows are kept apart by whether their key is hot."""
+    """A table whose rows are kept apart by whether their key is hot.
+
+    Attributes:
+        key: The column that joins and aggregations go by.
+        spread: The hot keys and the size of the rest.
+        ordinary: The rows of all other keys.
+        hot: The rows of the hot keys; None if there are no such keys.
+        unsplit: Both halves as a single scan, for as long as neither has been changed.
+    """
 
     key: str
     spread: KeySpread
     ordinary: DataFrame
     hot: DataFrame | None
+    unsplit: DataFrame | None = None
 
     @classmethod
     def split(cls, rows: DataFrame, key: str, spread: KeySpread | None = None) -> KeyedRows:
@@ -83,7 +100,7 @@ class KeyedRows:
         if not spread.hot_keys:
             return cls(key, spread, rows, None)
         is_hot = F.col(key).isin(*spread.hot_keys)
-        return cls(key, spread, rows.where(~is_hot | F.col(key).isNull()), rows.where(is_hot))
+        return cls(key, spread, rows.where(~is_hot | F.col(key).isNull()), rows.where(is_hot), rows)
 
     def transform(self, row_wise: Transform) -> KeyedRows:
         """Apply a filter or projection to both halves."""
@@ -98,13 +115,13 @@ class KeyedRows:
 
         return self._each(lambda rows: rows.join(lookup, on, how), join_hot)
 
-    def restrict(self, keys: DataFrame) -> KeyedRows:
-        """Inner-join a narrow table of wanted keys ahead of per-key work.
+    def restrict(self, keys: DataFrame, size: int | None = None) -> KeyedRows:
+        """Inner-join a narrow table of wanted keys, counted here unless its ``size`` is known.
 
         Few keys are broadcast, so that only their rows are shuffled later. Many are joined by a
         shuffle that the later work reuses.
         """
-        if keys.count() <= MAX_BROADCAST_ROWS:
+        if is_small(keys.count() if size is None else size):
             return replace(self, spread=KeySpread(self.spread.hot_keys)).join(F.broadcast(keys))
         return replace(self, ordinary=self._by_key(self.ordinary)).join(keys)
 
@@ -122,6 +139,8 @@ class KeyedRows:
 
     def rows(self) -> DataFrame:
         """Put both halves together again."""
+        if self.unsplit is not None:
+            return self.unsplit
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
     @contextmanager
@@ -149,4 +168,4 @@ class KeyedRows:
 
     def _each(self, for_ordinary: Transform, for_hot: Transform) -> KeyedRows:
         hot = None if self.hot is None else for_hot(self.hot)
-        return replace(self, ordinary=for_ordinary(self.ordinary), hot=hot)
+        return replace(self, ordinary=for_ordinary(self.ordinary), hot=hot, unsplit=None)

@@ -21,7 +21,7 @@ from riskledger.operators.feature_table import FeatureTable
 from riskledger.operators.features import latest_features, window_features
 from riskledger.operators.keys import (
     KEY_COLUMNS,
-    account_activity,
+    account_roster,
     listed_accounts,
     positive_keys,
     predict_anchors,
@@ -68,11 +68,11 @@ class Cohort:
 
         Each side decides on its own whether its lookback must be widened.
         """
-        activity, positives = measured_accounts(ledger, alerts)
-        sides = {"train": partial(training_keys, activity, positives, settings.neg_pos_ratio)}
+        roster = checkpoint(account_roster(ledger, positive_keys(alerts)))
+        sides = {"train": partial(training_keys, ledger, roster, settings.neg_pos_ratio)}
         if predict_list is not None:
             # An account without transfers has an empty window wherever it is anchored.
-            sides["predict"] = partial(predict_anchors, predict_list, activity, table_last_day=None)
+            sides["predict"] = partial(predict_anchors, predict_list, roster, table_last_day=None)
 
         def with_window(side: str) -> tuple[DataFrame, int]:
             keys = checkpoint(sides[side]())
@@ -98,14 +98,6 @@ class Cohort:
         return table.transform(lambda measured: zero_filled(self.keys, measured, by).drop("event_day", "window_days"))
 
 
-def measured_accounts(ledger: KeyedRows, alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compute, once, every account's activity and the positive keys."""
-    activity, positives = side_by_side(
-        alerts.sparkSession, [lambda: checkpoint(account_activity(ledger)), lambda: checkpoint(positive_keys(alerts))]
-    )
-    return activity, positives
-
-
 def build_feature_set(
     transfers: DataFrame, alerts: DataFrame, predict_list: DataFrame, settings: FeatureSettings = FeatureSettings()
 ) -> FeatureSet:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskledger.concurrency import side_by_side
 from riskledger.operators import keys
 from riskledger.operators.ledger import clipped_ledger, last_day
-from riskledger.plans.feature_job import measured_accounts
 from riskledger.settings import FeatureSettings
 from riskledger.sources.tables import read_table
+from riskledger.workspace import checkpoint
 
 
 def account_last_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,14 +35,14 @@ def unlabeled_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Pick the busiest unlabelled accounts, twenty per positive, as the negatives to train on."""
-    picked = keys.hard_negatives(*_activity_and_positives(spark, folder), FeatureSettings().neg_pos_ratio)
-    return picked.select(*keys.KEY_COLUMNS, "pick_no")
+    return keys.hard_negatives(_activity(spark, folder), positive_keys(spark, folder), FeatureSettings().neg_pos_ratio)
 
 
 def training_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the accounts to train on, all positives and the hard negatives, with anchors and labels."""
-    chosen = keys.training_keys(*_activity_and_positives(spark, folder), FeatureSettings().neg_pos_ratio)
-    return chosen.select(*keys.KEY_COLUMNS)
+    ledger = clipped_ledger(read_table(spark, folder, "transfers"))
+    roster = checkpoint(keys.account_roster(ledger, positive_keys(spark, folder)))
+    return keys.training_keys(ledger, roster, FeatureSettings().neg_pos_ratio).select(*keys.KEY_COLUMNS)
 
 
 def fallback_account_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +61,3 @@ def predict_anchors(spark: SparkSession, folder: str) -> DataFrame:
 
 def _activity(spark: SparkSession, folder: str) -> DataFrame:
     return keys.account_activity(clipped_ledger(read_table(spark, folder, "transfers")))
-
-
-def _activity_and_positives(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    ledger = clipped_ledger(read_table(spark, folder, "transfers"))
-    return measured_accounts(ledger, read_table(spark, folder, "alerts"))

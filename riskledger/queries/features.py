@@ -53,6 +53,11 @@ def category_counts_and_shares(spark: SparkSession, folder: str) -> DataFrame:
     return features.category_counts(latest_rows(ledger), vocabulary)
 
 
+def daily_flow_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Find accounts that relay money: busy in short spells, and paying out on the day that they are paid."""
+    return features.daily_flow_profile(latest_rows(clipped_ledger(_transfers(spark, folder))))
+
+
 def alerted_account_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Show an investigator what each alerted account did in the 60 days before its alert."""
     positives = positive_keys(read_table(spark, folder, "alerts"))

@@ -20,6 +20,18 @@ CATEGORY_COUNTS_AND_SHARES = f"{_WITH_LATEST} SELECT * EXCLUDE (part) FROM categ
 CATEGORY_PROFILE = f"""{_WITH_LATEST}
 SELECT acct, channel_type_entropy, channel_type_top1, currency_bucket_entropy, currency_bucket_top1 FROM measured"""
 
+DAILY_FLOW_PROFILE = f"""{_WITH_LATEST},
+days AS (
+    SELECT acct, count(*) / sum(count(*)) OVER (PARTITION BY acct) AS p,
+           coalesce(sum(amt_in) FILTER (amt_in > 0 AND counterparty IS DISTINCT FROM acct), 0) AS received,
+           coalesce(sum(amt_out) FILTER (amt_out > 0 AND counterparty IS DISTINCT FROM acct), 0) AS paid
+    FROM windowed GROUP BY acct, txn_day
+)
+SELECT acct, -sum(p * ln(p)) AS day_entropy, max(p) AS busiest_day_share,
+       count(*) FILTER (received > 0 AND paid > 0) AS pass_through_days,
+       coalesce(sum(least(received, paid)) / nullif(sum(received), 0), 0) AS pass_through_ratio
+FROM days GROUP BY acct"""
+
 ALERTED_ACCOUNT_PROFILE = f"""{_WITH}, {shared.window_views("SELECT 'alerted' AS part, * FROM positives")}
 SELECT acct, event_day, (SELECT min(delta_days)::INT FROM windowed WHERE windowed.acct = keys.acct) AS quiet_days,
        {_MONEY_FLOW}, {_BEHAVIOUR}

@@ -1,4 +1,4 @@
-"""Queries that train models.
+"""Queries that train and inspect models.
 
 They are meant to answer within seconds, so a model has at most ``DEFAULT_TREE_LIMIT`` trees unless
 the session sets ``spark.riskledger.maxTrees``. The jobs in ``plans`` default to 2,000.
@@ -15,8 +15,7 @@ from riskledger.models.ensemble import cross_fit, fit_band_models, fit_fold, tra
 from riskledger.models.examples import folded_examples, model_inputs, with_folds, with_weights
 from riskledger.operators.decisions import with_quantile_band
 from riskledger.operators.feature_table import FeatureTable, both_sides
-from riskledger.operators.ledger import last_day
-from riskledger.plans.backtest import HORIZON_DAYS, run_backtest
+from riskledger.plans.backtest import run_backtest
 from riskledger.plans.full_job import run_full_job
 from riskledger.plans.scoring_job import decide, flag_with_saved_model, train_and_flag
 from riskledger.settings import BoostingSettings, ScoringSettings
@@ -119,6 +118,11 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return inspection.permutation_importance(model, train.features, examples.where(held_out), settings.seed)
 
 
+def feature_redundancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Name each feature's most correlated partner, to find near copies that hide each other's importance."""
+    return inspection.closest_features(_train(spark, folder))
+
+
 def explain_flagged_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Give an investigator the five features that raised each flagged account's final score most."""
     settings = query_settings(spark)
@@ -132,8 +136,7 @@ def explain_flagged_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def temporal_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Train on all but the last two weeks and test the scores against the alerts of those weeks."""
     transfers, alerts = read_table(spark, folder, "transfers"), read_table(spark, folder, "alerts")
-    cutoff_day = (last_day(transfers) or 0) - HORIZON_DAYS
-    tested = run_backtest(transfers, alerts, cutoff_day, scoring_settings=query_settings(spark)).accounts
+    tested = run_backtest(transfers, alerts, scoring_settings=query_settings(spark)).accounts
     return tested.select("acct", "later_alerted", "meta_cal", "final_score", "predict")
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.models.calibration import Calibrator, fit_calibrator
-from riskledger.models.fusion import SCORE_COLUMNS, first_stage_scores, fuse, stage_means
+from riskledger.models.fusion import SCORE_COLUMNS, compare_blend_weights, first_stage_scores, fuse, stage_means
 from riskledger.operators import decisions, metrics
 from riskledger.settings import ScoringSettings
 from riskledger.sources.score_files import write_decisions, write_scores
 from riskledger.sources.tables import read_table
 from riskledger.workspace import new_folder
 
+COMPARED_BLEND_WEIGHTS = (0.0, 0.25, 0.5, 0.8, 1.0)
+
 
 def fold_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the exact area under the ROC curve for each fold and, as fold 0, for all accounts."""
@@ -58,6 +60,11 @@ def fuse_scores(spark: SparkSession, folder: str) -> DataFrame:
     return fused.select("acct", *SCORE_COLUMNS)
 
 
+def blend_weight_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how many decisions would change if the two stages were blended with another weight."""
+    return compare_blend_weights(fuse_scores(spark, folder), COMPARED_BLEND_WEIGHTS, ScoringSettings())
+
+
 def flag_top_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Flag exactly the highest-scoring 6.7% of the accounts and write the decisions."""
     flagged = decisions.flag_top_rate(first_stage_scores(read_table(spark, folder, "member_scores")), "score")

@@ -1,4 +1,4 @@
-"""Queries that clean, date and check single transfers."""
+"""Queries that clean, date and check single transfers and alerts."""
 
 from __future__ import annotations
 
@@ -82,3 +82,14 @@ def validate_transfers(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """List the transfers that occur more than once, since every copy counts in the features."""
     return quality.repeated_transfers(read_table(spark, folder, "transfers"))
+
+
+def validate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the alerts that can't be used, contradict an account's anchor or leave its window empty."""
+    accounts = ledger.account_ledger(read_table(spark, folder, "transfers"))
+    return quality.count_alert_defects(read_table(spark, folder, "alerts"), accounts)
+
+
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what share of the transfers has arrived after each number of days, to decide when to score."""
+    return quality.delivery_delays(read_table(spark, folder, "transfers"))

@@ -1,6 +1,6 @@
 """SQL statements of the queries in ``transfers``."""
 
-from riskledger.queries.shared_sql import DATED_DAY, DATED_VIEWS, clean_id, decimal_number, transfer_views
+from riskledger.queries.shared_sql import DATED_DAY, DATED_VIEWS, alert_views, clean_id, decimal_number, transfer_views
 
 _WITH = f"WITH {transfer_views()}"
 
@@ -44,3 +44,27 @@ FROM (UNPIVOT counted ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME check_name VA
 REPEATED_TRANSFERS = """
 SELECT * EXCLUDE (load_day), count(*) AS copies, min(load_day) AS first_load_day, max(load_day) AS last_load_day
 FROM transfers GROUP BY ALL HAVING count(*) > 1"""
+
+VALIDATE_ALERTS = f"""{_WITH}, {alert_views()},
+spans AS (SELECT acct, min(txn_day) AS first_day, max(txn_day) AS last_day FROM ledger GROUP BY acct),
+counted AS (
+    SELECT count(*) AS total_rows,
+           count(*) FILTER (acct IS NULL) AS no_account,
+           count(*) FILTER (event_date IS NULL) AS no_day,
+           (SELECT count(*) - count(DISTINCT acct) FROM usable_alerts) AS repeated,
+           count(*) FILTER (event_date < event_day) AS earlier_than_anchor,
+           count(*) FILTER (acct IS NOT NULL AND event_date IS NOT NULL AND first_day IS NULL) AS no_transfers,
+           count(*) FILTER (event_date <= first_day) AS before_first_transfer,
+           count(*) FILTER (event_date::BIGINT - last_day > 60) AS long_after_last_transfer
+    FROM (SELECT {clean_id("acct")} AS acct, event_date FROM alerts)
+    LEFT JOIN positives USING (acct) LEFT JOIN spans USING (acct)
+)
+SELECT check_name, failed_rows, total_rows
+FROM (UNPIVOT counted ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME check_name VALUE failed_rows)"""
+
+DELIVERY_DELAYS = """
+SELECT delay_days, count(*) AS transfers, max(share) AS delivered_share
+FROM (
+    SELECT load_day::BIGINT - txn_date AS delay_days, cume_dist() OVER (ORDER BY load_day::BIGINT - txn_date) AS share
+    FROM transfers WHERE txn_date IS NOT NULL
+) GROUP BY delay_days"""

@@ -40,6 +40,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_transfer_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet transfers with day numbers; ``load_day`` may be a column or a partition folder."""
+    return spark.read.schema(TRANSFER_SCHEMA).parquet(path)
+
+
 def read_feature_table(spark: SparkSession, folder: str, name: str) -> FeatureTable:
     """Read a table in which every column but the account and its labels is a feature."""
     return FeatureTable.from_frame(read_table(spark, folder, name))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from riskledger.operators.skew import HOT_KEY_SETTING
 from riskledger.session import start_session
+from riskledger.sources.editions import Editions
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -19,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests run many tiny jobs, on which the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -45,6 +49,12 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def current(spark: SparkSession) -> Callable[[Path], Path]:
+    """Find the current edition of a job's output folder."""
+    return lambda folder: Path(Editions(spark, str(folder)).current())
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""

@@ -10,7 +10,6 @@ from riskledger.operators.feature_table import FeatureTable
 from riskledger.operators.ledger import TransferProfile, Vocabulary
 from riskledger.operators.scaling import FeatureScaler, fit_caps
 from riskledger.queries import files, scaling
-from riskledger.small_tables import small_table
 from riskledger.sources.feature_files import METADATA_FILE, FeatureMetadata, FeatureSet
 from tests.comparison import rows
 

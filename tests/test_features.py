@@ -98,6 +98,16 @@ def test_training_keys(spark, alerts, ratio, expected):
     assert rows(cohort_of(spark, TRANSFERS, alerts, neg_pos_ratio=ratio).keys, "acct", "event_day", "label") == expected
 
 
+@pytest.mark.parametrize("scale", [None, "as_at_scale"])
+def test_a_tie_in_volume_is_broken_by_counterparties_then_by_id(spark, request, scale):
+    if scale:
+        request.getfixturevalue(scale)
+    alike = [transfer(f"alike-{no:02d}", None, 5) for no in range(60) for _ in range(200)]
+    others = [transfer("busiest", None, 5)] * 201 + [transfer("sociable", "sociable", 5)] * 100
+    chosen = cohort_of(spark, alike + others, [(1, "alike-00", 9)], neg_pos_ratio=4).keys
+    assert rows(chosen.where("label = 0"), "acct") == list(zip(["alike-01", "alike-02", "busiest", "sociable"]))
+
+
 @pytest.mark.parametrize(
     ("deltas", "kept", "warning"),
     [([0, 1, 60, 61], [1, 60], None), ([-1, 75, 100], [75], "90 days"), ([0, 100, 164], [100, 164], "all history")],
@@ -134,7 +144,8 @@ def test_a_free_text_channel_is_refused(spark):
 
 def test_entropy_from_counts(spark):
     counts = small_table(spark, [("a", 2), ("a", 1), ("a", 1), ("a", 0), ("b", 0)], "acct string, n int")
-    assert rows(entropy_from_counts(counts, ["acct"], "n")) == [("a", pytest.approx(1.039721)), ("b", 0)]
+    entropies = counts.groupBy("acct").agg(entropy_from_counts("n").alias("entropy"))
+    assert rows(entropies) == [("a", pytest.approx(1.039721)), ("b", 0)]
 
 
 @pytest.mark.usefixtures("as_at_scale")

@@ -13,7 +13,7 @@ from riskledger.models.ensemble import RiskEnsemble, cross_fit, train_ensemble
 from riskledger.models.examples import folded_examples, with_folds
 from riskledger.operators.decisions import flag_count
 from riskledger.operators.feature_table import FeatureTable
-from riskledger.queries import scores
+from riskledger.queries import models, scores
 from riskledger.settings import BoostingSettings, ScoringSettings
 from riskledger.small_tables import small_table
 from tests.comparison import pairwise_auc, rows
@@ -152,6 +152,36 @@ def test_stored_scores_are_calibrated_and_fused(spark, awkward_tables):
     np.testing.assert_allclose(fused.final_score, 0.65 * meta_cal + 0.35 * means.band.fillna(0))
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_blend_weight_sweep(spark, awkward_tables):
+    fused = scores.fuse_scores(spark, awkward_tables).toPandas().set_index("acct").sort_index()
+
+    def flagged(weight):
+        blended = (weight * fused.meta_cal + (1 - weight) * fused.rank_score).round(9)
+        return blended.sort_values(ascending=False, kind="stable").head(flag_count(len(fused)))
+
+    configured = flagged(0.65)
+    expected = [
+        (weight, len(configured), len(top.index.difference(configured.index)), pytest.approx(top.min()))
+        for weight, top in {weight: flagged(weight) for weight in (0, 0.25, 0.5, 0.65, 0.8, 1)}.items()
+    ]
+    assert rows(scores.blend_weight_sweep(spark, awkward_tables)) == expected
+    assert expected[-1][2] > 0
+
+
+def test_feature_redundancy(spark, awkward_tables):
+    inputs = pd.read_parquet(f"{awkward_tables}/train_features.parquet").iloc[:, 3:].fillna(0)
+    correlations = inputs.corr().mask(np.eye(inputs.shape[1], dtype=bool))
+    varying = correlations.dropna(how="all")
+    found = models.feature_redundancy(spark, awkward_tables).toPandas().set_index("feature")
+
+    assert list(found.index) == list(inputs.columns)
+    assert found.dropna().closest_feature.to_dict() == varying.abs().round(6).idxmax(axis=1).to_dict()
+    for feature, closest, correlation in found.dropna().itertuples():
+        assert correlation == pytest.approx(correlations.at[feature, closest], abs=1e-6)
+    assert found.closest_feature["tx_cnt"] == "chan_unk"
+
+
 @pytest.mark.parametrize(
     ("accounts", "rate_shift", "expected"),
     [(0, 0, 0), (7, 0, 0), (500, 0, 33), (501, 0, 34), (1_500, 0, 100), (100, 0.033, 10), (9, 2, 9), (9, -1, 0)],

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from riskledger.operators import network as operators
+from riskledger.operators.components import components
 from riskledger.queries import accounts_sql, network, transfers_sql
 from riskledger.small_tables import small_table
 from tests.comparison import rows, run_sql
@@ -76,7 +77,7 @@ def test_risk_propagation(spark, graph):
 def test_a_long_chain_is_one_component(spark):
     paid = spark.range(2_000).selectExpr("format_string('%04d', id) AS payer", "format_string('%04d', id + 1) AS payee")
     accounts = spark.range(2_001).selectExpr("format_string('%04d', id) AS acct")
-    found = operators.components(paid, accounts, accounts.where("acct = '1234'"))
+    found = components(paid, accounts, accounts.where("acct = '1234'"))
     assert rows(found.drop("acct").distinct()) == [("0000", 2_001, 1)]
 
 
