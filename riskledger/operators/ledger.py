@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +110,7 @@ def find_hubs(transfers: DataFrame) -> KeySpread:
 
 def account_ledger(transfers: DataFrame, amount_cap: float | None = None) -> KeyedRows:
     """Return the ledger keyed by account, with amounts clipped at a known cap or not at all."""
-    return KeyedRows.split(ledger_rows(transfers, amount_cap), "acct", find_hubs(transfers))
+    return _keyed_ledger(transfers, amount_cap, find_hubs(transfers))
 
 
 def clipped_ledger(transfers: DataFrame, quantile: float = AMOUNT_QUANTILE) -> KeyedRows:
@@ -118,7 +118,7 @@ def clipped_ledger(transfers: DataFrame, quantile: float = AMOUNT_QUANTILE) -> K
     cap, hubs = side_by_side(
         transfers.sparkSession, [lambda: fit_amount_cap(transfers, quantile), lambda: find_hubs(transfers)]
     )
-    return KeyedRows.split(ledger_rows(transfers, cap), "acct", hubs)
+    return _keyed_ledger(transfers, cap, hubs)
 
 
 def fit_amount_cap(transfers: DataFrame, quantile: float = AMOUNT_QUANTILE) -> float | None:
@@ -158,7 +158,7 @@ def profiled_ledger(
         transfers.sparkSession,
         [lambda: fit_amount_cap(transfers, quantile), lambda: fit_vocabulary(transfers), lambda: find_hubs(transfers)],
     )
-    return KeyedRows.split(ledger_rows(transfers, cap), "acct", hubs), TransferProfile(cap, vocabulary)
+    return _keyed_ledger(transfers, cap, hubs), TransferProfile(cap, vocabulary)
 
 
 def last_day(transfers: DataFrame) -> int | None:
@@ -166,6 +166,16 @@ def last_day(transfers: DataFrame) -> int | None:
     return transfers.agg(F.max("txn_date")).first()[0]
 
 
+def _keyed_ledger(transfers: DataFrame, amount_cap: float | None, hubs: KeySpread) -> KeyedRows:
+    """Split the ledger. The scan for the hubs drops all other transfers before it normalises any."""
+    ledger = KeyedRows.split(ledger_rows(transfers, amount_cap), "acct", hubs)
+    if ledger.hot is None:
+        return ledger
+    payer, payee = payer_and_payee()
+    of_hubs = transfers.where(hubs.is_hot(payer) | hubs.is_hot(payee))
+    return replace(ledger, hot=ledger_rows(of_hubs, amount_cap).where(hubs.is_hot(F.col("acct"))))
+
+
 def _categories(transfers: DataFrame) -> dict[str, Column]:
     return {
         "currency_bucket": codes.currency_bucket(_text(transfers, "currency_type")),

@@ -14,6 +14,7 @@ from riskledger.functions.text import clean_id
 from riskledger.operators.ledger import payer_and_payee, with_clean_codes, with_clipped_amounts, with_time_fields
 from riskledger.operators.skew import KeyedRows
 from riskledger.settings import WINDOW_DAYS
+from riskledger.workspace import checkpoint
 
 # What makes a normalised transfer fail each check. A row may fail several.
 TRANSFER_CHECKS = {
@@ -51,9 +52,8 @@ def count_alert_defects(alerts: DataFrame, ledger: KeyedRows, window_days: int =
     reported. The last three checks find alerts whose window is certain to be empty.
     """
     acct, day, anchor, copies = F.col("acct"), F.col("event_date"), F.col("anchor"), F.col("copies")
-    days = alerts.groupBy(clean_id(acct).alias("acct"), day).agg(
-        F.count("*").alias("copies"), F.min("line_no").alias("line_no")
-    )
+    by_day = alerts.groupBy(clean_id(acct).alias("acct"), day)
+    days = checkpoint(by_day.agg(F.count("*").alias("copies"), F.min("line_no").alias("line_no")))
     alerted = ledger.restrict(days.select("acct").distinct()).rows()
     spans = alerted.groupBy("acct").agg(F.min("txn_day").alias("first_day"), F.max("txn_day").alias("last_day"))
 

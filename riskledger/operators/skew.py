@@ -51,6 +51,10 @@ class KeySpread:
         of_all_keys = sightings.pop(None, 0)
         return cls(tuple(sightings), int((of_all_keys - sum(sightings.values())) / fraction))
 
+    def is_hot(self, key: Column) -> Column:
+        """Tell whether a row's key is one of the hot ones."""
+        return key.isin(*self.hot_keys)
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """Return the number of partitions with which the session starts a shuffle."""
@@ -99,7 +103,7 @@ class KeyedRows:
         spread = spread or KeySpread.sample(rows, key)
         if not spread.hot_keys:
             return cls(key, spread, rows, None)
-        is_hot = F.col(key).isin(*spread.hot_keys)
+        is_hot = spread.is_hot(F.col(key))
         return cls(key, spread, rows.where(~is_hot | F.col(key).isNull()), rows.where(is_hot), rows)
 
     def transform(self, row_wise: Transform) -> KeyedRows:
@@ -111,7 +115,7 @@ class KeyedRows:
         on = [self.key, *also_on]
 
         def join_hot(rows: DataFrame) -> DataFrame:
-            return rows.join(F.broadcast(lookup.where(F.col(self.key).isin(*self.spread.hot_keys))), on, how)
+            return rows.join(F.broadcast(lookup.where(self.spread.is_hot(F.col(self.key)))), on, how)
 
         return self._each(lambda rows: rows.join(lookup, on, how), join_hot)
 

@@ -136,7 +136,7 @@ def build_inference_set(
     """
     window_days = like.window_days if like else settings.window_days
     ledger, profile = profiled_ledger(transfers, settings.amount_quantile, like and like.profile)
-    table = latest_features(ledger, listed_accounts(predict_list), profile.vocabulary, window_days)
+    table = latest_features(ledger, checkpoint(listed_accounts(predict_list)), profile.vocabulary, window_days)
     metadata = FeatureMetadata(table.features, window_days, profile=profile, inference_only=True)
     if like is None:
         return FeatureSet(None, table, metadata)

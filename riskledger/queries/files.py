@@ -9,7 +9,7 @@ from riskledger.operators.feature_table import both_sides
 from riskledger.operators.scaling import FeatureScaler
 from riskledger.settings import FeatureSettings
 from riskledger.sources import deliveries
-from riskledger.sources.csv_input import CsvTexts
+from riskledger.sources.csv_texts import CsvTexts
 from riskledger.sources.feature_files import FeatureMetadata, FeatureSet
 from riskledger.sources.tables import read_feature_table, read_table
 from riskledger.workspace import new_folder

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Lets Spark drop the checkpoints of loops and streams once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM doesn't compile longer methods, which projections of many features can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression slows down wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs add no session artifacts, and a class loader per session slows down code generation.

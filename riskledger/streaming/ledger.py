@@ -41,7 +41,7 @@ class BurstWatch(StreamJob):
 
     def result(self) -> DataFrame:
         """Return the count and the sums of every burst."""
-        return self._intervals.read().where(F.col("tx_cnt") >= self._min_transfers)
+        return self._intervals.read(F.col("tx_cnt") >= self._min_transfers)
 
     def _writer(self, transfers: DataFrame) -> DataStreamWriter:
         return transfers.writeStream.foreachBatch(self._apply)

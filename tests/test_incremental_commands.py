@@ -1,7 +1,9 @@
 """The commands that keep stored tables current, and those that check data and method."""
 
 import json
+import re
 import shutil
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -93,3 +95,8 @@ def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert set(all_queries()) <= set(capsys.readouterr().out.splitlines())
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^- `(\w+)`", text, re.MULTILINE) == list(all_queries())
