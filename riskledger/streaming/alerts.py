@@ -61,8 +61,9 @@ class AlertLookback(StreamJob):
         return events.writeStream.foreachBatch(self._apply)
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
-        events = checkpoint(arrived)
-        days = summarise(events.where("txn_day IS NOT NULL"), ["acct", "txn_day"], named_measures(FLOW_TOTALS))
+        # Transfers shrink to a row per account and day; each alert has a line of its own and stays.
+        events = checkpoint(summarise(arrived, [*ALERT_COLUMNS, "txn_day"], named_measures(FLOW_TOTALS)))
+        days = events.where("txn_day IS NOT NULL").select("acct", "txn_day", *FLOW_TOTALS)
         self._days.merge(batch_id, days, added(*FLOW_TOTALS))
 
         alerts = events.where("event_day IS NOT NULL").select(*ALERT_COLUMNS)
