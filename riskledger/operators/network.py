@@ -121,31 +121,40 @@ def propagate_risk(
 
     In each step an account passes ``passed_share`` of its risk to its payees, in proportion to
     its number of payments to each. Whatever isn't passed on returns to the sources in equal parts.
+    ``accounts`` must include every payer and payee.
     """
-    sources = checkpoint(sources.select("acct"))
-    everyone = checkpoint(accounts.select("acct").union(sources).distinct())
-    source_count, account_count = sources.count(), everyone.count()
+    # The loop shuffles numbers in place of the much longer ids.
+    marked = accounts.selectExpr("acct", "false AS is_source").union(sources.selectExpr("acct", "true"))
+    everyone = marked.groupBy("acct").agg(F.bool_or("is_source").alias("is_source"))
+    nodes = checkpoint(everyone.withColumn("node", F.monotonically_increasing_id()))
+    node_count, source_count = nodes.selectExpr("count(*)", "count_if(is_source)").first()
     if not source_count:
-        return everyone.withColumn("risk", F.lit(0.0))
+        return nodes.select("acct", F.lit(0.0).alias("risk"))
+    source_nodes = stage(nodes.where("is_source").select("node"), "sources")
 
     def returned(amount: float) -> DataFrame:
-        return sources.withColumn("risk", F.lit(amount / source_count))
+        return source_nodes.withColumn("risk", F.lit(amount / source_count))
 
-    counted = checkpoint(paid.groupBy("payer", "payee").agg(F.count("*").alias("payments")))
-    links = (
-        KeyedRows.split(counted, "payer")
-        .join(counted.groupBy("payer").agg(F.sum("payments").alias("all_payments")))
-        .transform(lambda rows: rows.selectExpr("payer", "payee", "payments / all_payments AS share"))
-    )
     risk = returned(1.0)
-    with links.cached() as cached_links:
+    with KeyedRows.split(_payment_shares(paid, nodes, node_count), "node").cached() as links:
         for _ in range(steps):
-            holders = broadcast_if_small(risk.withColumnRenamed("acct", "payer"), account_count + source_count)
             received = checkpoint(
-                cached_links.join(holders)
+                links.join(broadcast_if_small(risk, node_count + source_count))
                 .rows()
-                .groupBy(F.col("payee").alias("acct"))
+                .groupBy(F.col("receiver").alias("node"))
                 .agg((passed_share * F.expr("sum(risk * share)")).alias("risk"))
             )
             risk = received.unionByName(returned(1.0 - received.agg(total("risk")).first()[0]))
-    return zero_filled(everyone, risk.groupBy("acct").agg(F.sum("risk").alias("risk")))
+    return zero_filled(nodes, risk.groupBy("node").agg(F.sum("risk").alias("risk")), ["node"]).select("acct", "risk")
+
+
+def _payment_shares(paid: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
+    """Return the ``share`` of each ``node``'s payments that goes to each ``receiver``, by their numbers."""
+    counted = checkpoint(paid.groupBy("payer", "payee").agg(F.count("*").alias("payments")))
+    totals = counted.groupBy("payer").agg(F.sum("payments").alias("all_payments"))
+    payers = totals.join(nodes.selectExpr("acct AS payer", "node"), "payer")
+    payees = nodes.selectExpr("acct AS payee", "node AS receiver")
+
+    addressed = checkpoint(join_lookup(counted, payees, "payee", node_count).drop("payee"))
+    numbered = join_lookup(addressed, payers, "payer", node_count)
+    return stage(numbered.selectExpr("node", "receiver", "payments / all_payments AS share"), "shares")

@@ -37,7 +37,7 @@ Transform = Callable[[DataFrame], DataFrame]
 class KeySpread:
     """A table's hot keys, and roughly how many rows the other keys have; 0 if few or unknown."""
 
-    hot_keys: tuple[str, ...] = ()
+    hot_keys: tuple[str | int, ...] = ()
     ordinary_rows: int = 0
 
     @classmethod

@@ -49,6 +49,12 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def table_flag(awkward_tables: str) -> Callable[[str], str]:
+    """Spell the command-line option that names one of the awkward tables."""
+    return lambda name: f"--{name.replace('_', '-')}={awkward_tables}/{name}.parquet"
+
+
 @pytest.fixture
 def current(spark: SparkSession) -> Callable[[Path], Path]:
     """Find the current edition of a job's output folder."""

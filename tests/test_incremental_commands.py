@@ -1,24 +1,14 @@
-"""The commands that keep stored tables current, and those that check data and method."""
+"""The commands that keep stored tables current."""
 
-import json
-import re
 import shutil
-from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from riskledger.cli import main
-from riskledger.queries import accounts_sql, incremental_sql, transfers_sql
-from riskledger.queries.catalogue import all_queries
-from riskledger.sources.tables import read_table
-from tests.comparison import assert_same_rows, rows, run_sql
-
-
-@pytest.fixture
-def table_flag(awkward_tables):
-    return lambda name: f"--{name.replace('_', '-')}={awkward_tables}/{name}.parquet"
+from riskledger.queries import accounts_sql, incremental_sql
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -42,6 +32,16 @@ def test_daily_totals_from_a_table_partitioned_by_delivery(spark, awkward_tables
     assert_same_rows(pq.read_table(tmp_path / "snapshot"), expected)
 
 
+def test_stored_features_take_in_a_delivery(spark, awkward_tables, table_flag, tmp_path):
+    places = [f"--output={tmp_path}/job", f"--snapshot={tmp_path}/snapshot"]
+    main(["update", "features", table_flag("transfers"), table_flag("predict_list"), "--load-day=130", *places], spark)
+
+    stored = pd.read_parquet(tmp_path / "snapshot")
+    cells = run_sql(incremental_sql.REFRESH_INFERENCE_FEATURES, awkward_tables).to_pandas().query("feature == 'tx_cnt'")
+    expected = sorted(zip(cells.acct, cells.value, cells.refreshed))
+    assert sorted(zip(stored.acct, stored.tx_cnt, stored.refreshed_on == 130)) == expected
+
+
 def test_a_stream_of_two_feeds(spark, awkward_tables, feed_flag, tmp_path):
     places = [f"--output={tmp_path}/job", f"--snapshot={tmp_path}/snapshot"]
     main(["stream", "alert-lookback", feed_flag("transfers"), feed_flag("alerts"), *places], spark)
@@ -60,43 +60,3 @@ def test_a_stream_is_scored_with_a_model_trained_earlier(spark, awkward_tables,
     anchors = run_sql(accounts_sql.PREDICT_ANCHORS, awkward_tables).to_pandas().query("seen")
     assert sorted(zip(scores.acct, scores.event_day)) == sorted(zip(anchors.acct, anchors.event_day))
     assert scores.score.between(0, 1).all()
-
-
-def test_accepted_and_quarantined_rows_are_together_the_input(spark, awkward_tables, table_flag, current, tmp_path):
-    main(["validate", table_flag("transfers"), f"--output={tmp_path}"], spark)
-    accepted, quarantine = (spark.read.parquet(str(current(tmp_path) / name)) for name in ("accepted", "quarantine"))
-    report = json.loads((current(tmp_path) / "defects.json").read_text())
-    expected = run_sql(transfers_sql.VALIDATE_TRANSFERS, awkward_tables).to_pandas()
-    together, transfers = accepted.union(quarantine.drop("reason")), read_table(spark, awkward_tables, "transfers")
-
-    assert report == {"total_rows": together.count(), **dict(zip(expected.check_name, expected.failed_rows))}
-    assert transfers.exceptAll(together).isEmpty()
-    assert quarantine.count() == report["rejected"]
-    assert rows(quarantine.where("txn_date IS NULL").select("reason").distinct()) == [("no_day",)]
-
-
-def test_a_backtest_reports_on_the_days_held_back(spark, table_flag, current, tmp_path):
-    inputs = [table_flag("transfers"), table_flag("alerts")]
-    main(["backtest", *inputs, f"--output={tmp_path}", "--horizon-days=100", "--max-trees=1"], spark)
-    report = json.loads((current(tmp_path) / "backtest_report.json").read_text())
-    scores = spark.read.options(header=True, escape='"').csv(str(current(tmp_path) / "scores.csv"))
-
-    assert report["cutoff_day"] == 30
-    assert 0 <= report["auc"] <= 1
-    assert rows(scores.where("later_alerted = 1"), "acct") == [("chain-00",)]
-
-
-def test_a_query_by_name(spark, awkward_tables, tmp_path):
-    main(["query", "positive_keys", f"--tables={awkward_tables}", f"--output={tmp_path}/keys"], spark)
-    assert_same_rows(pq.read_table(tmp_path / "keys"), run_sql(accounts_sql.POSITIVE_KEYS, awkward_tables))
-
-
-def test_the_help_describes_every_query(capsys):
-    with pytest.raises(SystemExit):
-        main(["query", "--help"])
-    assert set(all_queries()) <= set(capsys.readouterr().out.splitlines())
-
-
-def test_the_documentation_lists_every_query():
-    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert re.findall(r"^- `(\w+)`", text, re.MULTILINE) == list(all_queries())
