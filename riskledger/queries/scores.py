@@ -1,4 +1,4 @@
-"""Queries that judge, calibrate, blend and cut stored scores."""
+"""Queries that evaluate, calibrate, blend and cut stored scores."""
 
 from __future__ import annotations
 
