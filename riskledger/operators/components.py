@@ -23,7 +23,7 @@ def components(paid: DataFrame, accounts: DataFrame, positives: DataFrame) -> Da
     """
     members = checkpoint(
         accounts.select("acct")
-        .join(_roots(paid).withColumnRenamed("node", "acct"), "acct", "left")
+        .join(component_roots(paid.select("payer", "payee")).withColumnRenamed("node", "acct"), "acct", "left")
         .join(positives.select("acct", F.lit(True).alias("alerted")), "acct", "left")
         .select("acct", F.coalesce("root", "acct").alias("root"), "alerted")
     )
@@ -33,9 +33,9 @@ def components(paid: DataFrame, accounts: DataFrame, positives: DataFrame) -> Da
     return KeyedRows.split(members.drop("alerted"), "root").join(networks).rows().drop("root")
 
 
-def _roots(paid: DataFrame) -> DataFrame:
-    """Give every linked ``node`` a ``root`` that it shares with exactly its own component."""
-    edges = _simplified(paid.select("payer", "payee").toDF(*ENDS))
+def component_roots(links: DataFrame) -> DataFrame:
+    """Give every ``node`` of a two-column table of links a ``root`` that it shares with exactly its component."""
+    edges = _simplified(links.toDF(*ENDS))
     levels: list[KeyedRows] = []
     while edge_count := edges.count():
         leaders, edges = _contract(edges, edge_count, seed=len(levels))

@@ -57,3 +57,11 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, not at its next half-hourly clean-up.
+
+    Spark deletes such files once the plans that made them are collected as garbage.
+    """
+    spark.sparkContext._jvm.System.gc()
