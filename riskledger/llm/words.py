@@ -50,12 +50,12 @@ class Words:
         data = b" ".join([b"", *texts.to_pylist(), b""])
         if lower:
             data = data.lower()
-        in_word = np.frombuffer(data.translate(bytes(value not in separators for value in range(256))), np.bool_)
+        in_word = _is_outside(data, separators)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
         starts, ends = edges[0::2], edges[1::2]
-        buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(data.translate(None, separators))]
+        values = _binary_array(offsets_of(ends - starts), data.translate(None, separators))
         text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
-        return cls(pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), np.searchsorted(starts, text_starts))
+        return cls(values, np.searchsorted(starts, text_starts))
 
     @property
     def counts(self) -> np.ndarray:
@@ -86,6 +86,24 @@ class Words:
         """Keep the words that a mask marks."""
         return Words(self.values.filter(wanted), offsets_of(wanted)[self.offsets])
 
+    def squeezed(self, table: bytes, marks: bytes) -> Words:
+        """Translate every word's bytes by ``table``, and shorten each run of one of ``marks`` to a single byte."""
+        starts = offsets_of(pc.binary_length(self.values).to_numpy())
+        data = self.values.buffers()[2].to_pybytes()[: starts[-1]].translate(table)
+        values, kept = np.frombuffer(data, np.uint8), _is_outside(data, marks).copy()
+        kept[1:] |= values[1:] != values[:-1]
+        kept[starts[:-1]] = True
+        return Words(_binary_array(offsets_of(kept)[starts], values[kept]), self.offsets)
+
     def joined(self) -> pa.LargeBinaryArray:
         """Join each text's words by single spaces."""
-        return pc.binary_join(pa.LargeListArray.from_arrays(self.offsets, self.values), pa.scalar(b" ", pa.large_binary()))
+        space = pa.scalar(b" ", pa.large_binary())
+        return pc.binary_join(pa.LargeListArray.from_arrays(self.offsets, self.values), space)
+
+
+def _is_outside(data: bytes, members: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(value not in members for value in range(256))), np.bool_)
+
+
+def _binary_array(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
