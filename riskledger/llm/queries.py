@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from riskledger.llm import bpe
 from riskledger.llm.decontamination import contamination
+from riskledger.llm.documents import in_fold
 from riskledger.llm.exact_dedup import exact_duplicates
+from riskledger.llm.language_id import UNDETERMINED, TextModel, identify_languages
+from riskledger.llm.language_model import score_documents
+from riskledger.llm.line_dedup import remove_repeated_lines
+from riskledger.llm.quality import QualityModel
 from riskledger.llm.secret_scan import BASE_RULES, find_secrets
 from riskledger.llm.simhash import near_duplicates
+from riskledger.llm.substring_dedup import remove_repeated_passages
+from riskledger.llm.web_pages import page_evidence
 from riskledger.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -51,6 +58,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a class trigram model that learned from six sevenths of them."""
+    return score_documents(read_table(spark, folder, "documents"), training=~in_fold(7, 2)).select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its fingerprint and the least id among its near copies and theirs."""
     return near_duplicates(read_table(spark, folder, "documents")).select(
@@ -85,5 +106,42 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete later copies of repeated runs of lines, and return every document's remaining text."""
+    return remove_repeated_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_removed", _length("removed_runs").alias("n_runs"), F.col("kept_text").alias("text")
+    )
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify the language of every document and every web page; a row has one of the two ids.
+
+    The text model learns from the documents' labels. A page adds its address and declared language as
+    evidence, and a document its source.
+    """
+    docs = read_table(spark, folder, "documents")
+    model = TextModel.fit(docs)
+    pages = page_evidence(read_table(spark, folder, "pages"))
+    identified = identify_languages(docs, model, host="source").unionByName(
+        identify_languages(pages, model, host="host", declared="declared", carry=["page_id"]), allowMissingColumns=True
+    )
+    is_known = F.col("language") != UNDETERMINED
+    return identified.select("doc_id", "page_id", "language", "confidence", is_known.alias("kept"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a classifier that learned from two thirds of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    model = QualityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every run of 35 words that occurs more than once, and report what is left of each document."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def _length(array: Column | str) -> Column:
     return F.size(array).cast("long")
