@@ -1,3 +1,10 @@
 """Find misused bank accounts in large transfer tables with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs inside tasks travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.operators.feature_table import FeatureTable
 from riskledger.operators.ordering import number_rows, shuffled_order
 from riskledger.settings import ScoringSettings
-from riskledger.workspace import checkpoint
-
-# Boosting runs a job per tree level, so partitions must be large enough to repay their tasks.
-MIN_PARTITION_ROWS = 15_000
-MAX_PARTITION_ROWS = 1_000_000
 
 
 def model_inputs(table: FeatureTable) -> DataFrame:
@@ -40,16 +33,8 @@ def with_folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
     return dealt.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
 
 
-def laid_out_for_training(examples: DataFrame) -> DataFrame:
-    """Checkpoint examples in a layout that depends only on their ids, which makes fits repeatable."""
-    size = examples.count()
-    slots = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(size // MIN_PARTITION_ROWS, slots), math.ceil(size / MAX_PARTITION_ROWS))
-    return checkpoint(examples.repartition(partitions, "acct").sortWithinPartitions("acct"))
-
-
 def folded_examples(train: FeatureTable, settings: ScoringSettings) -> DataFrame:
     """Return ``acct``, ``label``, ``inputs``, ``fold`` and ``weight``, ready for cross-validation."""
     examples = model_inputs(train).select("acct", "label", "inputs")
-    folded = laid_out_for_training(with_folds(examples, settings.folds, settings.seed))
+    folded = with_folds(examples, settings.folds, settings.seed)
     return with_weights(folded, settings.unlabeled_weight)

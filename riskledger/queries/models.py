@@ -1,7 +1,7 @@
 """Queries that train and inspect models.
 
-They are meant to answer within seconds, so a model has at most ``DEFAULT_TREE_LIMIT`` trees unless
-the session sets ``spark.riskledger.maxTrees``. The jobs in ``plans`` default to 2,000.
+They use the same settings as the jobs in ``plans``. For a quick look, a session can lower the limit of
+2,000 trees with ``spark.riskledger.maxTrees``.
 """
 
 from __future__ import annotations
@@ -26,14 +26,13 @@ from riskledger.sources.tables import read_feature_table, read_table
 from riskledger.workspace import new_folder
 
 TREE_LIMIT_SETTING = "spark.riskledger.maxTrees"
-DEFAULT_TREE_LIMIT = 12
 HELD_OUT_FOLD = 1
 WEIGHT_PERCENTAGES = (10, 30, 100)
 
 
 def query_settings(spark: SparkSession) -> ScoringSettings:
-    """Return the usual scoring settings with the session's tree limit."""
-    max_trees = int(spark.conf.get(TREE_LIMIT_SETTING, str(DEFAULT_TREE_LIMIT)))
+    """Return the usual scoring settings with the session's tree limit, if it sets one."""
+    max_trees = int(spark.conf.get(TREE_LIMIT_SETTING, str(BoostingSettings.max_trees)))
     return ScoringSettings(boosting=BoostingSettings(max_trees=max_trees))
 
 
@@ -56,17 +55,18 @@ def early_stopped_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the number of trees on a held-out fold, save the model of that size and return the curve."""
     settings = query_settings(spark)
     fit = fit_fold(folded_examples(_train(spark, folder), settings), HELD_OUT_FOLD, settings)
-    fit.model.save(new_folder(spark, "classifier"), "trees")
+    fit.model.save(spark, new_folder(spark, "classifier"), "trees")
     limit = settings.boosting.max_trees
     rows = [(size, auc, size == fit.best_size, limit) for size, auc in enumerate(fit.curve, start=1)]
     return small_table(spark, rows, "round_no int, valid_auc double, is_best boolean, round_limit int")
 
 
 def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every training account with the fold model that didn't train on it."""
+    """Score every training account with the fold model that didn't train on it, and save those models."""
     settings = query_settings(spark)
-    scored = cross_fit(folded_examples(_train(spark, folder), settings), settings).scored
-    return scored.select("acct", "label", "fold", "oof_score")
+    fitted = cross_fit(folded_examples(_train(spark, folder), settings), settings)
+    fitted.save_models(new_folder(spark, "fold-models"))
+    return fitted.scored.select("acct", "label", "fold", "oof_score")
 
 
 def band_ranker(spark: SparkSession, folder: str) -> DataFrame:

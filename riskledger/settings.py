@@ -40,12 +40,16 @@ class BoostingSettings:
 
     Attributes:
         max_trees: Most trees that a model may have.
-        learning_rate: Weight of every tree after the first.
+        learning_rate: Factor by which every tree is shrunk.
         max_depth: Levels of a tree; six give at most 64 leaves.
         min_rows_per_leaf: Fewest training accounts in a leaf.
-        feature_fraction: Share of the features considered at each split.
+        feature_fraction: Share of the features that each tree may use.
         max_bins: Candidate thresholds per feature.
         patience: Trees in a row without a better held-out AUC before training stops.
+        shard_rows: About the most accounts that one task holds. A tree's splits are chosen on one
+            such random shard; its leaves are counted and valued on all accounts.
+        trees_per_pass: Trees whose leaves are valued in one pass over the shards. Within a pass, a
+            shard goes by its own estimate of the earlier trees, so only 1 gives exact Newton steps.
     """
 
     max_trees: int = 2000
@@ -55,10 +59,12 @@ class BoostingSettings:
     feature_fraction: float = 0.8
     max_bins: int = 32
     patience: int = 100
+    shard_rows: int = 100_000
+    trees_per_pass: int = 100
 
     def __post_init__(self) -> None:
-        if self.max_trees < 1 or self.patience < 1:
-            raise ValueError("max_trees and patience must be at least 1")
+        if min(self.max_trees, self.patience, self.shard_rows, self.trees_per_pass) < 1:
+            raise ValueError("max_trees, patience, shard_rows and trees_per_pass must be at least 1")
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskledger.operators.skew import HOT_KEY_SETTING
+from riskledger.queries.models import TREE_LIMIT_SETTING
 from riskledger.session import start_session
 from riskledger.sources.editions import Editions
 from tests.awkward_tables import write_awkward_tables
@@ -26,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Keeps the model queries quick; the tests of the full limit take this setting away.
+            TREE_LIMIT_SETTING: "100",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -63,19 +66,22 @@ def current(spark: SparkSession) -> Callable[[Path], Path]:
 
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Change session settings for the length of one test."""
+    """Change session settings for the length of one test; None takes a setting away."""
     before: dict[str, str | None] = {}
 
+    def put(key: str, value: object) -> None:
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, str(value))
+
     def change(key: str, value: object) -> None:
         before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
+        put(key, value)
 
     yield change
     for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+        put(key, value)
 
 
 @pytest.fixture

@@ -4,7 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskledger.models.boosting import fit_boosted
+from riskledger.models.examples import model_inputs
 from riskledger.queries import accounts_sql, features_sql, incremental, models
+from riskledger.sources.tables import read_feature_table
 from tests.comparison import pairwise_auc, run_sql
 
 
@@ -66,6 +69,15 @@ def test_early_stopped_classifier(result_of, configure):
     assert list(curve.index[curve.is_best]) == [curve.valid_auc.idxmax()]
 
 
+def test_without_a_lower_limit_training_ends_100_rounds_after_the_best(result_of, configure):
+    configure(models.TREE_LIMIT_SETTING, None)
+    curve = result_of(models.early_stopped_classifier)
+    (best_round,) = curve.round_no[curve.is_best]
+    assert set(curve.round_limit) == {2_000}
+    assert list(curve.round_no) == list(range(1, best_round + 101))
+    assert curve.valid_auc.max() == curve.valid_auc[best_round - 1] >= 0.7
+
+
 def test_out_of_fold_scores(result_of, labels):
     scored = result_of(models.out_of_fold_scores)
     folds = result_of(models.weighted_stratified_folds)
@@ -82,6 +94,23 @@ def test_band_ranker(result_of, predict_accounts):
     assert train.rank_score.isna().all()
 
 
+def test_rank_scores_are_the_mean_of_four_unweighted_fits_on_the_band(spark, tmp_path):
+    chance = np.random.default_rng(5)
+    accounts = pd.DataFrame(chance.normal(size=(4_000, 5)), columns=list("abcde"))
+    accounts["acct"] = [f"{no:04d}" for no in range(4_000)]
+    accounts.to_parquet(tmp_path / "predict_features.parquet")
+    accounts.assign(label=chance.integers(2, size=4_000, dtype="int32")).to_parquet(tmp_path / "train_features.parquet")
+    both = models.band_ranker(spark, str(tmp_path))
+
+    scored = model_inputs(read_feature_table(spark, str(tmp_path), "train_features"))
+    band, seeds = scored.join(both.where("in_band"), "acct", "left_semi"), ["42", "73", "101", "137"]
+    for seed in seeds:
+        scored = fit_boosted(band, models.query_settings(spark).boosting, int(seed)).score(scored, seed)
+    compared = scored.join(both.where("side = 'predict'").select("acct", "rank_score"), "acct").toPandas()
+    assert compared.rank_score.nunique() > 1
+    np.testing.assert_allclose(compared.rank_score, compared[seeds].mean(axis=1))
+
+
 def test_train_and_flag_accounts(result_of, labels, predict_accounts):
     scored = result_of(models.train_and_flag_accounts)
     assert sorted(scored.acct) == predict_accounts

@@ -7,9 +7,9 @@ import pandas as pd
 import pytest
 
 from riskledger.models import inspection
-from riskledger.models.boosting import auc_after_each_tree, best_and_stop, fit_boosted, fit_early_stopped
+from riskledger.models.boosting import BoostedModel, best_and_stop, fit_boosted, fit_early_stopped
 from riskledger.models.calibration import Calibrator, fit_calibrator
-from riskledger.models.ensemble import RiskEnsemble, cross_fit, train_ensemble
+from riskledger.models.ensemble import RiskEnsemble, cross_fit, load_fold_models, train_ensemble
 from riskledger.models.examples import folded_examples, with_folds
 from riskledger.operators.decisions import flag_count
 from riskledger.operators.feature_table import FeatureTable
@@ -55,12 +55,15 @@ def test_folds_are_balanced_and_independent_of_row_order(spark):
     assert rows(with_folds(accounts, 5, seed=43)) != rows(folded)
 
 
-def test_the_curve_is_the_auc_of_each_shortened_model(examples, model):
+def test_the_curve_is_the_auc_of_each_shortened_model(examples, monkeypatch):
+    monkeypatch.setattr("riskledger.models.boosting.BLOCK_TREES", 3)
     held_out = examples.where("fold = 1")
-    for size, auc in enumerate(auc_after_each_tree(model, held_out, BOOSTING.max_trees), start=1):
-        shortened = model.first_trees(size)
+    fit = fit_early_stopped(examples.where("fold <> 1"), held_out, BOOSTING, seed=1)
+    assert len(fit.curve) == BOOSTING.max_trees
+    for size, auc in enumerate(fit.curve, start=1):
+        shortened = fit.grown.first_trees(size)
         scored = shortened.score(held_out, "score").toPandas()
-        assert shortened.trees.getNumTrees == size
+        assert len(shortened.trees) == size
         assert auc == pytest.approx(pairwise_auc(scored.label, scored.score))
 
 
@@ -82,7 +85,38 @@ def test_training_stops_long_before_the_limit(examples):
     settings = replace(BOOSTING, max_trees=2_000, max_depth=1, patience=2)
     fit = fit_early_stopped(examples.where("fold <> 1"), examples.where("fold = 1"), settings, seed=1)
     assert len(fit.curve) == fit.best_size + 2
-    assert fit.curve.index(max(fit.curve)) + 1 == fit.best_size == fit.model.trees.getNumTrees
+    assert fit.curve.index(max(fit.curve)) + 1 == fit.best_size == len(fit.model.trees)
+
+
+def test_a_fit_on_many_shards_does_not_depend_on_the_cluster(examples, configure, monkeypatch):
+    monkeypatch.setattr("riskledger.models.boosting.BLOCK_TREES", 4)
+    monkeypatch.setattr("riskledger.models.boosting.BLOCKS_PER_CHECKPOINT", 1)
+    settings, fits = replace(BOOSTING, max_trees=12, shard_rows=130), []
+    for cores in (2, 13):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        fits.append(rows(fit_boosted(examples.repartition(cores), settings, 1).score(examples, "score"), "acct", "score"))
+    assert fits[0] == fits[1]
+    assert pairwise_auc([label for _, label in rows(examples, "acct", "label")], [score for _, score in fits[0]]) > 0.9
+
+
+def test_one_pass_for_many_trees_comes_close_to_exact_steps(examples):
+    settings = replace(BOOSTING, max_trees=30)
+    quick, exact = (fit_boosted(examples, replace(settings, trees_per_pass=size), seed=1) for size in (100, 1))
+    scored = exact.score(quick.score(examples, "quick"), "exact").toPandas()
+    assert (scored.quick - scored.exact).abs().mean() < 0.05 * scored.exact.std()
+
+
+def test_a_saved_model_scores_the_same(spark, examples, model, tmp_path):
+    loaded = BoostedModel.load(spark, str(tmp_path), model.save(spark, str(tmp_path), "nodes"))
+    assert loaded.score(model.score(examples, "one"), "other").where("one <> other").isEmpty()
+
+
+def test_saved_fold_models_give_the_out_of_fold_scores(spark, examples, tmp_path):
+    fitted = cross_fit(examples, SETTINGS)
+    fitted.save_models(str(tmp_path))
+    for fold, saved in zip((1, 2, 3), load_fold_models(spark, str(tmp_path)), strict=True):
+        assert saved.score(fitted.scored.where(f"fold = {fold}"), "again").where("again <> oof_score").isEmpty()
 
 
 def test_out_of_fold_scores_find_nothing_in_noise(spark):
