@@ -43,7 +43,6 @@ def add_input_options(command: ArgumentParser) -> None:
     """Add the paths of the transfers and the alerts, and the settings of the feature stage."""
     command.add_argument("--transfers", required=True, metavar="PATH", help="CSV file, folder or glob, or *.parquet")
     command.add_argument("--alerts", metavar="PATH", help="reports of misused accounts")
-    command.add_argument("--one-line-records", action="store_true", help="promise that no CSV field has a line break")
     command.add_argument("--date-format", metavar="PATTERN", help="Spark pattern of unusual dates, such as yyyy/M/d")
     add_setting(command, "--window-days", FeatureSettings.window_days, "days that the features look back")
     add_setting(command, "--neg-pos-ratio", FeatureSettings.neg_pos_ratio, "unlabelled accounts per alerted one")
@@ -64,7 +63,7 @@ def add_rate_options(command: ArgumentParser) -> None:
 def inputs(options: Namespace) -> Inputs:
     """Return where the inputs lie."""
     predict_list = getattr(options, "predict_list", None)
-    return Inputs(options.transfers, options.alerts, predict_list, not options.one_line_records, options.date_format)
+    return Inputs(options.transfers, options.alerts, predict_list, options.date_format)
 
 
 def feature_settings(options: Namespace) -> FeatureSettings:

@@ -1,9 +1,9 @@
-"""The CSV dialect of all input and output.
+"""The CSV dialect of all input and output, and the expressions with which every reader parses it.
 
-Fields are separated by commas and records by LF or CRLF. A leading byte-order mark and empty lines
-are skipped. A field in double quotes may hold commas, line breaks and doubled quotes; a backslash
-is an ordinary character. Each file's columns are bound by its own header. Absent columns, missing
-fields and empty fields are null, surplus fields are dropped, and all other text stays as written.
+Fields are separated by commas and records by LF or CRLF, which may be mixed. A leading byte-order mark
+and empty lines are skipped. A field in double quotes may hold commas, line breaks and doubled quotes; a
+backslash is an ordinary character. Each file's columns are bound by its own header. Absent columns,
+missing fields and empty fields are null, surplus fields are dropped, and all other text stays as written.
 """
 
 from __future__ import annotations
@@ -11,14 +11,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskledger.functions.text import null_if_empty
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Possessive quantifiers keep matching linear and free of recursion, however long a field is.
+OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+FIELD = rf'(?:{OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
+
 
 class CsvSource(Protocol):
     """A set of CSV files, each known by a ``file_id``."""
 
     def records(self, columns: Sequence[str], numbered: bool = False) -> DataFrame:
         """Return ``file_id`` and ``columns`` as text; ``numbered`` adds ``record_no``, from 1 per file."""
+
+
+def fields_of(record: Column) -> Column:
+    """Split a record into its fields and take off their quotes."""
+    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1), _unquoted)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def field_at(fields: Column | str, position: Column) -> Column:
+    """Return the field at a position from 0; null if it is empty or missing, or the position is negative."""
+    return null_if_empty(F.get(fields, position))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Tell whether a line that begins a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(rf'^(?:(?!{OPEN_QUOTE}\z){FIELD},)*+{OPEN_QUOTE}\z')
+
+
+def without_final_return(line: Column) -> Column:
+    """Drop the CR that is left of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

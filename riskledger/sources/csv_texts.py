@@ -7,12 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.functions.text import null_if_empty
-from riskledger.sources.csv_format import BYTE_ORDER_MARK
-
-# Possessive quantifiers keep matching linear and free of recursion, however long a field is.
-FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
+from riskledger.sources.csv_format import BYTE_ORDER_MARK, RECORD, field_at, fields_of, without_final_return
 
 
 class CsvTexts:
@@ -23,9 +18,9 @@ class CsvTexts:
 
     def records(self, columns: Sequence[str], numbered: bool = False) -> DataFrame:
         """Return ``file_id`` and ``columns`` as text; ``numbered`` adds ``record_no``, from 1 per file."""
-        content = F.col("content")
+        content = without_final_return(F.col("content"))
         text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-        header = F.transform(_fields(F.regexp_extract("text", RECORD, 0)), _unquoted)
+        header = fields_of(F.regexp_extract("text", RECORD, 0))
         positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
         lines = (
             self._files.select("file_id", text.alias("text"))
@@ -33,21 +28,9 @@ class CsvTexts:
             .select("file_id", "text", positions.alias("positions"))
             .select("*", F.posexplode(F.regexp_extract_all("text", F.lit(RECORD), 0)).alias("record_no", "record"))
         )
-        records = lines.where("record_no > 0").withColumn("fields", _fields(F.col("record")))
+        records = lines.where("record_no > 0").withColumn("fields", fields_of(F.col("record")))
         return records.select(
             "file_id",
             *([F.col("record_no").cast("long")] if numbered else []),
-            *[
-                null_if_empty(_unquoted(F.get("fields", F.col("positions")[no]))).alias(name)
-                for no, name in enumerate(columns)
-            ],
+            *[field_at("fields", F.col("positions")[no]).alias(name) for no, name in enumerate(columns)],
         )
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
