@@ -62,6 +62,8 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished steps now, not at its next half-hourly clean-up.
 
-    Spark deletes such files once the plans that made them are collected as garbage.
+    Spark deletes such files once the plans that made them are collected as garbage. It holds on to
+    the latest plan, so a trivial one takes that place first.
     """
+    spark.range(1).collect()
     spark.sparkContext._jvm.System.gc()
