@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.functions.days import days_between
-from riskledger.operators.skew import KeyedRows
+from riskledger.operators.skew import KeyedRows, sieved
 from riskledger.settings import WINDOW_DAYS, FeatureSettings
 
 log = logging.getLogger(__name__)
 
 # A lookback that spans any two day numbers.
 ALL_HISTORY = 2**32
+# Stored history is sieved by account and by periods of this many days.
+PERIOD_DAYS = 16
 
 
 def window_rows(ledger: KeyedRows, keys: DataFrame, window_days: Column | int = WINDOW_DAYS) -> KeyedRows:
@@ -40,6 +42,20 @@ def latest_rows(ledger: KeyedRows, window_days: int = WINDOW_DAYS, accounts: Dat
     return ledger.with_key_max("txn_day", "last_txn_day").transform(lambda rows: rows.where(recent))
 
 
+def rows_near_windows(history: DataFrame, anchors: DataFrame, window_days: int) -> DataFrame:
+    """Cut stored rows down to about the windows before a stored table of ``anchors``, without a shuffle.
+
+    Each account is matched with just the periods of its own window, so a dormant account's old window
+    doesn't let the old rows of all others through.
+    """
+    first_day, last_day = (F.col("event_day").cast("long") - days for days in (window_days, 1))
+    size, earliest = anchors.agg(F.count("*"), F.min(first_day)).first()
+    periods = F.explode(F.sequence(F.floor(first_day / PERIOD_DAYS), F.floor(last_day / PERIOD_DAYS)))
+    wanted = anchors.select("acct", periods.alias("period"))
+    recent = history.where(F.col("txn_day") >= (earliest or 0)).withColumn("period", F.floor(F.col("txn_day") / PERIOD_DAYS))
+    return sieved(recent, wanted, size * (window_days // PERIOD_DAYS + 2)).drop("period")
+
+
 def choose_window(ledger: KeyedRows, keys: DataFrame, settings: FeatureSettings, side: str) -> int:
     """Choose one lookback for all keys of a side: the usual one, the wider one, or ``ALL_HISTORY``.
 

@@ -29,6 +29,9 @@ MAX_BROADCAST_ROWS = 250_000
 # Per-key work on this many rows fits into a few hundred megabytes, so a task needn't spill.
 ROWS_PER_TASK = 500_000
 MAX_TASKS_PER_CORE = 32
+# A Bloom filter has a 64-bit word for every two keys, up to this many words: 64 MB as broadcast rows.
+MAX_FILTER_WORDS = 1 << 22
+FILTER_BITS_PER_KEY = 5
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -43,7 +46,7 @@ class KeySpread:
     @classmethod
     def sample(cls, rows: DataFrame, *keys: Column | str) -> KeySpread:
         """Estimate the spread of the given key columns, taken together, from a small sample."""
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        threshold = _hot_key_rows(rows.sparkSession)
         fraction = min(1.0, SIGHTINGS / threshold)
         sampled = rows.sample(fraction, SEED).select(F.explode(F.array(*keys)).alias("key")).dropna()
         frequent = sampled.rollup("key").count().where(F.col("count") >= threshold * fraction)
@@ -51,6 +54,16 @@ class KeySpread:
         of_all_keys = sightings.pop(None, 0)
         return cls(tuple(sightings), int((of_all_keys - sum(sightings.values())) / fraction))
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> KeySpread:
+        """Read the exact spread from a stored table of two columns: each key and its number of rows."""
+        counts = counts.toDF("key", "rows")
+        hot_key = F.when(F.col("rows") >= _hot_key_rows(counts.sparkSession), F.col("key")).alias("key")
+        totals = counts.groupBy(hot_key).agg(F.sum("rows").alias("rows"))
+        largest = dict(totals.orderBy(F.desc("rows"), "key").limit(MAX_HOT_KEYS).collect())
+        ordinary_rows = largest.pop(None, 0)
+        return cls(tuple(largest), ordinary_rows)
+
     def is_hot(self, key: Column) -> Column:
         """Tell whether a row's key is one of the hot ones."""
         return key.isin(*self.hot_keys)
@@ -79,6 +92,29 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, lookup_size: int,
     return KeyedRows.split(rows, key).join(lookup, how).rows()
 
 
+def sieved(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows that agree with none of ``size`` keys; no match is lost.
+
+    Few keys are broadcast. Many become a Bloom filter of bounded size, which lets about one other row
+    in a thousand through, and gradually more beyond eight million keys.
+    """
+    if is_small(size):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+    digest = F.xxhash64(*keys.columns)
+    word_no = (F.shiftrightunsigned("_digest", 32) % min(size // 2 + 1, MAX_FILTER_WORDS)).alias("_word_no")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {6 * no}) & 63))" for no in range(FILTER_BITS_PER_KEY)))
+    words = keys.withColumn("_digest", digest).groupBy(word_no).agg(F.bit_or(bits).alias("_word"))
+    probed = rows.withColumn("_digest", digest).select("*", word_no).join(F.broadcast(words), "_word_no")
+    return probed.where(bits.bitwiseAND(F.col("_word")) == bits).select(*rows.columns)
+
+
+def matching_rows(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """Keep exactly the rows that agree with one of ``size`` keys, and shuffle hardly any others."""
+    candidates = sieved(rows, keys, size)
+    # Spark would move a semi-join ahead of the sieve.
+    return candidates if is_small(size) else candidates.join(keys.distinct(), keys.columns).select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class KeyedRows:
     """A table whose rows are kept apart by whether their key is hot.
@@ -122,12 +158,13 @@ class KeyedRows:
     def restrict(self, keys: DataFrame, size: int | None = None) -> KeyedRows:
         """Inner-join a narrow table of wanted keys, counted here unless its ``size`` is known.
 
-        Few keys are broadcast, so that only their rows are shuffled later. Many are joined by a
-        shuffle that the later work reuses.
+        Few keys are broadcast, so that only their rows are shuffled later. Many first sieve the rows,
+        and are then joined by a shuffle that the later work reuses.
         """
-        if is_small(keys.count() if size is None else size):
+        size = keys.count() if size is None else size
+        if is_small(size):
             return replace(self, spread=KeySpread(self.spread.hot_keys)).join(F.broadcast(keys))
-        return replace(self, ordinary=self._by_key(self.ordinary)).join(keys)
+        return replace(self, ordinary=self._by_key(sieved(self.ordinary, keys.select(self.key), size))).join(keys)
 
     def with_key_max(self, column: str, name: str) -> KeyedRows:
         """Give every row the greatest value of ``column`` among the rows of its key."""
@@ -173,3 +210,7 @@ class KeyedRows:
     def _each(self, for_ordinary: Transform, for_hot: Transform) -> KeyedRows:
         hot = None if self.hot is None else for_hot(self.hot)
         return replace(self, ordinary=for_ordinary(self.ordinary), hot=hot, unsplit=None)
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

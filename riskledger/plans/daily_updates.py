@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskledger.functions.days import day_after
 from riskledger.operators.feature_table import FeatureTable
 from riskledger.operators.features import latest_features
-from riskledger.operators.ledger import account_ledger, ledger_rows
+from riskledger.operators.keys import listed_accounts
+from riskledger.operators.ledger import ledger_rows
+from riskledger.operators.lookback import rows_near_windows
 from riskledger.operators.measures import Measure, named_measures, summarise
+from riskledger.operators.skew import KeyedRows
 from riskledger.plans.feature_job import build_inference_set
 from riskledger.settings import FeatureSettings
-from riskledger.sources.batch_table import BatchTable, added
+from riskledger.sources.batch_table import BatchTable, summed
 from riskledger.sources.feature_files import FeatureMetadata
 from riskledger.workspace import checkpoint
 
@@ -29,10 +33,14 @@ def latest_load_days(transfers: DataFrame, count: int) -> list[int]:
 
 
 class DailyTotals:
-    """Counts and unclipped sums per account and day; a late transfer updates its own day."""
+    """Counts and unclipped sums per account and day; a late transfer updates its own day.
+
+    A delivery only appends its own totals. They are folded into the others on reading and on compaction.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = BatchTable(spark, folder, key=["acct", "txn_day"], day_column="txn_day")
+        fold = summed(*DAILY_TOTALS) | {"last_load_day": "max"}
+        self._table = BatchTable(spark, folder, key=["acct", "txn_day"], day_column="txn_day", fold=fold)
 
     def initialise(self, transfers: DataFrame, through_load_day: int) -> None:
         """Write the table from all deliveries up to ``through_load_day``, unless it exists."""
@@ -40,10 +48,9 @@ class DailyTotals:
             self._table.write(through_load_day, self._totals(transfers.where(F.col("load_day") <= through_load_day)))
 
     def merge(self, transfers: DataFrame, load_day: int) -> None:
-        """Merge the delivery of ``load_day``. No earlier transfer is needed."""
+        """Merge the delivery of ``load_day``. No earlier transfer or stored total is read."""
         if not _is_applied(self._table, load_day):
-            rules = added(*DAILY_TOTALS) | {"last_load_day": "greatest(old.last_load_day, new.last_load_day)"}
-            self._table.merge(load_day, self._totals(transfers.where(F.col("load_day") == load_day)), rules)
+            self._table.write(load_day, self._totals(transfers.where(F.col("load_day") == load_day)))
 
     def read(self) -> DataFrame:
         """Return the current totals."""
@@ -65,6 +72,7 @@ class StoredInferenceFeatures:
         self._spark = spark
         self._folder = folder
         self._table = BatchTable(spark, f"{folder}/features", key=["acct"])
+        self._anchors = BatchTable(spark, f"{folder}/anchors", key=["acct"], fold={"event_day": "max"})
 
     def initialise(
         self,
@@ -76,29 +84,28 @@ class StoredInferenceFeatures:
         """Write the table from all deliveries up to ``through_load_day``, unless it exists."""
         if self._table.batches():
             return
-        built = build_inference_set(transfers.where(F.col("load_day") <= through_load_day), predict_list, settings)
+        known = transfers.where(F.col("load_day") <= through_load_day)
+        built = build_inference_set(known, predict_list, settings)
         built.metadata.save(self._spark, self._folder)
+        self._anchors.write(through_load_day, listed_accounts(predict_list).join(_anchors(known), "acct", "left"))
         self._table.write(through_load_day, built.predict.frame.withColumn("refreshed_on", F.lit(None).cast("int")))
 
     def refresh(self, transfers: DataFrame, load_day: int) -> None:
         """Recompute the stored accounts to which the delivery of ``load_day`` gives a ledger row.
 
-        ``transfers`` holds that delivery and the earlier ones. Days too old for any of those
-        accounts' windows aren't read.
+        ``transfers`` holds that delivery and the earlier ones. It is scanned once, and only the rows
+        near those accounts' windows leave the scan.
         """
         if _is_applied(self._table, load_day):
             return
         metadata = FeatureMetadata.load(self._spark, self._folder)
-        delivered = ledger_rows(transfers.where(F.col("load_day") == load_day))
-        newest = delivered.groupBy("acct").agg(F.max("txn_day").alias("newest_day"))
-        touched = checkpoint(newest.join(self._table.rows_of(self._table.batches()[0]).select("acct"), "acct"))
-
-        earliest_end = touched.agg(F.min("newest_day")).first()[0] or 0
-        known = transfers.where(
-            (F.col("load_day") <= max(load_day, *self._table.batches()))
-            & (F.col("txn_date") > earliest_end - metadata.window_days)
-        )
-        ledger = account_ledger(known, metadata.profile.amount_cap)
+        delivered = checkpoint(_anchors(transfers.where(F.col("load_day") == load_day)))
+        self._anchors.write(load_day, delivered.join(self._anchors.read(delivered.select("acct")), "acct", "left_semi"))
+        touched = checkpoint(self._anchors.read(self._anchors.rows_of(load_day).select("acct")))
+
+        known = transfers.where(F.col("load_day") <= max(load_day, *self._table.batches()))
+        near = rows_near_windows(ledger_rows(known, metadata.profile.amount_cap), touched, metadata.window_days)
+        ledger = KeyedRows.split(checkpoint(near), "acct")
         table = latest_features(ledger, touched.select("acct"), metadata.profile.vocabulary, metadata.window_days)
         self._table.write(load_day, table.frame.withColumn("refreshed_on", F.lit(load_day)))
 
@@ -107,6 +114,10 @@ class StoredInferenceFeatures:
         return FeatureTable(self._table.read(), FeatureMetadata.load(self._spark, self._folder).features)
 
 
+def _anchors(transfers: DataFrame) -> DataFrame:
+    return ledger_rows(transfers).groupBy("acct").agg(day_after(F.max("txn_day")).alias("event_day"))
+
+
 def _is_applied(table: BatchTable, load_day: int) -> bool:
     """Tell whether a delivery was merged already or was part of the table's first batch."""
     applied = table.batches()

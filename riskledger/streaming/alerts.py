@@ -12,7 +12,7 @@ from riskledger.operators.ledger import ledger_rows
 from riskledger.operators.measures import FLOW_TOTALS, named_measures, summarise, zero_filled
 from riskledger.operators.skew import KeyedRows
 from riskledger.settings import WINDOW_DAYS
-from riskledger.sources.batch_table import BatchTable, added
+from riskledger.sources.batch_table import BatchTable, summed
 from riskledger.streaming.job import StreamJob
 from riskledger.workspace import checkpoint
 
@@ -48,7 +48,7 @@ class AlertLookback(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_days: int = WINDOW_DAYS) -> None:
         super().__init__(spark, folder)
         self._window_days = window_days
-        self._days = BatchTable(spark, f"{folder}/days", key=["acct", "txn_day"], day_column="txn_day")
+        self._days = BatchTable(spark, f"{folder}/days", ["acct", "txn_day"], "txn_day", summed(*FLOW_TOTALS))
         self._alerts = BatchTable(spark, f"{folder}/alerts", key=["line_no"])
 
     def result(self) -> DataFrame:
@@ -64,7 +64,7 @@ class AlertLookback(StreamJob):
         # Transfers shrink to a row per account and day; each alert has a line of its own and stays.
         events = checkpoint(summarise(arrived, [*ALERT_COLUMNS, "txn_day"], named_measures(FLOW_TOTALS)))
         days = events.where("txn_day IS NOT NULL").select("acct", "txn_day", *FLOW_TOTALS)
-        self._days.merge(batch_id, days, added(*FLOW_TOTALS))
+        self._days.write(batch_id, days)
 
         alerts = events.where("event_day IS NOT NULL").select(*ALERT_COLUMNS)
         if self._alerts.batches():

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskledger.operators.ledger import ledger_rows
 from riskledger.operators.measures import FLOW_TOTALS, named_measures, summarise
-from riskledger.sources.batch_table import BatchTable, added
+from riskledger.sources.batch_table import BatchTable, summed
 from riskledger.streaming.job import StreamJob
 
 INTERVAL_KEY = ("acct", "txn_day", "min5_bin")
@@ -31,13 +31,14 @@ class LedgerIngest(StreamJob):
 class BurstWatch(StreamJob):
     """Find the five-minute intervals in which one account has at least ``min_transfers`` rows.
 
-    Every interval is stored, since a late transfer can turn a quiet one into a burst.
+    Every interval is stored, since a late transfer can turn a quiet one into a burst. A batch only
+    appends its own totals, which the table folds into those of the same interval.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_transfers: int = 3) -> None:
         super().__init__(spark, folder)
         self._min_transfers = min_transfers
-        self._intervals = BatchTable(spark, f"{folder}/intervals", INTERVAL_KEY, day_column="txn_day")
+        self._intervals = BatchTable(spark, f"{folder}/intervals", INTERVAL_KEY, "txn_day", summed(*FLOW_TOTALS))
 
     def result(self) -> DataFrame:
         """Return the count and the sums of every burst."""
@@ -49,4 +50,4 @@ class BurstWatch(StreamJob):
     def _apply(self, transfers: DataFrame, batch_id: int) -> None:
         timed = ledger_rows(transfers).dropna(subset="min5_bin")
         intervals = summarise(timed, INTERVAL_KEY, named_measures(FLOW_TOTALS))
-        self._intervals.merge(batch_id, intervals, added(*FLOW_TOTALS))
+        self._intervals.write(batch_id, intervals)
