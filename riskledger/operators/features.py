@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.numeric import ratio
 from riskledger.operators.feature_table import FeatureTable, column_names
-from riskledger.operators.ledger import Vocabulary
+from riskledger.operators.ledger import CATEGORY_COLUMNS, Vocabulary
 from riskledger.operators.lookback import latest_rows, window_rows
 from riskledger.operators.measures import (
     Measure,
@@ -19,7 +19,7 @@ from riskledger.operators.measures import (
     summarise,
     zero_filled,
 )
-from riskledger.operators.skew import KeyedRows
+from riskledger.operators.skew import KeyedRows, broadcast_if_small
 from riskledger.settings import WINDOW_DAYS
 
 MONEY_FLOW = (
@@ -71,22 +71,21 @@ def latest_measures(ledger: KeyedRows, names: Sequence[str], window_days: int =
     return latest_rows(ledger, window_days).aggregate(lambda rows: summarise(rows, ["acct"], measures))
 
 
-def category_counts(window: KeyedRows, vocabulary: Vocabulary) -> DataFrame:
-    """Return ``cnt`` and ``share`` for each account, ``prefix`` and ``category``, unused ones included."""
-    counts = [
-        F.struct(
-            F.lit(prefix).alias("prefix"),
-            F.lit(value).alias("category"),
-            F.count_if(F.col(facet) == value).alias("cnt"),
-        )
-        for prefix, facet, values in vocabulary.categories()
-        for value in values
-    ]
-    totals = [F.count("*").alias("tx_cnt"), F.array(*counts).alias("counts")]
-    counted = window.aggregate(lambda rows: rows.groupBy("acct").agg(*totals))
-    return counted.select("acct", "tx_cnt", F.inline("counts")).selectExpr(
-        "acct", "prefix", "category", "cnt", "cnt / tx_cnt AS share"
-    )
+def category_counts(window: KeyedRows, categories: DataFrame) -> DataFrame:
+    """Return ``cnt`` and ``share`` for each account and each row of a stored `category_table`, used or not.
+
+    Rows are counted per category that occurs, so their cost doesn't depend on how many categories exist.
+    """
+
+    def per_prefix(rows: DataFrame) -> DataFrame:
+        entries = F.explode(F.map_from_arrays(F.lit([*CATEGORY_COLUMNS]), F.array(*CATEGORY_COLUMNS.values())))
+        counted = rows.select("acct", entries.alias("prefix", "value")).groupBy("acct", "prefix", "value").count()
+        used = F.map_from_entries(F.collect_list(F.struct("value", "count")))
+        return counted.groupBy("acct", "prefix").agg(used.alias("used"), F.sum("count").alias("tx_cnt"))
+
+    dense = window.aggregate(per_prefix).join(broadcast_if_small(categories, categories.count()), "prefix")
+    counts = dense.withColumn("cnt", F.zeroifnull(F.try_element_at("used", "category")))
+    return counts.selectExpr("acct", "prefix", "category", "cnt", "cnt / tx_cnt AS share")
 
 
 def daily_flow_profile(window: KeyedRows) -> DataFrame:

@@ -7,6 +7,7 @@ alert; any other account on the day after its last transfer.
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,20 +77,22 @@ def unlabeled_candidates(activity: DataFrame, positives: DataFrame) -> DataFrame
     return _as_unlabeled(activity.join(positives, "acct", "left_anti"))
 
 
-def hard_negatives(activity: DataFrame, positives: DataFrame, neg_pos_ratio: float) -> DataFrame:
+def hard_negatives(ledger: KeyedRows, roster: DataFrame, neg_pos_ratio: float) -> DataFrame:
     """Rank the candidates, and pick the busiest: ``neg_pos_ratio`` per positive and at least one.
 
     Busy accounts resemble misused ones the most, so they teach a model more than a random draw
-    would. ``pick_no`` is the place in the ranking.
+    would. ``pick_no`` is the place in the ranking. Only accounts that are busy enough to be picked are
+    measured and sorted. ``roster`` is read several times and should be checkpointed.
     """
-    wanted = _negatives_wanted(positives.count(), neg_pos_ratio)
-    ranked = number_rows(checkpoint(unlabeled_candidates(activity, positives)), _busiest_first(), "pick_no").rows
-    return ranked.where(F.col("pick_no") <= wanted).select(*KEY_COLUMNS, "pick_no")
+    cut = _find_cut(roster, neg_pos_ratio)
+    busy = roster.where(_tier() >= cut.tier).select("acct")
+    measured = checkpoint(_as_unlabeled(account_activity(ledger.restrict(busy, cut.above + cut.contenders))))
+    ranked = number_rows(measured, _busiest_first(), "pick_no").rows
+    return ranked.where(F.col("pick_no") <= cut.above + cut.open_places).select(*KEY_COLUMNS, "pick_no")
 
 
-def account_roster(ledger: KeyedRows, positives: DataFrame) -> DataFrame:
-    """Give every active or alerted account the key it would train with, ``last_txn_day`` and ``tx_cnt``."""
-    volumes = ledger.rows().groupBy("acct").agg(F.max("txn_day").alias("last_txn_day"), F.count("*").alias("tx_cnt"))
+def account_roster(volumes: DataFrame, positives: DataFrame) -> DataFrame:
+    """Give every account of `account_volumes`, and every alerted one, the key that it would train with."""
     accounts = volumes.join(positives, "acct", "full").fillna({"label": 0, "is_unlabeled": 1})
     return accounts.withColumn("event_day", F.coalesce("event_day", day_after(F.col("last_txn_day"))))
 
@@ -102,18 +105,13 @@ def training_keys(ledger: KeyedRows, roster: DataFrame, neg_pos_ratio: float) ->
     ``roster`` is read several times and should be checkpointed.
     """
     columns = [*KEY_COLUMNS, "last_txn_day"]
-    tier = F.when(F.col("label") == 0, F.floor(F.log2("tx_cnt") * TIERS_PER_DOUBLING))
-    tier_sizes = dict(roster.groupBy(tier).count().collect())
-    open_places = _negatives_wanted(tier_sizes.pop(None, 0), neg_pos_ratio)
-
-    for tier_no, size in sorted(tier_sizes.items(), reverse=True):
-        if size > open_places:
-            contenders = account_activity(ledger.restrict(roster.where(tier == tier_no).select("acct"), size))
-            winners = _as_unlabeled(first_rows(contenders, _busiest_first(), open_places, size))
-            certain = roster.where((F.col("label") == 1) | (tier > tier_no))
-            return certain.select(*columns).union(winners.select(*columns))
-        open_places -= size
-    return roster.select(*columns)
+    cut = _find_cut(roster, neg_pos_ratio)
+    certain = roster.where((F.col("label") == 1) | (_tier() > cut.tier)).select(*columns)
+    if not cut.open_places:
+        return certain
+    contenders = account_activity(ledger.restrict(roster.where(_tier() == cut.tier).select("acct"), cut.contenders))
+    winners = _as_unlabeled(first_rows(contenders, _busiest_first(), cut.open_places, cut.contenders))
+    return certain.union(winners.select(*columns))
 
 
 def predict_anchors(predict_list: DataFrame, last_days: DataFrame, table_last_day: int | None) -> DataFrame:
@@ -137,6 +135,29 @@ def sample_accounts(last_days: DataFrame, size: int, table_last_day: int | None,
     )
 
 
+class _Cut(NamedTuple):
+    """The tier of volume in which the picks run out: the candidates above it and in it, and the places left."""
+
+    tier: int
+    above: int
+    contenders: int
+    open_places: int
+
+
+def _find_cut(roster: DataFrame, neg_pos_ratio: float) -> _Cut:
+    tier_sizes = dict(roster.groupBy(_tier()).count().collect())
+    wanted, above = _negatives_wanted(tier_sizes.pop(None, 0), neg_pos_ratio), 0
+    for tier, size in sorted(tier_sizes.items(), reverse=True):
+        if above + size > wanted:
+            return _Cut(tier, above, size, wanted - above)
+        above += size
+    return _Cut(-1, above, 0, 0)
+
+
+def _tier() -> Column:
+    return F.when(F.col("label") == 0, F.floor(F.log2("tx_cnt") * TIERS_PER_DOUBLING))
+
+
 def _negatives_wanted(positives: int, neg_pos_ratio: float) -> int:
     return max(1, int(positives * Fraction(str(neg_pos_ratio))))
 

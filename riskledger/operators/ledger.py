@@ -15,12 +15,16 @@ from riskledger.functions.text import clean_id
 from riskledger.operators.quantiles import exact_quantiles
 from riskledger.operators.skew import KeyedRows, KeySpread
 from riskledger.settings import AMOUNT_QUANTILE
+from riskledger.small_tables import small_table
+from riskledger.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 TIME_FIELDS = ("min_of_day", "min5_bin", "is_night", "is_peak")
 # Every channel becomes two feature columns, so more than this means the field isn't a channel code.
 MAX_CHANNELS = 5_000
+# The ledger column behind each prefix of category features.
+CATEGORY_COLUMNS = {"chan": "channel_type", "ccy": "currency_bucket"}
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class Vocabulary:
 
     def categories(self) -> list[tuple[str, str, tuple[str, ...]]]:
         """List each family as (feature prefix, ledger column, values)."""
-        return [("chan", "channel_type", self.channels), ("ccy", "currency_bucket", self.currencies)]
+        return [(*family, values) for family, values in zip(CATEGORY_COLUMNS.items(), (self.channels, self.currencies))]
 
 
 def payer_and_payee() -> tuple[Column, Column]:
@@ -129,15 +133,15 @@ def fit_amount_cap(transfers: DataFrame, quantile: float = AMOUNT_QUANTILE) -> f
     return cap
 
 
+def category_table(transfers: DataFrame) -> DataFrame:
+    """List every ``prefix`` and ``category`` of the whole table, however many, rows that miss the ledger included."""
+    unknown = small_table(transfers.sparkSession, [("chan", codes.UNKNOWN_CHANNEL)], "prefix string, category string")
+    return unknown.union(transfers.select(F.explode(_by_prefix(transfers)))).distinct()
+
+
 def fit_vocabulary(transfers: DataFrame) -> Vocabulary:
-    """List the categories of the whole table, rows that miss the ledger included."""
-    categories = transfers.withColumns(_categories(transfers)).select("channel_type", "currency_bucket")
-    most_pairs = MAX_CHANNELS * (len(codes.KEPT_CURRENCIES) + 1)
-    pairs = categories.distinct().take(most_pairs + 1)
-    channels = {channel for channel, _ in pairs} | {codes.UNKNOWN_CHANNEL}
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"channel_type has over {MAX_CHANNELS} values, too many for a feature column each")
-    return Vocabulary(tuple(sorted(channels)), tuple(sorted({currency for _, currency in pairs})))
+    """List the categories of the whole table, which must be few enough for feature columns."""
+    return _vocabulary(category_table(transfers))
 
 
 @dataclass(frozen=True)
@@ -161,6 +165,27 @@ def profiled_ledger(
     return _keyed_ledger(transfers, cap, hubs), TransferProfile(cap, vocabulary)
 
 
+def account_volumes(ledger: KeyedRows) -> DataFrame:
+    """Give every account of the ledger its ``last_txn_day`` and its number of rows, ``tx_cnt``."""
+    return ledger.rows().groupBy("acct").agg(F.max("txn_day").alias("last_txn_day"), F.count("*").alias("tx_cnt"))
+
+
+def counted_ledger(transfers: DataFrame, quantile: float = AMOUNT_QUANTILE) -> tuple[KeyedRows, TransferProfile, DataFrame]:
+    """Return the `profiled_ledger` and its `account_volumes`; one pass counts accounts, hubs and categories."""
+    ends = [F.struct(F.lit("acct").alias("key"), end.alias("value")) for end in payer_and_payee()]
+    mentions = transfers.select(F.inline(F.concat(F.array(*ends), F.map_entries(_by_prefix(transfers)))), "txn_date")
+    counts = mentions.groupBy("key", "value").agg(F.max("txn_date").alias("last_txn_day"), F.count("txn_date").alias("tx_cnt"))
+    cap, census = side_by_side(transfers.sparkSession, [lambda: fit_amount_cap(transfers, quantile), lambda: checkpoint(counts)])
+
+    accounts = census.where("key = 'acct' AND value IS NOT NULL AND tx_cnt > 0")
+    volumes = accounts.selectExpr("value AS acct", "last_txn_day", "tx_cnt")
+    categories, sizes = census.where("key <> 'acct'").select("key", "value"), volumes.select("acct", "tx_cnt")
+    vocabulary, hubs = side_by_side(
+        transfers.sparkSession, [lambda: _vocabulary(categories), lambda: KeySpread.from_counts(sizes)]
+    )
+    return _keyed_ledger(transfers, cap, hubs), TransferProfile(cap, vocabulary), volumes
+
+
 def last_day(transfers: DataFrame) -> int | None:
     """Return the greatest day of the whole table, rows without ids included."""
     return transfers.agg(F.max("txn_date")).first()[0]
@@ -176,6 +201,20 @@ def _keyed_ledger(transfers: DataFrame, amount_cap: float | None, hubs: KeySprea
     return replace(ledger, hot=ledger_rows(of_hubs, amount_cap).where(hubs.is_hot(F.col("acct"))))
 
 
+def _vocabulary(categories: DataFrame) -> Vocabulary:
+    """Fetch distinct pairs of prefix and category."""
+    pairs = categories.orderBy(*categories.columns).take(MAX_CHANNELS + len(codes.KEPT_CURRENCIES) + 2)
+    channels = {category for prefix, category in pairs if prefix == "chan"} | {codes.UNKNOWN_CHANNEL}
+    if len(channels) > MAX_CHANNELS:
+        raise ValueError(f"channel_type has over {MAX_CHANNELS} values, too many for a feature column each")
+    return Vocabulary(tuple(sorted(channels)), tuple(category for prefix, category in pairs if prefix == "ccy"))
+
+
+def _by_prefix(transfers: DataFrame) -> Column:
+    categories = _categories(transfers)
+    return F.create_map(*(part for prefix, name in CATEGORY_COLUMNS.items() for part in (F.lit(prefix), categories[name])))
+
+
 def _categories(transfers: DataFrame) -> dict[str, Column]:
     return {
         "currency_bucket": codes.currency_bucket(_text(transfers, "currency_type")),

@@ -108,6 +108,11 @@ def feature_measures(vocabulary: Vocabulary, window_days: int | None = None) ->
     return measures | PROFILE_MEASURES
 
 
+def feature_count(categories: int) -> int:
+    """Return how many features there are with this many channels and currencies in all."""
+    return len(CORE_MEASURES) + 2 * categories + len(PROFILE_MEASURES)
+
+
 def summarise(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """Return one row per group of ledger rows, with one column per measure and no nulls."""
     plain = [measure.column().alias(name) for name, measure in measures.items() if measure.facet is None]

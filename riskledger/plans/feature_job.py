@@ -27,7 +27,7 @@ from riskledger.operators.keys import (
     predict_anchors,
     training_keys,
 )
-from riskledger.operators.ledger import Vocabulary, ledger_accounts, profiled_ledger
+from riskledger.operators.ledger import Vocabulary, account_volumes, counted_ledger, ledger_accounts, profiled_ledger
 from riskledger.operators.lookback import choose_window, window_rows
 from riskledger.operators.measures import zero_filled
 from riskledger.operators.scaling import FeatureScaler
@@ -63,12 +63,15 @@ class Cohort:
         alerts: DataFrame,
         predict_list: DataFrame | None = None,
         settings: FeatureSettings = FeatureSettings(),
+        volumes: DataFrame | None = None,
     ) -> Cohort:
         """Anchor the training accounts and, given a list, the accounts to score.
 
-        Each side decides on its own whether its lookback must be widened.
+        Each side decides on its own whether its lookback must be widened. The ledger's
+        `account_volumes` are counted unless they are given.
         """
-        roster = checkpoint(account_roster(ledger, positive_keys(alerts)))
+        volumes = account_volumes(ledger) if volumes is None else volumes
+        roster = checkpoint(account_roster(volumes, positive_keys(alerts)))
         sides = {"train": partial(training_keys, ledger, roster, settings.neg_pos_ratio)}
         if predict_list is not None:
             # An account without transfers has an empty window wherever it is anchored.
@@ -102,8 +105,9 @@ def build_feature_set(
     transfers: DataFrame, alerts: DataFrame, predict_list: DataFrame, settings: FeatureSettings = FeatureSettings()
 ) -> FeatureSet:
     """Build the training and the predict table, both scaled with caps fitted on the training table."""
-    ledger, profile = profiled_ledger(transfers, settings.amount_quantile)
-    table = Cohort.choose(ledger, alerts, predict_list, settings).features(profile.vocabulary).transform(checkpoint)
+    ledger, profile, volumes = counted_ledger(transfers, settings.amount_quantile)
+    cohort = Cohort.choose(ledger, alerts, predict_list, settings, volumes)
+    table = cohort.features(profile.vocabulary).transform(checkpoint)
     train = table.transform(lambda rows: rows.where("side = 'train'").drop("side"))
     predict = table.transform(lambda rows: rows.where("side = 'predict'").drop("side", "label", "is_unlabeled"))
 
@@ -162,6 +166,7 @@ def run_feature_job(
     """
     if like and not inference_only:
         raise ValueError("a training run fits its own scaling; only inference can follow an earlier run")
+    origin = _origin(spark, inputs, settings, inference_only)
     transfers, predict_list = inputs.read_transfers(spark), inputs.read_predict_list(spark)
     if inference_only:
         transfers, alerts = numbered_transfers(transfers), None
@@ -174,7 +179,7 @@ def run_feature_job(
         feature_set = build_inference_set(transfers, predict_list, settings, like)
     else:
         feature_set = build_feature_set(transfers, alerts, predict_list, settings)
-    with Editions(spark, output).publishing(_origin(inputs, settings, inference_only)) as edition:
+    with Editions(spark, output).publishing(origin) as edition:
         feature_set.save(edition)
     log.info("feature tables and metadata are in %s", edition)
     return FeatureSet.load(spark, edition)
@@ -186,11 +191,11 @@ def handover_folder(spark: SparkSession, folder: str) -> str:
 
 
 def is_built(spark: SparkSession, inputs: Inputs, output: str, settings: FeatureSettings) -> bool:
-    """Tell whether ``output`` currently holds training features from the same paths and settings."""
-    return Editions(spark, output).notes() == _origin(inputs, settings, inference_only=False)
+    """Tell whether ``output`` currently holds training features from the same, unchanged files and settings."""
+    return Editions(spark, output).notes() == _origin(spark, inputs, settings, inference_only=False)
 
 
-def _origin(inputs: Inputs, settings: FeatureSettings, inference_only: bool) -> dict[str, Any]:
+def _origin(spark: SparkSession, inputs: Inputs, settings: FeatureSettings, inference_only: bool) -> dict[str, Any]:
     """Describe a run in the form that the description has when it is read back from JSON."""
     origin = {"inputs": asdict(inputs), "settings": asdict(settings), "inference_only": inference_only}
-    return json.loads(json.dumps(origin))
+    return json.loads(json.dumps(origin | {"files": inputs.fingerprint(spark)}))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.concurrency import side_by_side
 from riskledger.operators import keys
-from riskledger.operators.ledger import clipped_ledger, last_day
+from riskledger.operators.ledger import account_volumes, clipped_ledger, last_day
+from riskledger.operators.skew import KeyedRows
 from riskledger.settings import FeatureSettings
 from riskledger.sources.tables import read_table
 from riskledger.workspace import checkpoint
@@ -35,13 +36,12 @@ def unlabeled_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Pick the busiest unlabelled accounts, twenty per positive, as the negatives to train on."""
-    return keys.hard_negatives(_activity(spark, folder), positive_keys(spark, folder), FeatureSettings().neg_pos_ratio)
+    return keys.hard_negatives(*_ledger_and_roster(spark, folder), FeatureSettings().neg_pos_ratio)
 
 
 def training_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the accounts to train on, all positives and the hard negatives, with anchors and labels."""
-    ledger = clipped_ledger(read_table(spark, folder, "transfers"))
-    roster = checkpoint(keys.account_roster(ledger, positive_keys(spark, folder)))
+    ledger, roster = _ledger_and_roster(spark, folder)
     return keys.training_keys(ledger, roster, FeatureSettings().neg_pos_ratio).select(*keys.KEY_COLUMNS)
 
 
@@ -61,3 +61,8 @@ def predict_anchors(spark: SparkSession, folder: str) -> DataFrame:
 
 def _activity(spark: SparkSession, folder: str) -> DataFrame:
     return keys.account_activity(clipped_ledger(read_table(spark, folder, "transfers")))
+
+
+def _ledger_and_roster(spark: SparkSession, folder: str) -> tuple[KeyedRows, DataFrame]:
+    ledger = clipped_ledger(read_table(spark, folder, "transfers"))
+    return ledger, checkpoint(keys.account_roster(account_volumes(ledger), positive_keys(spark, folder)))

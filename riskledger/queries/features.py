@@ -9,14 +9,14 @@ from riskledger.operators import features
 from riskledger.operators.backfill import rolling_features
 from riskledger.operators.feature_table import both_sides
 from riskledger.operators.keys import positive_keys
-from riskledger.operators.ledger import account_ledger, clipped_ledger, fit_vocabulary, profiled_ledger
+from riskledger.operators.ledger import account_ledger, category_table, clipped_ledger, profiled_ledger
 from riskledger.operators.lookback import latest_rows
 from riskledger.operators.scaling import FeatureScaler, caps_from_table
 from riskledger.plans.feature_job import Cohort, run_feature_job
 from riskledger.sources.deliveries import Inputs
 from riskledger.sources.feature_files import FeatureMetadata
 from riskledger.sources.tables import read_feature_table, read_table, table_path
-from riskledger.workspace import new_folder
+from riskledger.workspace import checkpoint, new_folder
 
 COMPARED_WINDOWS = (7, 30, 60, 90)
 
@@ -49,8 +49,10 @@ def category_profile(spark: SparkSession, folder: str) -> DataFrame:
 def category_counts_and_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Count every account's recent transfers in each channel and currency of the whole table."""
     transfers = _transfers(spark, folder)
-    ledger, vocabulary = side_by_side(spark, [lambda: account_ledger(transfers), lambda: fit_vocabulary(transfers)])
-    return features.category_counts(latest_rows(ledger), vocabulary)
+    ledger, categories = side_by_side(
+        spark, [lambda: account_ledger(transfers), lambda: checkpoint(category_table(transfers))]
+    )
+    return features.category_counts(latest_rows(ledger), categories)
 
 
 def daily_flow_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riskledger.concurrency import side_by_side
 from riskledger.operators import audits
 from riskledger.operators.keys import account_last_days, listed_accounts
-from riskledger.operators.ledger import account_ledger, clipped_ledger, last_day, profiled_ledger
-from riskledger.operators.measures import feature_measures
+from riskledger.operators.ledger import account_ledger, category_table, clipped_ledger, last_day
+from riskledger.operators.measures import feature_count
 from riskledger.plans.feature_job import Cohort
 from riskledger.sources.tables import read_table
 from riskledger.workspace import checkpoint
@@ -36,10 +36,10 @@ def lookback_widening(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Check the class balance, the table sizes and the empty windows before training."""
-    ledger, profile = profiled_ledger(read_table(spark, folder, "transfers"))
+    transfers = read_table(spark, folder, "transfers")
+    ledger, categories = side_by_side(spark, [lambda: clipped_ledger(transfers), category_table(transfers).count])
     cohort = Cohort.choose(ledger, read_table(spark, folder, "alerts"), read_table(spark, folder, "predict_list"))
-    feature_count = len(feature_measures(profile.vocabulary))
-    return audits.cohort_sizes(cohort.window(), cohort.keys).withColumn("feature_cnt", F.lit(feature_count))
+    return audits.cohort_sizes(cohort.window(), cohort.keys).withColumn("feature_cnt", F.lit(feature_count(categories)))
 
 
 def late_row_leakage(spark: SparkSession, folder: str) -> DataFrame:
