@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.cli import arguments
 from riskledger.models.live_model import LiveModel
+from riskledger.plans.daily_flags import DailyFlags
 from riskledger.plans.daily_updates import DailyTotals, StoredInferenceFeatures
 from riskledger.plans.feature_job import handover_folder
 from riskledger.sources.deliveries import Inputs
@@ -40,6 +41,11 @@ def add_commands(commands: Action) -> None:
     features = _add_job(updates, "features", _update_features)
     _add_delivery_options(features)
     features.add_argument("--predict-list", required=True, metavar="PATH", help="accounts to keep features of")
+    flags = _add_job(updates, "flags", _update_flags)
+    _add_delivery_options(flags)
+    flags.add_argument("--alerts", required=True, metavar="PATH", help="Parquet table of the alerts to train on")
+    flags.add_argument("--predict-list", required=True, metavar="PATH", help="accounts to score")
+    arguments.add_training_options(flags)
 
     streams = _add_family(commands, "stream", "Keep a stored table current as files arrive.")
     for name, (job_type, feeds) in PLAIN_STREAMS.items():
@@ -72,6 +78,15 @@ def _update_features(spark: SparkSession, options: Namespace) -> None:
     _write_snapshot(lambda: stored.read().frame, options)
 
 
+def _update_flags(spark: SparkSession, options: Namespace) -> None:
+    """Flag the listed accounts after a delivery, with the ensemble that the first run trained."""
+    transfers = read_transfer_table(spark, options.transfers)
+    flags = DailyFlags(spark, options.output, arguments.scoring_settings(options))
+    flags.train(transfers, spark.read.schema(ALERT_SCHEMA).parquet(options.alerts), through_day=options.load_day)
+    flags.run(transfers, _predict_list(spark, options), options.load_day)
+    _write_snapshot(flags.history, options)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     _follow(options.job_type(spark, options.output), options)
 

@@ -33,6 +33,12 @@ def with_folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
     return dealt.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
 
 
+def with_every_nth_held_out(train: DataFrame, step: int) -> DataFrame:
+    """Mark every ``step``-th account of each label, in id order, as ``held_out``: a split that any system can repeat."""
+    seated, unlabeled = number_rows(train, ["label", "acct"], "seat").rows, train.where("label = 0").count()
+    return seated.withColumn("held_out", (F.col("seat") - F.col("label") * unlabeled) % step == 0).drop("seat")
+
+
 def folded_examples(train: FeatureTable, settings: ScoringSettings) -> DataFrame:
     """Return ``acct``, ``label``, ``inputs``, ``fold`` and ``weight``, ready for cross-validation."""
     examples = model_inputs(train).select("acct", "label", "inputs")

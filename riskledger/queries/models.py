@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.models import inspection
-from riskledger.models.boosting import fit_boosted, fit_classifier, mean_probability
+from riskledger.models.boosting import fit_boosted, fit_classifier, fit_early_stopped, mean_probability
 from riskledger.models.ensemble import cross_fit, fit_band_models, fit_fold, train_ensemble
-from riskledger.models.examples import folded_examples, model_inputs, with_folds, with_weights
+from riskledger.models.examples import folded_examples, model_inputs, with_every_nth_held_out, with_folds, with_weights
 from riskledger.operators.decisions import with_quantile_band
 from riskledger.operators.feature_table import FeatureTable, both_sides
 from riskledger.plans.backtest import run_backtest
@@ -61,6 +61,24 @@ def early_stopped_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, rows, "round_no int, valid_auc double, is_best boolean, round_limit int")
 
 
+def export_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Boost by exact steps until the held-out AUC stalls, and write the best model as a plain table of nodes.
+
+    The result also lists the trees that were grown after the best one. The session's tree limit doesn't apply.
+    """
+    settings, train = ScoringSettings(BoostingSettings(trees_per_pass=1)), _train(spark, folder)
+    examples = with_weights(with_every_nth_held_out(model_inputs(train), settings.folds), settings.unlabeled_weight)
+    fit = fit_early_stopped(examples.where("NOT held_out"), examples.where("held_out"), settings.boosting, settings.seed)
+
+    tree_no = F.col("tree_no")
+    curve = enumerate([None if fit.curve[0] is None else 0.5, *fit.curve])
+    nodes = fit.grown.nodes(spark).join(F.broadcast(small_table(spark, curve, "tree_no int, valid_auc double")), "tree_no")
+    named = nodes.withColumn("feature_no", F.get(F.lit(list(train.features)), F.col("feature_no") - 1))
+    exported = named.withColumnRenamed("feature_no", "feature").withColumn("kept", tree_no <= fit.best_size)
+    exported.where("kept").drop("kept").write.parquet(new_folder(spark, "exported-trees"))
+    return exported
+
+
 def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every training account with the fold model that didn't train on it, and save those models."""
     settings = query_settings(spark)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators import metrics
 from riskledger.operators.feature_table import both_sides
+from riskledger.operators.neighbours import nearest_accounts, standardised
 from riskledger.operators.scaling import FeatureScaler, caps_from_table, fit_caps
 from riskledger.small_tables import small_table
 from riskledger.sources.feature_files import FeatureMetadata
 from riskledger.sources.tables import read_feature_table, read_table
 from riskledger.workspace import new_folder
 
+SIMILAR_ACCOUNTS = 5
+
 
 def fit_feature_caps(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the exact low and high caps of the count and money features on the training table."""
@@ -42,6 +45,17 @@ def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     return both_sides(scaler.apply(train).wide(), scaler.apply(predict).wide())
 
 
+def similar_alerted_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Show an investigator the five alerted accounts that each account to score resembles most."""
+    train = read_feature_table(spark, folder, "train_features")
+    predict = read_feature_table(spark, folder, "predict_features").conform(train.features)
+    scaler = FeatureScaler.fit(train)
+    train, predict = scaler.apply(train), scaler.apply(predict)
+    vectors = standardised(train.transform(lambda rows: both_sides(rows, predict.frame)), like=train)
+    similar = nearest_accounts(vectors.where("side = 'predict'"), vectors.where("label = 1"), SIMILAR_ACCOUNTS)
+    return similar.withColumnRenamed("other", "alerted_acct")
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the features by how far their distribution moved from the training to the predict table."""
     train = read_feature_table(spark, folder, "train_features")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.models.calibration import Calibrator, fit_calibrator
+from riskledger.models.calibration import Calibrator, fit_calibrator, with_hidden_positives
 from riskledger.models.fusion import SCORE_COLUMNS, compare_blend_weights, first_stage_scores, fuse, stage_means
 from riskledger.operators import decisions, metrics
 from riskledger.settings import ScoringSettings
@@ -54,6 +54,12 @@ def platt_calibration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def estimate_hidden_positives(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate how many misused accounts hide among the unlabelled ones, and which they are."""
+    meta_cal = _calibrator(spark, folder).apply(F.col("score")).alias("meta_cal")
+    return with_hidden_positives(_holdout(spark, folder).select("acct", "label", meta_cal))
+
+
 def fuse_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Blend each account's calibrated first-stage score with its second-stage score."""
     fused = fuse(_with_first_stage(spark, folder), _calibrator(spark, folder), ScoringSettings().blend_weight)
