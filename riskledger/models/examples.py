@@ -34,7 +34,7 @@ def with_folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
 
 
 def with_every_nth_held_out(train: DataFrame, step: int) -> DataFrame:
-    """Mark every ``step``-th account of each label, in id order, as ``held_out``: a split that any system can repeat."""
+    """Mark every ``step``-th account of each label, in id order, as ``held_out``, as any system could."""
     seated, unlabeled = number_rows(train, ["label", "acct"], "seat").rows, train.where("label = 0").count()
     return seated.withColumn("held_out", (F.col("seat") - F.col("label") * unlabeled) % step == 0).drop("seat")
 

@@ -170,12 +170,18 @@ def account_volumes(ledger: KeyedRows) -> DataFrame:
     return ledger.rows().groupBy("acct").agg(F.max("txn_day").alias("last_txn_day"), F.count("*").alias("tx_cnt"))
 
 
-def counted_ledger(transfers: DataFrame, quantile: float = AMOUNT_QUANTILE) -> tuple[KeyedRows, TransferProfile, DataFrame]:
+def counted_ledger(
+    transfers: DataFrame, quantile: float = AMOUNT_QUANTILE
+) -> tuple[KeyedRows, TransferProfile, DataFrame]:
     """Return the `profiled_ledger` and its `account_volumes`; one pass counts accounts, hubs and categories."""
     ends = [F.struct(F.lit("acct").alias("key"), end.alias("value")) for end in payer_and_payee()]
     mentions = transfers.select(F.inline(F.concat(F.array(*ends), F.map_entries(_by_prefix(transfers)))), "txn_date")
-    counts = mentions.groupBy("key", "value").agg(F.max("txn_date").alias("last_txn_day"), F.count("txn_date").alias("tx_cnt"))
-    cap, census = side_by_side(transfers.sparkSession, [lambda: fit_amount_cap(transfers, quantile), lambda: checkpoint(counts)])
+    counts = mentions.groupBy("key", "value").agg(
+        F.max("txn_date").alias("last_txn_day"), F.count("txn_date").alias("tx_cnt")
+    )
+    cap, census = side_by_side(
+        transfers.sparkSession, [lambda: fit_amount_cap(transfers, quantile), lambda: checkpoint(counts)]
+    )
 
     accounts = census.where("key = 'acct' AND value IS NOT NULL AND tx_cnt > 0")
     volumes = accounts.selectExpr("value AS acct", "last_txn_day", "tx_cnt")
@@ -212,7 +218,7 @@ def _vocabulary(categories: DataFrame) -> Vocabulary:
 
 def _by_prefix(transfers: DataFrame) -> Column:
     categories = _categories(transfers)
-    return F.create_map(*(part for prefix, name in CATEGORY_COLUMNS.items() for part in (F.lit(prefix), categories[name])))
+    return F.map_from_arrays(F.lit([*CATEGORY_COLUMNS]), F.array(*map(categories.get, CATEGORY_COLUMNS.values())))
 
 
 def _categories(transfers: DataFrame) -> dict[str, Column]:

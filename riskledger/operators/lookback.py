@@ -52,7 +52,8 @@ def rows_near_windows(history: DataFrame, anchors: DataFrame, window_days: int)
     size, earliest = anchors.agg(F.count("*"), F.min(first_day)).first()
     periods = F.explode(F.sequence(F.floor(first_day / PERIOD_DAYS), F.floor(last_day / PERIOD_DAYS)))
     wanted = anchors.select("acct", periods.alias("period"))
-    recent = history.where(F.col("txn_day") >= (earliest or 0)).withColumn("period", F.floor(F.col("txn_day") / PERIOD_DAYS))
+    recent = history.where(F.col("txn_day") >= (earliest or 0))
+    recent = recent.withColumn("period", F.floor(F.col("txn_day") / PERIOD_DAYS))
     return sieved(recent, wanted, size * (window_days // PERIOD_DAYS + 2)).drop("period")
 
 

@@ -19,7 +19,7 @@ from riskledger.operators.lookback import latest_rows
 from riskledger.operators.measures import FLOW_TOTALS, named_measures, summarise, zero_filled
 from riskledger.operators.skew import KeyedRows, KeySpread, broadcast_if_small, is_small, join_lookup
 from riskledger.settings import WINDOW_DAYS
-from riskledger.workspace import checkpoint, stage
+from riskledger.workspace import checkpoint, scratch_tables, stage
 
 # Steps of a search after which its results are merged, so that its plan stays small.
 STEPS_PER_MERGE = 12
@@ -67,6 +67,11 @@ def hops_from_sources(paid: DataFrame, sources: DataFrame) -> DataFrame:
     The links into accounts that have been reached are dropped for good once those are many, so the
     long tail of a search reads only the small part of the network that is still unexplored.
     """
+    with scratch_tables(paid.sparkSession) as keep:
+        return keep(_search_breadth_first(paid, sources), "hops")
+
+
+def _search_breadth_first(paid: DataFrame, sources: DataFrame) -> DataFrame:
     links = checkpoint(paid.select("payer", "payee").distinct())
     frontier = checkpoint(sources.selectExpr("acct", "0 AS hops", "acct AS nearest_alert"))
     settled, recent, recent_size = [], [], 0

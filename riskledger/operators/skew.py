@@ -102,7 +102,8 @@ def sieved(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
     digest = F.xxhash64(*keys.columns)
     word_no = (F.shiftrightunsigned("_digest", 32) % min(size // 2 + 1, MAX_FILTER_WORDS)).alias("_word_no")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {6 * no}) & 63))" for no in range(FILTER_BITS_PER_KEY)))
+    places = [f"int(shiftright(_digest, {6 * no}) & 63)" for no in range(FILTER_BITS_PER_KEY)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     words = keys.withColumn("_digest", digest).groupBy(word_no).agg(F.bit_or(bits).alias("_word"))
     probed = rows.withColumn("_digest", digest).select("*", word_no).join(F.broadcast(words), "_word_no")
     return probed.where(bits.bitwiseAND(F.col("_word")) == bits).select(*rows.columns)

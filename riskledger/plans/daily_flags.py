@@ -63,7 +63,8 @@ class DailyFlags:
         metadata = FeatureMetadata.load(self._spark, self._model_folder)
         anchors = checkpoint(predict_anchors(predict_list, account_last_days(known), last_day(known)))
         ledger = account_ledger(known, metadata.profile.amount_cap)
-        table = latest_features(ledger, anchors, metadata.profile.vocabulary, metadata.window_days).transform(checkpoint)
+        table = latest_features(ledger, anchors, metadata.profile.vocabulary, metadata.window_days)
+        table = table.transform(checkpoint)
         ensemble = RiskEnsemble.load(self._spark, self._model_folder)
         deliver(decide(ensemble, metadata.scaler.apply(table), self._settings), self._results, single_file=True)
 

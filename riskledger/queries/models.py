@@ -68,13 +68,14 @@ def export_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     """
     settings, train = ScoringSettings(BoostingSettings(trees_per_pass=1)), _train(spark, folder)
     examples = with_weights(with_every_nth_held_out(model_inputs(train), settings.folds), settings.unlabeled_weight)
-    fit = fit_early_stopped(examples.where("NOT held_out"), examples.where("held_out"), settings.boosting, settings.seed)
+    held_out = F.col("held_out")
+    fit = fit_early_stopped(examples.where(~held_out), examples.where(held_out), settings.boosting, settings.seed)
 
-    tree_no = F.col("tree_no")
-    curve = enumerate([None if fit.curve[0] is None else 0.5, *fit.curve])
-    nodes = fit.grown.nodes(spark).join(F.broadcast(small_table(spark, curve, "tree_no int, valid_auc double")), "tree_no")
+    auc_of_base = None if fit.curve[0] is None else 0.5
+    curve = small_table(spark, enumerate([auc_of_base, *fit.curve]), "tree_no int, valid_auc double")
+    nodes = fit.grown.nodes(spark).join(F.broadcast(curve), "tree_no")
     named = nodes.withColumn("feature_no", F.get(F.lit(list(train.features)), F.col("feature_no") - 1))
-    exported = named.withColumnRenamed("feature_no", "feature").withColumn("kept", tree_no <= fit.best_size)
+    exported = named.withColumnRenamed("feature_no", "feature").withColumn("kept", F.col("tree_no") <= fit.best_size)
     exported.where("kept").drop("kept").write.parquet(new_folder(spark, "exported-trees"))
     return exported
 

@@ -8,6 +8,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,15 +53,28 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table in the shared folder.
+def stage(frame: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, with any writer ``options``.
 
     Unlike a checkpoint, the result can be read column by column and Spark knows its true size.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stage(_scratch_paths.get(), frame, purpose, options)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete, when the block ends, the tables that `stage` itself made inside it.
+
+    The block gets a function like `stage` for the results that must outlive it.
+    """
+    keep, made = partial(_stage, _scratch_paths.get()), []
+    outer = _scratch_paths.set(made)
+    try:
+        yield keep
+    finally:
+        _scratch_paths.reset(outer)
+        for location in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -67,3 +85,12 @@ def release_shuffles(spark: SparkSession) -> None:
     """
     spark.range(1).collect()
     spark.sparkContext._jvm.System.gc()
+
+
+def _stage(made: list[str] | None, frame: DataFrame, purpose: str, options: Mapping | None = None) -> DataFrame:
+    spark = frame.sparkSession
+    path = new_folder(spark, purpose)
+    frame.write.options(**(options or {})).parquet(path)
+    if made is not None:
+        made.append(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -26,7 +26,8 @@ def test_every_tree_is_an_exact_shrunk_newton_step(spark, medium_tables):
 
     for tree_no, nodes in exported.groupby("tree_no"):
         chances = 1 / (1 + np.exp(-margins))
-        visited = list(walk({node.node_no: node for node in nodes.itertuples()}, accounts, 1, np.ones(len(labels), bool)))
+        tree = {node.node_no: node for node in nodes.itertuples()}
+        visited = list(walk(tree, accounts, 1, np.ones(len(labels), bool)))
         assert len(visited) == len(nodes) < 128
         for node, reaching in visited:
             assert node.train_rows == (reaching & ~held_out).sum() >= 40

@@ -95,7 +95,8 @@ def test_a_fit_on_many_shards_does_not_depend_on_the_cluster(examples, configure
     for cores in (2, 13):
         monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
         configure("spark.sql.shuffle.partitions", cores)
-        fits.append(rows(fit_boosted(examples.repartition(cores), settings, 1).score(examples, "score"), "acct", "score"))
+        fitted = fit_boosted(examples.repartition(cores), settings, seed=1)
+        fits.append(rows(fitted.score(examples, "score"), "acct", "score"))
     assert fits[0] == fits[1]
     assert pairwise_auc([label for _, label in rows(examples, "acct", "label")], [score for _, score in fits[0]]) > 0.9
 

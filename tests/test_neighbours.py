@@ -21,7 +21,7 @@ def sides(spark, medium_tables):
 
 
 def least_distances(accounts, candidates):
-    distances = (np.linalg.norm(candidates[candidates.index != acct] - own, axis=1) for acct, own in accounts.iterrows())
+    distances = (np.linalg.norm(candidates[candidates.index != it] - own, axis=1) for it, own in accounts.iterrows())
     return {acct: np.sort(row)[:5] for acct, row in zip(accounts.index, distances)}
 
 

@@ -1,6 +1,7 @@
 """Plans that must hold on large, skewed tables and on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from riskledger.operators.ordering import number_rows
 from riskledger.operators.skew import HOT_KEY_SETTING, KeyedRows, KeySpread
 from riskledger.queries import accounts, features, files, scaling, scores, transfers, windows
-from riskledger.workspace import CHECKPOINT_SETTING, checkpoint, shared_folder
+from riskledger.workspace import CHECKPOINT_SETTING, checkpoint, scratch_tables, shared_folder, stage
 from tests.comparison import assert_same_rows
 
 
@@ -109,3 +110,17 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_scratch_tables_go_and_kept_ones_stay(spark):
+    def stored():
+        return sorted(path.name.split("-")[1] for path in Path(shared_folder(spark)).glob("trial-*"))
+
+    before = stage(spark.range(3), "trial-before")
+    with scratch_tables(spark) as keep:
+        with scratch_tables(spark) as keep_for_now:
+            handed_on = keep_for_now(stage(before, "trial-inner"), "trial-handed")
+        assert stored() == ["before", "handed"]
+        result = keep(handed_on, "trial-result")
+    assert stored() == ["before", "result"]
+    assert result.count() == 3

@@ -140,4 +140,4 @@ def test_reports_without_a_wide_table_take_any_number_of_channels(spark, folder,
 
     counts = features.category_counts_and_shares(spark, str(tmp_path)).groupBy("prefix", "cnt", "share").count()
     assert_rows(counts, ("ccy", 6_000, 1, 2), ("chan", 0, 0, 2), ("chan", 1, 1 / 6_000, 12_000))
-    assert rows(windows.label_distribution(spark, str(tmp_path)).select("feature_cnt").distinct()) == [(25 + 2 * 6_002,)]
+    assert rows(windows.label_distribution(spark, str(tmp_path)), "feature_cnt") == [(25 + 2 * 6_002,)] * 3
