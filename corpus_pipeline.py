@@ -42,9 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with their number and whether they decode to the text again."""
-    tokenizer = multilingual_tokenizer()
-    coded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    """Replace each text by its ``token_ids``, with their number, their digest and whether they decode to it."""
+    coded = bpe.round_trip(docs, multilingual_tokenizer())
     checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == whole_text()}
     return coded.withColumns(checks).drop("text", "decoded")
 

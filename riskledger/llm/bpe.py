@@ -7,23 +7,27 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.arrays import offsets_of
 from riskledger.llm.documents import utf8_text
 from riskledger.llm.transducer import LazyTable, MergeTransducer, Utf8Stream
+from riskledger.llm.words import text_slices
 
 # Contractions, words, numbers, symbols and white space; no token spans two such pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 300_000
 DECODED_AT_ONCE = 1024
+ROUND_TRIP_COLUMNS = ["token_ids", "ids_sha256", "decoded"]
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -58,18 +62,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     a text's length. Rows are encoded on their own, so repeated rows, null ids and other columns pass
     through, and an empty table stays empty.
     """
-    shared, pattern = docs.sparkSession.sparkContext.broadcast({"ranks": dict(tokenizer.ranks)}), tokenizer.pattern
+    shared = _shared(docs, tokenizer)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of, pieces = _piece_encoder(shared.value), regex.compile(pattern).findall
-        for texts in batches:
-            packed, sizes = bytearray(), []
-            for text in texts:
-                ids = b"".join(map(ids_of, pieces(text.as_py().decode(errors="replace"), concurrent=False)))
-                packed += ids
-                sizes.append(len(ids) // 4)
-            yield pa.ListArray.from_arrays(offsets_of(sizes), np.frombuffer(packed, "<i4"))
+        return (_codec(shared).encode(texts[part]) for texts in batches for part in text_slices(texts))
 
     # The mark keeps the optimiser from encoding again for every expression that reads the ids.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(utf8_text()))
@@ -80,43 +77,73 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     A null or empty list gives an empty text. Null or unknown ids and broken characters give U+FFFD.
     """
-    spellings = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in tokenizer.ranks.items()})
+    shared = _shared(encoded, tokenizer)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        def text_of(ids: np.ndarray) -> str:
-            arrivals = (ids[at : at + DECODED_AT_ONCE].tolist() for at in range(0, len(ids), DECODED_AT_ONCE))
-            return "".join(decode_stream(arrivals, spellings.value))
-
-        return pa.array(map(text_of, _id_lists(lists)), pa.string())
+        return _codec(shared).decode(lists)
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Apply `encode` and then `decode` in one worker, which halves the memory that the two would take.
+
+    Also add ``ids_sha256``: the digest, in hex, of the ids as little-endian unsigned 32-bit integers.
+    """
+    shared = _shared(docs, tokenizer)
+
+    @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded string")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(shared)
+        for lists in (codec.encode(texts[part]) for texts in batches for part in text_slices(texts)):
+            digests = pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _id_lists(lists)])
+            yield pa.StructArray.from_arrays([lists, digests, codec.decode(lists)], ROUND_TRIP_COLUMNS)
+
+    together = docs.withColumn("token_ids", coded.asNondeterministic()(utf8_text()))
+    return together.withColumns({name: F.col("token_ids")[name] for name in ROUND_TRIP_COLUMNS})
+
+
 def decode_stream(arrivals: Iterable[Sequence[int]], spellings: Mapping[int, bytes]) -> Iterator[str]:
     """Yield text as portions of ids arrive; a character that spans tokens comes with its last byte."""
     stream = Utf8Stream()
     for ids in arrivals:
-        yield stream.feed(b"".join([spellings.get(token, REPLACEMENT) for token in ids]))
+        yield stream.feed(b"".join(map(spellings.get, ids, repeat(REPLACEMENT))))
     yield stream.close()
 
 
-def ids_sha256(token_ids: Column | str) -> Column:
-    """The SHA-256, in hex, of a list of ids written as little-endian unsigned 32-bit integers."""
+class _Codec:
+    """Both directions of a vocabulary, on Arrow arrays."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
+        transducer = MergeTransducer(ranks)
+        self._pieces_of = regex.compile(pattern).findall
+        self._ids_of = LazyTable(lambda piece: transducer.encode(piece.encode()), REMEMBERED_PIECES).__getitem__
+        self._spellings = {rank: token for token, rank in ranks.items()}
+
+    def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
+        pieces = (self._pieces_of(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist())
+        packed = [b"".join(map(self._ids_of, of_text)) for of_text in pieces]
+        offsets = offsets_of([len(ids) // 4 for ids in packed])
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        def text_of(ids: np.ndarray) -> str:
+            arrivals = (ids[at : at + DECODED_AT_ONCE].tolist() for at in range(0, len(ids), DECODED_AT_ONCE))
+            return "".join(decode_stream(arrivals, self._spellings))
+
+        return pa.array(map(text_of, _id_lists(lists)), pa.string())
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _id_lists(lists)], pa.string())
 
-    return digest(token_ids)
+def _shared(frame: DataFrame, tokenizer: Tokenizer) -> Broadcast:
+    return frame.sparkSession.sparkContext.broadcast({"ranks": dict(tokenizer.ranks), "pattern": tokenizer.pattern})
 
 
-def _piece_encoder(shared: dict) -> Callable[[str], bytes]:
-    """Keep the transducer with a worker's copy of the vocabulary, so that later tasks find its arcs built."""
-    if "pieces" not in shared:
-        transducer = MergeTransducer(shared["ranks"])
-        shared["pieces"] = LazyTable(lambda piece: transducer.encode(piece.encode()), REMEMBERED_PIECES)
-    return shared["pieces"].__getitem__
+def _codec(shared: Broadcast) -> _Codec:
+    """Keep the codec with a worker's copy of the vocabulary, so that later tasks find its arcs built."""
+    if "codec" not in shared.value:
+        shared.value["codec"] = _Codec(**shared.value)
+    return shared.value["codec"]
 
 
 def _id_lists(lists: pa.ListArray) -> Iterator[np.ndarray]:

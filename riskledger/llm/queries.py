@@ -34,11 +34,10 @@ def multilingual_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode the ids again; report the token count and digests of both."""
-    tokenizer = multilingual_tokenizer()
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), multilingual_tokenizer()).select(
         "doc_id",
         _length("token_ids").alias("n_tokens"),
-        bpe.ids_sha256("token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

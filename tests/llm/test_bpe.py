@@ -39,9 +39,10 @@ def packed(ids):
 
 def test_odd_rows_encode_like_the_library_and_decode_exactly(spark, tokenizer, expected_ids):
     rows = [*ODD_DOCUMENTS, (1, "I'll pay  1,250.00€\n\n  <|endoftext|> it's   "), (2, "нет " + "." * 999)]
-    coded = bpe.decode(bpe.encode(documents(spark, rows), tokenizer), tokenizer)
+    docs = documents(spark, rows)
     expected = Counter((doc_id, tuple(expected_ids(text or "")), text or "", "theirs") for doc_id, text in rows)
-    assert bag(coded, "doc_id", "token_ids", "decoded", "salt") == expected
+    for coded in (bpe.decode(bpe.encode(docs, tokenizer), tokenizer), bpe.round_trip(docs, tokenizer)):
+        assert bag(coded, "doc_id", "token_ids", "decoded", "salt") == expected
 
 
 def test_report_digests(spark, small_tables, expected_ids):
