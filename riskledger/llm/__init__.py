@@ -1,11 +1,4 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame of documents with an integer ``doc_id`` and a string ``text``. The code that
-runs inside tasks travels with the job, so executors don't need this package installed.
+They take a DataFrame of documents with an integer ``doc_id`` and a string ``text``.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskledger.llm.documents import KEY, keep_rows, whole_text
 from riskledger.llm.frames import bind
 from riskledger.llm.positional_index import PositionalIndex
-from riskledger.workspace import stage
+from riskledger.operators.skew import join_lookup
+from riskledger.workspace import scratch_tables, stage
 
 WINDOW_WORDS = 10
 SLACK = 2
@@ -39,7 +40,7 @@ def benchmark_matches(
 
     terms = F.explode(bind(F.regexp_extract_all("text", F.lit(WORD), 0), windows))
     matches = stage(index.search(items.select("source_no", terms.alias("terms")), slack), "benchmark-matches")
-    return matches.join(items.select("source_no", "item_id"), "source_no").drop("source_no")
+    return join_lookup(matches, items.select("source_no", "item_id"), "source_no", items.count()).drop("source_no")
 
 
 def contamination(
@@ -54,9 +55,13 @@ def contamination(
     once; an item with a null id marks words but isn't listed. Other columns are ignored. An empty corpus
     gives an empty table, and an empty benchmark leaves every document clean.
     """
-    index = PositionalIndex.build(docs)
-    matches = benchmark_matches(index, benchmark, window_words, slack)
+    with scratch_tables(docs.sparkSession) as keep:
+        index = PositionalIndex.build(docs)
+        return keep(summarise_matches(index, benchmark_matches(index, benchmark, window_words, slack)), "contamination")
 
+
+def summarise_matches(index: PositionalIndex, matches: DataFrame) -> DataFrame:
+    """Make the report of `contamination` from the `benchmark_matches` in a stored index."""
     exact = F.col("exact")
     earlier = Window.partitionBy(*ROW).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     first_new_word = F.greatest("start", F.max(F.when(exact, F.col("end"))).over(earlier))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskledger.llm.documents import KEY, elect_keepers, keep_rows, key_columns, row_number, whole_text
 from riskledger.llm.frames import bind
 from riskledger.operators.skew import broadcast_if_small
-from riskledger.workspace import release_shuffles, stage
+from riskledger.workspace import release_shuffles, scratch_tables, stage
 
 CHUNK_WORDS = 256
 MAX_CHUNK_BYTES = 1 << 14
@@ -31,8 +31,9 @@ def exact_duplicates(docs: DataFrame, chunk_words: int = CHUNK_WORDS, digest_bit
     Other columns are ignored, and an empty table gives an empty one. The parameters, which are those
     of `chunk_recipes`, never change the result.
     """
-    members = elect_keepers(chunk_recipes(docs, chunk_words, digest_bits), ["recipe"])
-    return members.select("doc_id", *KEY, "keep_id", "group_size", "kept", "text_sha256")
+    with scratch_tables(docs.sparkSession) as keep:
+        members = elect_keepers(chunk_recipes(docs, chunk_words, digest_bits), ["recipe"])
+        return keep(members.select("doc_id", *KEY, "keep_id", "group_size", "kept", "text_sha256"), "exact-copies")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def content_chunks(text: Column, chunk_words: int = CHUNK_WORDS) -> Column:
         last = F.size(words)
 
         def is_end(end: Column) -> Column:
-            return (end == 0) | (end == last) | (F.hash(F.get(words, end - 2), F.get(words, end - 1)) % chunk_words == 0)
+            closing_words = F.hash(F.get(words, end - 2), F.get(words, end - 1))
+            return (end == 0) | (end == last) | (closing_words % chunk_words == 0)
 
         def stretch(start: Column, end: Column) -> Column:
             joined = F.array_join(F.slice(words, start + 1, end - start), " ")

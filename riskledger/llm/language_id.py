@@ -27,6 +27,7 @@ from riskledger.operators.skew import join_lookup
 from riskledger.workspace import stage
 
 UNDETERMINED = "und"
+ADDRESS_LEVELS = ("suffix", "domain", "host")
 # The table of trigram counts has at most this many cells, however many languages share it.
 MAX_TABLE_BITS = 23
 MAX_BUCKET_BITS = 17
@@ -96,9 +97,9 @@ def identify_languages(
     """
     languages = model.languages
     evidence = stage(_gather_evidence(docs, model, host, declared, carry), "language-evidence")
-    levels = [name for name in ("suffix", "domain", "host", "declared") if name in evidence.columns]
+    levels = [name for name in (*ADDRESS_LEVELS, "declared") if name in evidence.columns]
 
-    memberships = F.create_map(F.lit("corpus"), F.lit(""), *(it for name in levels for it in (F.lit(name), F.col(name))))
+    memberships = F.map_from_arrays(F.lit(["corpus", *levels]), F.array(F.lit(""), *levels))
     votes = evidence.select(F.explode(memberships).alias("level", "name"), "vote").dropna()
     summed = F.array(*(F.sum(F.col("vote")[number]) for number in range(len(languages))))
     totals = stage(votes.groupBy("level", "name").agg(summed.alias("votes")), "language-votes")
@@ -111,7 +112,7 @@ def identify_languages(
         evidence = join_lookup(evidence, lookup, level, sizes.get(level, 0), "left")
 
     prior = _smoothed(_without_own(F.lit(corpus_votes)), F.lit([1 / len(languages)] * len(languages)))
-    for level in levels[: 3 if host else 0]:
+    for level in ADDRESS_LEVELS if host else ():
         prior = _smoothed(_without_own(F.coalesce(f"{level}_votes", "vote")), prior)
     weights = F.zip_with("vote", prior, lambda vote, chance: vote * chance)
     if declared:
@@ -159,9 +160,9 @@ def _gather_evidence(
     columns = {"carried": F.struct(*carry), "vote": vote(utf8_text())}
     if host:
         name = F.lower(F.col(host).cast("string"))
-        columns |= {"suffix": F.substring_index(name, ".", -1), "domain": F.substring_index(name, ".", -2), "host": name}
         # A name with few labels has fewer levels; repeating one would count its votes twice.
-        columns |= {wide: F.nullif(columns[wide], name) for wide in ("suffix", "domain")}
+        suffix, domain = (F.nullif(F.substring_index(name, ".", -labels), name) for labels in (1, 2))
+        columns |= dict(zip(ADDRESS_LEVELS, (suffix, domain, name)))
     if declared:
         code = language_code(declared)
         columns["declared"] = F.when(code.isin(*model.languages[:-1]), code)
@@ -175,7 +176,8 @@ def _declaration_likelihoods(languages: Sequence[str], corpus_votes: list[float]
         agrees = F.get(F.lit(list(languages)), number) == F.col("declared")
         expected = F.when(agrees, DECLARATION_TRUST).otherwise((1 - DECLARATION_TRUST) / len(languages))
         speaking = F.get(F.lit(corpus_votes), number) - F.get("vote", number)
-        return F.when(F.col("declared").isNull(), 1.0).otherwise((declaring + SMOOTHING * expected) / (speaking + SMOOTHING))
+        share = (declaring + SMOOTHING * expected) / (speaking + SMOOTHING)
+        return F.when(F.col("declared").isNull(), 1.0).otherwise(share)
 
     return F.transform(_without_own(F.coalesce("declared_votes", "vote")), likelihood)
 

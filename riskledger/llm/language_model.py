@@ -9,6 +9,7 @@ with those of shorter histories. Counts cover every training token, and the voca
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from riskledger.llm.documents import row_number, utf8_text
 from riskledger.llm.frames import count_cells
 from riskledger.llm.word_classes import AGGREGATED_BYTES, CLASS_COUNT, CORE_WORDS, END, RARE, build_lexicon, commonest
 from riskledger.llm.words import Words, small_batches, text_slices
-from riskledger.workspace import stage
+from riskledger.workspace import scratch_tables, stage
 
 ORDER = 3
 MAX_TRANSITIONS = 1 << 22
@@ -51,8 +52,21 @@ def score_documents(
     if order < 1 or class_count**order > MAX_TRANSITIONS:
         raise ValueError(f"order must be at least 1, and class_count ** order at most {MAX_TRANSITIONS}")
     rows = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), utf8_text().alias("text"))
-    lexicon = build_lexicon(rows.where("training").select("text"), class_count, core_words)
-    tagged = _tag(rows, lexicon, broadcast_words)
+    with scratch_tables(docs.sparkSession) as keep:
+        lexicon = build_lexicon(rows.where("training").select("text"), class_count, core_words)
+        return keep(_scores(_tag(rows, lexicon, broadcast_words), lexicon, order, class_count), "model-scores")
+
+
+def transition_probabilities(counts: np.ndarray) -> np.ndarray:
+    """Turn class n-gram counts into P(last class | the others), backing off to ever shorter histories."""
+    class_count = len(counts)
+    shorter = transition_probabilities(counts.sum(axis=0)) if counts.ndim > 1 else 1 / class_count
+    weight = BACKOFF_WEIGHT * class_count if counts.ndim > 1 else 1.0
+    return (counts + weight * shorter) / (counts.sum(axis=-1, keepdims=True) + weight)
+
+
+def _scores(tagged: DataFrame, lexicon: DataFrame, order: int, class_count: int) -> DataFrame:
+    """Count the class n-grams of the training rows, and score every row from its classes and word counts."""
 
     def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (_ngrams(batch["classes"][part], order, class_count)[0] for part in text_slices(batch["classes"]))
@@ -67,7 +81,7 @@ def score_documents(
     emission_totals = np.maximum(class_tokens + class_words + (np.arange(class_count) == RARE), 1)
     emission_totals[END] = 1
     transitions = transition_probabilities(counts.reshape((class_count,) * order))
-    costs = docs.sparkSession.sparkContext.broadcast(np.log10(transitions / emission_totals).ravel())
+    costs = tagged.sparkSession.sparkContext.broadcast(np.log10(transitions / emission_totals).ravel())
 
     @F.arrow_udf("double")
     def class_score(classes: pa.Array) -> pa.Array:
@@ -77,26 +91,19 @@ def score_documents(
     train_tokens, ends = int(class_tokens.sum()), int(class_tokens[END])
     unigram_total = train_tokens + int(class_words.sum()) + (ends > 0) + 1
     n_tokens = F.length("classes").cast("long") + 1
+    unigram_score = F.col("log_counts") + math.log10(ends + 1) - n_tokens * math.log10(unigram_total)
     scored = tagged.select(
         "doc_id",
         "training",
         n_tokens.alias("n_tokens"),
         (F.col("known_words") + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.log10(F.lit(ends + 1)) - n_tokens * F.log10(F.lit(unigram_total))).alias("unigram_score"),
+        unigram_score.alias("unigram_score"),
         (F.col("log_counts") + class_score.asNondeterministic()("classes")).alias("score"),
     )
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def transition_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Turn class n-gram counts into P(last class | the others), backing off to ever shorter histories."""
-    class_count = len(counts)
-    shorter = transition_probabilities(counts.sum(axis=0)) if counts.ndim > 1 else 1 / class_count
-    weight = BACKOFF_WEIGHT * class_count if counts.ndim > 1 else 1.0
-    return (counts + weight * shorter) / (counts.sum(axis=-1, keepdims=True) + weight)
-
-
 def _ngrams(classes: pa.Array, order: int, class_count: int) -> tuple[np.ndarray, np.ndarray]:
     """Number the class n-gram that each token ends; also return where each text's tokens start."""
     sequences = classes.to_pylist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskledger.llm.documents import KEY, attach, key_columns, whole_text
 from riskledger.llm.frames import bind
 from riskledger.llm.suffix_array import SuffixArray
-from riskledger.workspace import release_shuffles, stage
+from riskledger.workspace import release_shuffles, scratch_tables, stage
 
 MIN_LINES = 1
 # Blank lines, braces and short replies repeat by chance; they go only as part of a longer run.
@@ -61,13 +61,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     def symbol(line: Column) -> Column:
         return F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low"))
 
-    sequences = stage(docs.select(*key_columns(), F.transform(_lines(), symbol).alias("lines")).distinct(), "line-ids")
-    symbols = sequences.select(*KEY, F.posexplode("lines").alias("position", "line")).select(*KEY, "position", "line.*")
-    factors = SuffixArray.build(symbols).longest_previous_factors()
+    with scratch_tables(docs.sparkSession) as keep:
+        sequences = stage(docs.select(*key_columns(), F.transform(_lines(), symbol).alias("ids")).distinct(), "lines")
+        symbols = sequences.select(*KEY, F.posexplode("ids").alias("position", "id")).select(*KEY, "position", "id.*")
+        factors = SuffixArray.build(symbols).longest_previous_factors()
 
-    runs = factors.select(*KEY, F.col("position").alias("first"), (F.col("position") + F.col("length")).alias("end"))
-    previous_end = F.lag("end", default=0).over(Window.partitionBy(*KEY).orderBy("first"))
-    maximal = stage(runs.withColumn("reached", previous_end).where("end > reached").drop("reached"), "line-runs")
+        runs = factors.selectExpr(*KEY, "position AS first", "position + length AS end")
+        previous_end = F.lag("end", default=0).over(Window.partitionBy(*KEY).orderBy("first"))
+        maximal = keep(runs.withColumn("reached", previous_end).where("end > reached").drop("reached"), "line-runs")
     release_shuffles(docs.sparkSession)
     return maximal
 

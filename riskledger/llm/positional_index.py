@@ -22,12 +22,14 @@ from riskledger.llm.arrays import expand_ranges, offsets_of, portions
 from riskledger.llm.documents import KEY, key_columns, utf8_text
 from riskledger.llm.words import NOT_ALPHANUMERIC, Words, small_batches
 from riskledger.operators.skew import broadcast_if_small
-from riskledger.workspace import new_folder, stage
+from riskledger.workspace import stage
 
 SEGMENT_BYTES = 8 << 20
 # One task meets one segment with a block of about this many phrases.
 PHRASES_PER_BLOCK = 50_000
 CANDIDATES_AT_ONCE = 1 << 19
+# Terms and posting lists hardly repeat within a file.
+WRITER_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 DOCUMENT = pa.struct([(name, pa.int64()) for name in ("doc_id", *KEY, "n_words")])
 # The positions are ascending little-endian 32-bit integers. A segment's row without a term lists its documents.
@@ -60,10 +62,11 @@ class PositionalIndex:
             for segment, batch in enumerate(small_batches(batches, segment_bytes), first_segment):
                 yield from _invert(segment, batch)
 
-        path = path or new_folder(docs.sparkSession, "positional-index")
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *key_columns(), utf8_text().alias("text"))
         rows = texts.mapInArrow(index_partition, from_arrow_schema(INDEX_SCHEMA))
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        if path is None:
+            return cls(stage(rows, "positional-index", WRITER_OPTIONS))
+        rows.write.options(**WRITER_OPTIONS).parquet(path)
         return cls.open(docs.sparkSession, path)
 
     @classmethod
@@ -86,39 +89,42 @@ class PositionalIndex:
         (exclusive) and ``exact``.
         """
         phrases = stage(phrases.withColumn("phrase_no", F.monotonically_increasing_id()), "phrases")
-        phrase_count = phrases.count()
-        block = F.pmod(F.xxhash64("phrase_no"), F.lit(phrase_count // phrases_per_block + 1))
-        words = phrases.select("phrase_no", "source_no", block.alias("block"), F.posexplode("terms").alias("offset", "term"))
-        words = words.withColumn("term", F.col("term").cast("binary"))
+        blocks = phrases.count() // phrases_per_block + 1
+        phrases = phrases.withColumn("block", F.pmod(F.hash("phrase_no"), F.lit(blocks)))
+        spelled = F.posexplode(F.col("terms").cast("array<binary>")).alias("offset", "term")
+        words = phrases.select("phrase_no", "source_no", "block", spelled)
         # A long word counts as several rows, so that this number bounds the bytes of a broadcast.
         size = words.agg(F.sum(F.ceil(F.length("term") / 64))).first()[0] or 0
 
-        postings = self.table.select("segment", "term", "frequency", "positions")
         wanted = words.groupBy("term").agg(F.collect_set("block").alias("blocks"))
-        lists = postings.join(broadcast_if_small(wanted, size), "term")
-        presence = stage(lists.select("term", "segment", "frequency"), "term-presence")
-        frequencies = presence.groupBy("term").agg(F.sum("frequency").alias("frequency"))
-
-        # A word that the corpus lacks sorts first, so its phrase is sent to no segment.
-        rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
-        plans = words.join(frequencies, "term", "left").groupBy("phrase_no", "source_no", "block")
-        plans = plans.agg(rarest_first["term"].alias("terms"), rarest_first["offset"].alias("offsets"))
-        routed = presence.join(broadcast_if_small(plans.withColumn("term", F.col("terms")[0]), size), "term")
-
-        every_block = F.sequence(F.lit(0), F.lit(phrase_count // phrases_per_block).cast("long"))
-        lengths = self.table.where(F.col("documents").isNotNull())
-        lengths = lengths.select("segment", F.col("documents.n_words").alias("lengths"), every_block.alias("blocks"))
+        lists = self.table.drop("documents").join(broadcast_if_small(wanted, size), "term")
+        lengths = self.table.where(F.col("documents").isNotNull()).select(
+            "segment", F.col("documents.n_words").alias("lengths"), F.lit(list(range(blocks))).alias("blocks")
+        )
         material = lists.drop("frequency").unionByName(lengths, allowMissingColumns=True)
         material = material.withColumn("block", F.explode("blocks")).drop("blocks")
 
         def match(plans: pa.Table, material: pa.Table) -> pa.Table:
             return pa.Table.from_batches(_match_segment(plans, material, slack), MATCH_SCHEMA)
 
-        by_segment = routed.select(F.col("segment").alias("segment"), "block", "source_no", "terms", "offsets")
-        together = by_segment.groupBy("segment", "block").cogroup(material.groupBy("segment", "block"))
+        plans = _plans_by_segment(words, lists, size)
+        together = plans.groupBy("segment", "block").cogroup(material.groupBy("segment", "block"))
         return together.applyInArrow(match, from_arrow_schema(MATCH_SCHEMA))
 
 
+def _plans_by_segment(words: DataFrame, lists: DataFrame, size: int) -> DataFrame:
+    """Order each phrase's ``terms`` and ``offsets`` by rarity, and send it to the segments that hold the rarest."""
+    presence = stage(lists.select("term", "segment", "frequency"), "term-presence")
+    frequencies = presence.groupBy("term").agg(F.sum("frequency").alias("frequency"))
+    # A word that the corpus lacks sorts first, so its phrase is sent nowhere.
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
+    plans = words.join(frequencies, "term", "left").groupBy("phrase_no", "source_no", "block")
+    plans = plans.agg(rarest_first["term"].alias("terms"), rarest_first["offset"].alias("offsets"))
+    routed = presence.join(broadcast_if_small(plans.withColumn("term", F.col("terms")[0]), size), "term")
+    columns = ["segment", "block", "source_no", "terms", "offsets"]
+    return routed.select(*columns).toDF(*columns)
+
+
 def _invert(segment: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     words = Words.split(batch["text"], NOT_ALPHANUMERIC, lower=True)
     terms, numbers = words.numbered()
@@ -155,7 +161,8 @@ def _match_segment(plans: pa.Table, material: pa.Table, slack: int) -> Iterator[
 
     lengths = pc.list_value_length(plans["terms"]).to_numpy()
     first_words, offsets = offsets_of(lengths)[:-1], pc.list_flatten(plans["offsets"]).to_numpy()
-    list_of = pc.index_in(pc.list_flatten(plans["terms"]), lists["term"]).fill_null(len(sizes)).to_numpy().astype(np.int64)
+    list_of = pc.index_in(pc.list_flatten(plans["terms"]), lists["term"]).cast(pa.int64())
+    list_of = list_of.fill_null(len(sizes)).to_numpy()
     rarest, list_starts, sources = list_of[first_words], offsets_of(sizes), plans["source_no"].to_numpy()
 
     def intersect(phrase: np.ndarray, start: np.ndarray, place: np.ndarray, slack: int) -> tuple[np.ndarray, ...]:
@@ -174,8 +181,9 @@ def _match_segment(plans: pa.Table, material: pa.Table, slack: int) -> Iterator[
         start, place = anchors - offsets[first_words[phrase]], np.searchsorted(document_starts, anchors, "right") - 1
         for tolerance in sorted({slack, 0}, reverse=True):
             phrase, start, place = intersect(phrase, start, place, tolerance)
-            first, size = start - document_starts[place], np.diff(document_starts)[place]
-            spans = _merge_spans(place, sources[phrase], np.maximum(first, 0), np.minimum(first + lengths[phrase], size))
+            first = start - document_starts[place]
+            end = np.minimum(first + lengths[phrase], np.diff(document_starts)[place])
+            spans = _merge_spans(place, sources[phrase], np.maximum(first, 0), end)
             segment, exact = np.full(len(spans[0]), plans["segment"][0].as_py()), np.full(len(spans[0]), tolerance == 0)
             yield pa.record_batch([segment, *spans, exact], schema=MATCH_SCHEMA)
 

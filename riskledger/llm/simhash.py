@@ -15,7 +15,7 @@ from riskledger.llm.frames import with_group_totals
 from riskledger.llm.hamming_index import spanning_links
 from riskledger.llm.words import Words, text_slices
 from riskledger.operators.components import component_roots
-from riskledger.workspace import stage
+from riskledger.workspace import scratch_tables, stage
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -32,8 +32,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Long texts count in full. A null id comes after all others, and among repeated rows exactly one is
     kept. Other columns are ignored, and an empty table gives an empty one.
     """
-    value = fingerprint(utf8_text(), shingle_words).alias("fingerprint")
-    rows = stage(docs.select("doc_id", *key_columns(), value).select("*", row_number()), "fingerprints")
 
     def with_roots(distinct: DataFrame) -> DataFrame:
         distinct = stage(distinct, "distinct-fingerprints")
@@ -41,8 +39,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
         linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
-    members = stage(with_group_totals(rows, ["fingerprint"], [], ["row_no"], with_roots), "near-duplicates")
-    return elect_keepers(members, ["root"]).select("doc_id", *KEY, "fingerprint", "keep_id", "group_size", "kept")
+    with scratch_tables(docs.sparkSession) as keep:
+        value = fingerprint(utf8_text(), shingle_words).alias("fingerprint")
+        rows = stage(docs.select("doc_id", *key_columns(), value).select("*", row_number()), "fingerprints")
+        rooted = stage(with_group_totals(rows, ["fingerprint"], [], ["row_no"], with_roots), "fingerprint-roots")
+        members = elect_keepers(rooted, ["root"])
+        return keep(members.select("doc_id", *KEY, "fingerprint", "keep_id", "group_size", "kept"), "near-copies")
 
 
 def drop_near_duplicates(
@@ -91,6 +93,6 @@ def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         size = len(counts[texts])
         rows = np.repeat(np.arange(size) * 256, counts[texts])
         columns = hashes[offsets[texts.start] : offsets[texts.stop]].view(np.uint8).reshape(-1, 8).T
-        votes = [np.bincount(rows + column, minlength=size * 256).reshape(size, 256) @ BITS_OF_BYTE for column in columns]
-        majority[texts] = 2 * np.hstack(votes) > counts[texts, None]
+        histograms = (np.bincount(rows + column, minlength=size * 256).reshape(size, 256) for column in columns)
+        majority[texts] = 2 * np.hstack([histogram @ BITS_OF_BYTE for histogram in histograms]) > counts[texts, None]
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()

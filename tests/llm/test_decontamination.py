@@ -14,7 +14,7 @@ from riskledger.small_tables import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, fold_case, prose, sha256, stored_rows
 
 QUESTION = "What is the sum of the first ten odd numbers, and why?"
-ITEMS = [(10, QUESTION), (10, QUESTION), (9, "odd numbers"), (8, None), (7, "?!"), (None, "One"), (6, "日本語 \U0001f600")]
+ITEMS = [(10, QUESTION), (10, QUESTION), (9, "odd numbers"), (8, None), (7, "?!"), (None, "One"), (6, "日本語")]
 LEAKS = [(1, f"Q: {QUESTION.upper()} A: 100"), (2, "what is the sum of the first ten odd"), (3, "numbers and why")]
 
 

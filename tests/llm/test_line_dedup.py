@@ -54,7 +54,7 @@ def test_suffixes_are_sorted_and_their_earlier_matches_found(spark):
 
 
 def test_short_lines_go_only_as_part_of_a_long_run(spark):
-    rows = [(1, "aa\nbb\ncc\ndd"), (2, "bb\nx\naa\nbb\ny\nbb\ncc\ndd"), (3, "\n\n\n\n"), (4, "a long line\na long line")]
+    rows = [(1, "aa\nbb\ncc\ndd"), (2, "bb\nx\naa\nbb\ny\nbb\ncc\ndd"), (3, "\n\n\n\n"), (4, "long line\nlong line")]
     cleaned = remove_repeated_lines(documents(spark, rows), min_lines=2, min_chars=5)
     assert bag(cleaned, "doc_id", "n_lines", "n_removed", "kept_text") == Counter(expected_texts(rows, 2, 5))
     assert cleaned.where("doc_id = 2").first().kept_text == "bb\nx\naa\nbb\ny"

@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, sha256, stored_rows
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-FRAGMENTS = ["token", "PassWD", "api_key", "apikey", "=", ":", " ", '"', "AKIA", "0123456789", "abcdef", "XYZ", "é", "\n"]
+FRAGMENTS = ["token", "PassWD", "api_key", "apikey", "AKIA", "0123456789", "abcdef", "XYZ", *'=: "é\n']
 BASE_SCANNER = Scanner(BASE_RULES)
 
 
@@ -71,7 +71,8 @@ def test_format_rules():
         "bearer": "Authorization: Bearer MadeUpMadeUpMadeUp",
     }
     for kind, example in examples.items():
-        assert [(it[0], it[1], it[3]) for it in scanner.scan(f"é {example} é".encode())] == [(kind, 2, 2 + len(example))]
+        ((found, start, _, end),) = scanner.scan(f"é {example} é".encode())
+        assert (found, start, end) == (kind, 2, 2 + len(example))
 
 
 def test_odd_rows(spark):
