@@ -11,7 +11,7 @@ from riskledger.operators import decisions, metrics
 from riskledger.settings import ScoringSettings
 from riskledger.sources.score_files import write_decisions, write_scores
 from riskledger.sources.tables import read_table
-from riskledger.workspace import new_folder
+from riskledger.workspace import checkpoint, new_folder
 
 COMPARED_BLEND_WEIGHTS = (0.0, 0.25, 0.5, 0.8, 1.0)
 
@@ -73,7 +73,8 @@ def blend_weight_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_top_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Flag exactly the highest-scoring 6.7% of the accounts and write the decisions."""
-    flagged = decisions.flag_top_rate(first_stage_scores(read_table(spark, folder, "member_scores")), "score")
+    scores = checkpoint(first_stage_scores(read_table(spark, folder, "member_scores")))
+    flagged = decisions.flag_top_rate(scores, "score")
     write_decisions(flagged, new_folder(spark, "decisions"))
     return flagged
 
