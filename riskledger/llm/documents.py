@@ -46,15 +46,17 @@ def in_fold(folds: int, remainder: int) -> Column:
     return F.coalesce(checksum % folds == remainder, F.lit(True))
 
 
-def attach(docs: DataFrame, findings: DataFrame, size: int) -> tuple[DataFrame, str]:
+def attach(docs: DataFrame, findings: DataFrame, size: int | None = None) -> tuple[DataFrame, str]:
     """Left-join ``findings``, at most one per key, as a struct column whose name ``docs`` doesn't use.
 
-    Return the joined table and that name. ``size`` counts the findings, or the elements of their
-    arrays; if those are few they are broadcast, and the texts stay where they are.
+    Return the joined table and that name. If the findings are narrow and their ``size`` is given and
+    small, they are broadcast and the texts stay where they are.
     """
     taken = {name.lower() for name in docs.columns}
     name = next(name for number in count() if (name := f"finding_{number}") not in taken)
-    lookup = broadcast_if_small(findings.select(F.struct("*").alias(name)), size)
+    lookup = findings.select(F.struct("*").alias(name))
+    if size is not None:
+        lookup = broadcast_if_small(lookup, size)
     same_key = [part == F.col(name)[field] for field, part in zip(KEY, _key_parts(), strict=True)]
     return docs.join(lookup, same_key, "left"), name
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from riskledger.llm.arrays import covered, expand_ranges, mix
 from riskledger.llm.documents import KEY, attach, key_columns, utf8_text
 from riskledger.llm.words import Words, small_batches, text_slices
-from riskledger.workspace import release_shuffles, stage
+from riskledger.operators.skew import sieved
+from riskledger.workspace import release_shuffles, scratch_tables, stage
 
 WINDOW_WORDS = 35
 # Shorter windows than this repeat too often in ordinary prose to rule anything out.
@@ -40,8 +41,9 @@ def remove_repeated_passages(
     columns of those names. A null text has no words. Long texts are searched in full, and an empty table
     stays empty. ``seed_words`` changes only the cost.
     """
-    _, repeats = next(repeated_windows(docs, window_words, seed_words))
-    judged, found = attach(docs, repeats, repeats.agg(F.sum(F.size("starts"))).first()[0] or 0)
+    with scratch_tables(docs.sparkSession) as keep:
+        _, repeats = next(repeated_windows(docs, window_words, seed_words))
+        judged, found = attach(docs, keep(repeats, "repeated-windows"))
 
     @F.arrow_udf("n_words long, n_removed long, kept_text binary")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -63,22 +65,26 @@ def repeated_windows(
     if window_words < 1 or seed_words < 1:
         raise ValueError("a window needs at least one word")
     candidates = docs.select(*key_columns(), utf8_text().alias("text"))
+    every_window = F.array(_range(F.lit(0), _word_count("text") - window_words + 1))
+    proposed = candidates.select(*KEY, every_window.alias("starts")).dropDuplicates(list(KEY))
     for length in _halvings(window_words)[:-1]:
         if length >= seed_words:
-            candidates = _survivors(candidates, length, window_words)
+            proposed = _survivors(proposed, _lone_windows(candidates, length, window_words))
+            candidates = _with_texts(proposed, candidates)
     while True:
-        candidates = _survivors(candidates, window_words, window_words)
-        yield window_words, candidates.select(*KEY, "starts").distinct()
-        if candidates.isEmpty():
+        repeats = _survivors(proposed, _lone_windows(candidates, window_words, window_words))
+        yield window_words, repeats
+        if repeats.isEmpty():
             return
-        candidates, window_words = _doubled(candidates, window_words), 2 * window_words
+        proposed, window_words = _doubled(repeats, window_words), 2 * window_words
+        candidates = _with_texts(proposed, candidates)
 
 
-def _survivors(candidates: DataFrame, length: int, window_words: int) -> DataFrame:
-    """Keep the candidate windows whose representative of ``length`` words occurs more than once.
+def _lone_windows(candidates: DataFrame, length: int, window_words: int) -> DataFrame:
+    """List, per key, the candidate windows whose representative of ``length`` words occurs only once.
 
-    Without a ``starts`` column, every window is a candidate. Only representatives that occur once report
-    back, so a passage that many documents share ends in a pre-aggregated count and is never joined.
+    Without a ``starts`` column, every window is a candidate. Because only these windows report back, a
+    passage that many documents share ends in a pre-aggregated count and is never joined.
     """
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +94,13 @@ def _survivors(candidates: DataFrame, length: int, window_words: int) -> DataFra
     any_place = [F.min(name).alias(name) for name in (*KEY, "first", "end")]
     counted = candidates.mapInArrow(represent, schema).groupBy("head", "tail").agg(F.count("*").alias("n"), *any_place)
     lone = counted.where("n = 1").repartition(*KEY).groupBy(*KEY)
-    judged = candidates.join(lone.agg(F.collect_list(F.struct("first", "end")).alias("lone")), list(KEY), "left")
-    if "starts" not in candidates.columns:
-        judged = judged.withColumn("starts", F.array(_range(F.lit(0), _word_count("text") - window_words + 1)))
+    return lone.agg(F.collect_list(F.struct("first", "end")).alias("lone"))
+
+
+def _survivors(proposed: DataFrame, lone: DataFrame) -> DataFrame:
     remaining = F.coalesce(_without(F.col("starts"), F.col("lone")), "starts")
-    survivors = stage(_with_starts(judged, remaining).drop("lone"), "repeat-candidates")
-    release_shuffles(candidates.sparkSession)
+    survivors = stage(_with_starts(proposed.join(lone, list(KEY), "left"), remaining), "repeat-candidates")
+    release_shuffles(proposed.sparkSession)
     return survivors
 
 
@@ -102,9 +109,17 @@ def _doubled(repeats: DataFrame, length: int) -> DataFrame:
     return _with_starts(repeats, F.transform("starts", lambda it: _range(it["first"], it["end"] - length)))
 
 
-def _with_starts(candidates: DataFrame, ranges: Column) -> DataFrame:
+def _with_texts(proposed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Store the texts that still have candidates, so that the next level reads no others."""
+    texts = sieved(earlier.drop("starts"), proposed.select(*KEY), proposed.count())
+    candidates = stage(texts.join(proposed, list(KEY)), "candidate-texts")
+    release_shuffles(proposed.sparkSession)
+    return candidates
+
+
+def _with_starts(proposed: DataFrame, ranges: Column) -> DataFrame:
     filled = F.filter(ranges, lambda it: it["first"] < it["end"])
-    return candidates.withColumn("starts", filled).where(F.size("starts") > 0)
+    return proposed.select(*KEY, filled.alias("starts")).where(F.size("starts") > 0)
 
 
 def _without(ranges: Column, holes: Column) -> Column:
