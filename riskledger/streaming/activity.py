@@ -1,4 +1,4 @@
-"""Every account's whole-history activity, updated from each batch without rereading the history."""
+"""Every account's whole-history activity, updated from each batch without rereading earlier transfers."""
 
 from __future__ import annotations
 
@@ -38,6 +38,7 @@ class ActivityTracker(StreamJob):
 
     A table of row counts per account and counterparty or time bin tells which counterparties are
     new and how each bin's term of the entropy changes. Only those changes reach the account table.
+    Both tables are scanned once per batch, but only the rows of the batch's own keys are shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
