@@ -25,9 +25,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     the text orders those that share an id. Rows that agree in id and text are one document delivered
     twice, and get the same result. An empty table stays empty.
     """
-    runs = repeated_runs(docs)
-    by_document = runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
-    judged, found = attach(docs, by_document, runs.count())
+    in_order = F.sort_array(F.collect_list(F.struct("first", "end")))
+    judged, found = attach(docs, repeated_runs(docs).groupBy(*KEY).agg(in_order.alias("runs")))
 
     def outcome(lines: Column) -> Column:
         def is_long(run: Column) -> Column:

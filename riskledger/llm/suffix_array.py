@@ -20,14 +20,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskledger.llm.documents import KEY
 from riskledger.llm.frames import with_group_totals
+from riskledger.operators.skew import shuffle_width
 from riskledger.workspace import stage
 
 # Where a suffix starts; these columns also put the corpus in order.
 PLACE = (*KEY, "position")
 # A symbol is a 128-bit hash.
 SYMBOL = ("high", "low")
-# More tied suffixes than this are ranked from pre-aggregated counts, not in one task.
-LARGEST_SORTED_TIE = 200
+# Tied suffixes are sorted in one task only up to half a task's even share of all places, kept within these
+# bounds. Larger ties are ranked from pre-aggregated counts.
+SORTED_TIE_BOUNDS = (200, 50_000)
+# The search for common prefixes stores its progress after this many spans, which keeps its plans small.
+SPANS_PER_STEP = 3
 SCAN_SCHEMA = pa.schema({**dict.fromkeys(("rank", "symbol_id", *PLACE, "lcp"), pa.int64()), "settled": pa.bool_()})
 
 
@@ -45,9 +49,11 @@ class SuffixArray:
     ties: dict[int, DataFrame]
 
     @classmethod
-    def build(cls, symbols: DataFrame, largest_sorted_tie: int = LARGEST_SORTED_TIE) -> SuffixArray:
+    def build(cls, symbols: DataFrame, largest_sorted_tie: int | None = None) -> SuffixArray:
         """Sort the suffixes of a stored table that has one symbol per place."""
-        band_count = math.isqrt(symbols.count()) + 1
+        places, (low, high) = symbols.count(), SORTED_TIE_BOUNDS
+        band_count, half_share = math.isqrt(places) + 1, places // (2 * shuffle_width(symbols.sparkSession))
+        largest_sorted_tie = largest_sorted_tie or min(max(half_share, low), high)
         ranked, span = _first_ranks(symbols, band_count), 1
         finished, ties = [], {}
         while True:
@@ -91,7 +97,9 @@ class SuffixArray:
         longest = F.when(F.col("other").isNotNull(), F.least("own.tied_span", "other.tied_span"))
 
         compared = pairs.limit(0)
-        for span in sorted(self.ties, reverse=True)[1:]:
+        for step, span in enumerate(sorted(self.ties, reverse=True)[1:]):
+            if step and step % SPANS_PER_STEP == 0:
+                compared = stage(compared, "common-prefixes")
             compared = compared.unionByName(pairs.where(longest == span))
             for side in ("own", "other"):
                 ranks = self.ties[span].select(*PLACE, F.col("rank").alias(f"{side}_rank"))
