@@ -3,10 +3,15 @@
 The stages drop texts in no known language, exact copies, near copies and texts that quote the
 benchmark, and then tokenize what is left. Each takes a session, the documents that the stage before it
 kept, and the folder of tables.
+
+In every stage a null text counts as empty, a long text counts in full, a null id comes after all others,
+and an empty table stays empty. The filters pass all columns through unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,32 +22,49 @@ from riskledger.llm.exact_dedup import drop_exact_duplicates
 from riskledger.llm.language_id import TextModel, keep_languages
 from riskledger.llm.queries import multilingual_tokenizer
 from riskledger.llm.simhash import drop_near_duplicates
+from riskledger.session import start_session
 from riskledger.sources.tables import read_table
-from riskledger.workspace import stage
+from riskledger.workspace import scratch_tables, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are in none of the languages with which the corpus is labelled."""
+    """Drop the texts that are in none of the languages with which the corpus is labelled.
+
+    Texts without letters go. A null ``lang`` or ``source`` is merely no evidence, a tie between two known
+    languages keeps the text, and repeated rows stay. A corpus without any label is kept whole.
+    """
     return keep_languages(docs, TextModel.fit(docs), host="source")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of the texts that differ only in the length or kind of their white space."""
+    """Keep the least id of the texts that differ only in the length or kind of their white space.
+
+    Of repeated rows, exactly one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that SimHash fingerprints within four bits connect."""
+    """Keep the least id of each group that SimHash fingerprints within four bits connect.
+
+    Of repeated rows, exactly one stays. Texts without words have the fingerprint zero.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that share ten consecutive words with an item of the benchmark."""
+    """Drop the texts that share ten consecutive words with an item of the benchmark.
+
+    A shorter item must occur whole. Repeated rows stay or go together, and texts without words stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with their number, their digest and whether they decode to it."""
+    """Replace each text by its ``token_ids``, with their number, their digest and whether they decode to it.
+
+    Every row stays, repeated ones too. The new columns replace any of the same names.
+    """
     coded = bpe.round_trip(docs, multilingual_tokenizer())
     checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == whole_text()}
     return coded.withColumns(checks).drop("text", "decoded")
@@ -60,6 +82,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+    with scratch_tables(spark) as keep:
+        for number, (name, apply) in enumerate(STAGES, start=1):
+            store = keep if number == len(STAGES) else stage
+            docs = store(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet table for the tokens")
+    options = parser.parse_args()
+    run(start_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

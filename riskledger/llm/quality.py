@@ -17,18 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.llm.arrays import mix, offsets_of, run_sums
+from riskledger.llm.arrays import mix, run_sums
 from riskledger.llm.documents import KEY, key_columns, utf8_text
 from riskledger.llm.frames import count_cells, sum_cells
 from riskledger.llm.words import Words, bytes_matching, text_slices
 from riskledger.operators.skew import join_lookup
 from riskledger.settings import SEED
-from riskledger.workspace import stage
+from riskledger.workspace import scratch_tables, stage
 
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 # A shard holds about this many n-grams in all, which take about 100 MB while it is solved.
 NGRAMS_PER_SHARD = 4_000_000
+# Even an empty text takes as much room as this many n-grams.
+ROW_OVERHEAD = 100
 COST = 1.0
 MAX_EPOCHS = 30
 TOLERANCE = 0.05
@@ -65,30 +67,8 @@ class QualityModel:
         Null ids, other labels and ids with contradicting labels are ignored, and repeated rows count once.
         Without examples every text scores 0.5. The model doesn't depend on how the input is partitioned.
         """
-        examples = _examples(docs, labels, label)
-
-        def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for ngrams, value in zip(batch["ngrams"], batch["label"].to_pylist(), strict=True):
-                yield np.frombuffer(ngrams.as_py(), "<u4") + value * FEATURES
-
-        counts = count_cells(examples.select("ngrams", "label"), cells_of, 2 * FEATURES).reshape(2, FEATURES)
-        ratios = _log_count_ratios(counts)
-        shared_ratios = docs.sparkSession.sparkContext.broadcast(ratios)
-
-        def solve(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by([(name, "ascending") for name in KEY])
-            rows = [np.frombuffer(ngrams, "<u4") for ngrams in shard["ngrams"].to_pylist()]
-            solution = dual_coordinate_descent(rows, 2.0 * shard["label"].to_numpy() - 1, shared_ratios.value, cost)
-            # The last cell sums the shards' sizes, by which their solutions are weighted.
-            weighted = np.append(solution, 1.0) * len(rows)
-            return pa.table({"cell": np.flatnonzero(weighted), "amount": weighted[weighted != 0]})
-
-        size = examples.agg(F.sum(F.col("ngram_count") + 100)).first()[0] or 1
-        shard = F.pmod(F.xxhash64(*KEY), F.lit(math.ceil(size / ngrams_per_shard)))
-        solutions = examples.withColumn("shard", shard).groupBy("shard").applyInArrow(solve, "cell long, amount double")
-        summed = sum_cells(solutions, FEATURES + 2)
-        mean = summed[:-1] / max(summed[-1], 1.0)
-        return cls(ratios, mean[:-1], float(mean[-1]))
+        with scratch_tables(docs.sparkSession):
+            return _fit(_examples(docs, labels, label), cost, ngrams_per_shard)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1 and at least 0.5 for a good text, replacing any column of that name.
@@ -157,6 +137,31 @@ def dual_coordinate_descent(rows: list[np.ndarray], signs: np.ndarray, ratios: n
     return np.append(weights, bias)
 
 
+def _fit(examples: DataFrame, cost: float, ngrams_per_shard: int) -> QualityModel:
+    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for ngrams, value in zip(batch["ngrams"], batch["label"].to_pylist(), strict=True):
+            yield np.frombuffer(ngrams.as_py(), "<u4") + value * FEATURES
+
+    counts = count_cells(examples.select("ngrams", "label"), cells_of, 2 * FEATURES).reshape(2, FEATURES)
+    ratios = _log_count_ratios(counts)
+    shared_ratios = examples.sparkSession.sparkContext.broadcast(ratios)
+
+    def solve(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in KEY])
+        rows = [np.frombuffer(ngrams, "<u4") for ngrams in shard["ngrams"].to_pylist()]
+        solution = dual_coordinate_descent(rows, 2.0 * shard["label"].to_numpy() - 1, shared_ratios.value, cost)
+        # The last cell sums the shards' sizes, by which their solutions are weighted.
+        weighted = np.append(solution, 1.0) * len(rows)
+        return pa.table({"cell": np.flatnonzero(weighted), "amount": weighted[weighted != 0]})
+
+    size = examples.agg(F.sum(F.col("ngram_count") + ROW_OVERHEAD)).first()[0] or 1
+    shard = F.pmod(F.xxhash64(*KEY), F.lit(math.ceil(size / ngrams_per_shard)))
+    solutions = examples.withColumn("shard", shard).groupBy("shard").applyInArrow(solve, "cell long, amount double")
+    summed = sum_cells(solutions, FEATURES + 2)
+    mean = summed[:-1] / max(summed[-1], 1.0)
+    return QualityModel(ratios, mean[:-1], float(mean[-1]))
+
+
 def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
     """Compare the classes' smoothed shares; pseudo-counts follow their sizes, so unseen n-grams are neutral."""
     totals = counts.sum(axis=1, keepdims=True) + 1

@@ -30,7 +30,8 @@ def expected_ids(tokenizer):
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def packed(ids):
@@ -72,7 +73,7 @@ def test_vocabulary_must_cover_all_bytes():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=25), st.text("abc", min_size=1, max_size=40))
+@given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True), st.text("abc", min_size=1, max_size=40))
 def test_transducer_follows_any_ranks_even_with_tiny_tables(tokens, piece):
     ranks = SINGLE_BYTES | {token.encode(): 256 + place for place, token in enumerate(tokens)}
     assert MergeTransducer(ranks, table_size=64).encode(piece.encode()) == packed(library_encoder(ranks)(piece))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskledger.llm import queries, queries_sql
+from riskledger.llm.documents import elect_keepers
 from riskledger.llm.exact_dedup import MAX_CHUNK_BYTES, content_chunks, drop_exact_duplicates, exact_duplicates
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, least_id, prose, sha256
@@ -67,3 +68,12 @@ def test_chunks_are_bounded_spell_the_text_and_survive_an_insertion(spark):
 
 def test_report_matches_its_sql(spark, medium_tables):
     assert_same_rows(queries.exact_copies(spark, medium_tables), run_sql(queries_sql.EXACT_COPIES, medium_tables))
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_group_of_a_third_of_all_rows_is_spread_over_the_tasks(spark):
+    fields = ["id AS row_no", "id AS doc_id", "id AS doc_no", "0L AS text_hash", "if(id % 3 = 0, -1, id) AS recipe"]
+    copies = elect_keepers(spark.range(30_000).selectExpr(*fields), ["recipe"]).where("group_size = 10000")
+    per_task = copies.withColumn("task", F.spark_partition_id()).groupBy("task", "keep_id").count().collect()
+    assert {row.keep_id for row in per_task} == {0}
+    assert max(row["count"] for row in per_task) < 3_000
