@@ -118,7 +118,7 @@ def _plans_by_segment(words: DataFrame, lists: DataFrame, size: int) -> DataFram
     frequencies = presence.groupBy("term").agg(F.sum("frequency").alias("frequency"))
     # A word that the corpus lacks sorts first, so its phrase is sent nowhere.
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
-    plans = words.join(frequencies, "term", "left").groupBy("phrase_no", "source_no", "block")
+    plans = words.join(broadcast_if_small(frequencies, size), "term", "left").groupBy("phrase_no", "source_no", "block")
     plans = plans.agg(rarest_first["term"].alias("terms"), rarest_first["offset"].alias("offsets"))
     routed = presence.join(broadcast_if_small(plans.withColumn("term", F.col("terms")[0]), size), "term")
     columns = ["segment", "block", "source_no", "terms", "offsets"]
