@@ -14,8 +14,6 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.functions.text import null_if_empty
-
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -38,9 +36,9 @@ def fields_of(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def field_at(fields: Column | str, position: Column) -> Column:
-    """Return the field at a position from 0; null if it is empty or missing, or the position is negative."""
-    return null_if_empty(F.get(fields, position))
+def picked_fields(count: int) -> list[str]:
+    """Return SQL for the ``fields`` at the first ``count`` ``positions``; an empty or absent one is null."""
+    return [f"nullif(get(fields, positions[{no}]), '') AS _c{no}" for no in range(count)]
 
 
 def ends_inside_quotes(line: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.sources.csv_format import BYTE_ORDER_MARK, RECORD, field_at, fields_of, without_final_return
+from riskledger.sources.csv_format import BYTE_ORDER_MARK, RECORD, fields_of, picked_fields, without_final_return
 
 
 class CsvTexts:
@@ -29,8 +29,5 @@ class CsvTexts:
             .select("*", F.posexplode(F.regexp_extract_all("text", F.lit(RECORD), 0)).alias("record_no", "record"))
         )
         records = lines.where("record_no > 0").withColumn("fields", fields_of(F.col("record")))
-        return records.select(
-            "file_id",
-            *([F.col("record_no").cast("long")] if numbered else []),
-            *[field_at("fields", F.col("positions")[no]).alias(name) for no, name in enumerate(columns)],
-        )
+        leading = {"file_id": "file_id"} | ({"record_no": "bigint(record_no)"} if numbered else {})
+        return records.selectExpr(*leading.values(), *picked_fields(len(columns))).toDF(*leading, *columns)
