@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskledger.llm.arrays import offsets_of
 from riskledger.llm.documents import utf8_text
+from riskledger.llm.pieces import split_pieces
 from riskledger.llm.transducer import LazyTable, MergeTransducer, Utf8Stream
 from riskledger.llm.words import text_slices
 
@@ -37,7 +38,7 @@ class Tokenizer:
 
     Attributes:
         ranks: Each token's id, which is also the priority of the merge that makes it.
-        pattern: The regular expression whose matches are encoded separately.
+        pattern: The regular expression whose matches are encoded separately; its classes are those of Unicode 16.
     """
 
     ranks: Mapping[bytes, int]
@@ -117,12 +118,12 @@ class _Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         transducer = MergeTransducer(ranks)
-        self._pieces_of = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._ids_of = LazyTable(lambda piece: transducer.encode(piece.encode()), REMEMBERED_PIECES).__getitem__
         self._spellings = {rank: token for token, rank in ranks.items()}
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
-        pieces = (self._pieces_of(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist())
+        pieces = (split_pieces(text, self._pattern) for text in texts.to_pylist())
         packed = [b"".join(map(self._ids_of, of_text)) for of_text in pieces]
         offsets = offsets_of([len(ids) // 4 for ids in packed])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))

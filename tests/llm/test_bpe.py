@@ -6,12 +6,14 @@ import struct
 from collections import Counter
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskledger.llm import bpe, queries
+from riskledger.llm.pieces import split_pieces
 from riskledger.llm.transducer import MergeTransducer, Utf8Stream
 from riskledger.small_tables import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, sha256, stored_rows
@@ -46,6 +48,20 @@ def test_odd_rows_encode_like_the_library_and_decode_exactly(spark, tokenizer, e
         assert bag(coded, "doc_id", "token_ids", "decoded", "salt") == expected
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_in_the_same_classes_as_in_the_library(character_class):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    library = tiktoken.Encoding("test", pat_str=character_class, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    members = bytes(library.encode_ordinary(everything)).decode()
+    assert set(split_pieces(everything.encode(), regex.compile(character_class))) == set(members)
+
+
+def test_letters_and_numbers_of_later_unicode_releases_are_split_as_symbols(spark, tokenizer, expected_ids):
+    texts = [f"the{new}'s {new}{new}'ll 12{new}'d ({new})" for new in "\u0558\ua7ce\U00011de0\U000323b0"]
+    coded = bpe.round_trip(documents(spark, enumerate(texts)), tokenizer)
+    assert bag(coded, "decoded", "token_ids") == Counter((text, tuple(expected_ids(text))) for text in texts)
+
+
 def test_report_digests(spark, small_tables, expected_ids):
     expected = Counter(
         (doc_id, len(ids := expected_ids(text)), sha256(packed(ids)), sha256(text))
