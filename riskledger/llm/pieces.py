@@ -12,7 +12,7 @@ import regex
 
 # The letters and the numbers that were assigned after Unicode 16.0.
 LATER_LETTERS = (
-    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱꭬-꭭"
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
     r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
     r"\U00011DB0-\U00011DDB\U00011DF1\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3"
     r"\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
@@ -25,7 +25,7 @@ LATER_NUMBERS = r"\U00011DE0-\U00011DE9\U0001246F\U00012475-\U0001247F\U00012550
 LATER = re.compile(f"[{LATER_LETTERS}{LATER_NUMBERS}]")
 # The UTF-8 bytes of the characters below U+0540, among which nothing was added.
 EARLY_BYTES = bytes(range(0xD5))
-NEVER_ASSIGNED = "￿"
+NEVER_ASSIGNED = "\uFFFF"
 
 
 def split_pieces(utf8: bytes, pattern: regex.Pattern) -> list[str]:
