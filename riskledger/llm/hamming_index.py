@@ -6,24 +6,30 @@ only pairs that reach the guaranteed minimum are verified bit by bit.
 
 The index is divided into *cells* by the first positions at which a pair agrees. A cell tallies the
 later positions of its members, so no pair is ever shuffled, and it returns at most one link per member.
+
+A large group of near copies crowds a few cells. These are dealt into blocks, which are first searched on
+their own. That connects nearly the whole group, and only the members left over are then held against the
+other blocks. So a dense group costs work in proportion to its size, and still no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.arrays import expand_ranges, offsets_of, portions, run_sums
-from riskledger.operators.skew import broadcast_if_small, shuffle_width
+from riskledger.operators.components import component_roots
+from riskledger.operators.skew import join_lookup, shuffle_width
 from riskledger.workspace import stage
 
 POSITIONS = 8
-# A cell with more members than two such blocks is searched block pair by block pair, in many tasks.
+# A cell with more members than two such blocks is crowded, and is searched by many tasks.
 BLOCK_SIZE = 1024
 # Cells are handed to tasks in bundles of about this many members.
 BUNDLE_SIZE = 20_000
@@ -44,38 +50,75 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int =
 
     members = fingerprints.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
     members = members.withColumn("cell", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
-    bundles = max(4 * shuffle_width(fingerprints.sparkSession), total * len(masks) // BUNDLE_SIZE)
+    sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+    crowded = stage(sizes.where(F.col("size") > 2 * block_size), "crowded-cells")
+    search = partial(_search_cells, min_shared=min_shared - routing, max_distance=max_distance)
+    if not (crowded_count := crowded.count()):
+        return search(members, total * len(masks))
+
+    members = join_lookup(members, crowded, "cell", crowded_count, "left")
+    in_blocks = members.withColumn("cell", F.xxhash64("cell", _block(F.ceil(F.col("size") / block_size))))
+    first_links = stage(search(in_blocks, total * len(masks)), "links-within-blocks")
+    roots = component_roots(first_links).withColumnRenamed("node", "fingerprint")
+    crowd = members.where(F.col("size").isNotNull()).join(roots, "fingerprint", "left")
+    crowd = stage(crowd.withColumn("root", F.coalesce("root", "fingerprint")), "crowded-members")
+    return first_links.union(search(*open_block_pairs(crowd, block_size)))
+
+
+def open_block_pairs(crowd: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """Make a cell of every two blocks between which a link may be missing; also return the number of rows.
+
+    ``crowd`` is a stored table of members, each with the ``root`` of its component so far. Those of a cell's
+    largest component are *settled*: they get blocks of their own, which are never paired with each other.
+    """
+    components = crowd.groupBy("cell", "root").agg(F.count("*").alias("members"))
+    largest = F.max(F.struct("members", "root"))
+    cells = components.groupBy("cell").agg(
+        largest["root"].alias("main_root"),
+        largest["members"].alias("settled"),
+        (F.sum("members") - largest["members"]).alias("loose"),
+    )
+    cells = stage(cells.where("loose > 0"), "open-cells")
+    loose_blocks, settled_blocks = (F.ceil(F.col(name) / block_size) for name in ("loose", "settled"))
+    all_blocks = loose_blocks + settled_blocks
+    copies = F.col("settled") * loose_blocks + F.col("loose") * (all_blocks - 1)
+    cell_count, row_count = cells.agg(F.count("*"), F.zeroifnull(F.sum(copies))).first()
+
+    is_settled = F.col("root") == F.col("main_root")
+    own = F.when(is_settled, loose_blocks + _block(settled_blocks)).otherwise(_block(loose_blocks))
+    partners = F.array_remove(F.sequence(F.lit(0), F.when(is_settled, loose_blocks).otherwise(all_blocks) - 1), own)
+    paired = join_lookup(crowd, cells, "cell", cell_count).withColumn("partner", F.explode(partners))
+    return paired.withColumn("cell", F.xxhash64("cell", F.least(own, "partner"), F.greatest(own, "partner"))), row_count
+
+
+def _mask(positions: tuple[int, ...]) -> int:
+    return sum(0xFF << 8 * position for position in positions)
+
+
+def _block(block_count: Column) -> Column:
+    """Deal members into blocks, differently in every cell, so that the links of many cells complement each other."""
+    return F.pmod(F.xxhash64("cell", "fingerprint"), block_count)
+
+
+def _search_cells(members: DataFrame, row_count: int, min_shared: int, max_distance: int) -> DataFrame:
+    """Tally and verify the pairs of every cell, and return a spanning forest of each bundle of cells."""
 
     def link(bundle: pa.Table) -> pa.Table:
         values = bundle["fingerprint"].to_numpy()
         nodes, node_of = np.unique(values, return_inverse=True)
         roots = np.arange(len(nodes))
-        for one, other in _tallied_pairs(bundle, min_shared - routing):
+        for one, other in _tallied_pairs(bundle, min_shared):
             close = np.bitwise_count((values[one] ^ values[other]).view(np.uint64)) <= max_distance
             roots = _merged(roots, node_of[one[close]], node_of[other[close]])
         linked = nodes != nodes[roots]
         return pa.table({"one": nodes[linked], "other": nodes[roots[linked]]})
 
-    bundled = _split_crowded(members, block_size).withColumn("bundle", F.pmod("cell", F.lit(bundles)))
-    return bundled.groupBy("bundle").applyInArrow(link, "one long, other long")
-
-
-def _mask(positions: tuple[int, ...]) -> int:
-    return sum(0xFF << 8 * position for position in positions)
-
-
-def _split_crowded(members: DataFrame, block_size: int) -> DataFrame:
-    """Deal each crowded cell into blocks, and make every two of its blocks a cell of their own."""
-    sizes = members.groupBy("cell").count().where(F.col("count") > 2 * block_size)
-    crowded = stage(sizes.select("cell", F.ceil(F.col("count") / block_size).alias("blocks")), "crowded-cells")
-    if not (crowded_count := crowded.count()):
-        return members
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    partners = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
-    paired = members.join(broadcast_if_small(crowded, crowded_count), "cell", "left")
-    paired = paired.withColumn("partner", F.explode_outer(partners))
-    cell = F.xxhash64("cell", F.least(own, "partner"), F.greatest(own, "partner"))
-    return paired.select("fingerprint", "mask", cell.alias("cell"))
+    tasks = shuffle_width(members.sparkSession)
+    bundles = max(4 * tasks, row_count // BUNDLE_SIZE)
+    bundled = members.select("fingerprint", "mask", "cell", F.pmod("cell", F.lit(bundles)).alias("bundle"))
+    # A member is few bytes but much work, so Spark must not merge the tasks by their bytes.
+    spread = bundled.repartition(min(tasks, row_count // BLOCK_SIZE + 1), "bundle")
+    return spread.groupBy("bundle").applyInArrow(link, "one long, other long")
 
 
 def _tallied_pairs(members: pa.Table, min_shared: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
