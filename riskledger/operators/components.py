@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.operators.skew import KeyedRows, KeySpread, broadcast_if_small, is_small
-from riskledger.workspace import checkpoint, stage
+from riskledger.workspace import checkpoint, scratch_tables, stage
 
 ENDS = ("one", "other")
 
@@ -21,12 +21,13 @@ def components(paid: DataFrame, accounts: DataFrame, positives: DataFrame) -> Da
 
     ``component_size`` counts the network's accounts and ``alerted_cnt`` its positives.
     """
-    members = checkpoint(
-        accounts.select("acct")
-        .join(component_roots(paid.select("payer", "payee")).withColumnRenamed("node", "acct"), "acct", "left")
-        .join(positives.select("acct", F.lit(True).alias("alerted")), "acct", "left")
-        .select("acct", F.coalesce("root", "acct").alias("root"), "alerted")
-    )
+    with scratch_tables(paid.sparkSession):
+        members = checkpoint(
+            accounts.select("acct")
+            .join(component_roots(paid.select("payer", "payee")).withColumnRenamed("node", "acct"), "acct", "left")
+            .join(positives.select("acct", F.lit(True).alias("alerted")), "acct", "left")
+            .select("acct", F.coalesce("root", "acct").alias("root"), "alerted")
+        )
     networks = members.groupBy("root").agg(
         F.min("acct").alias("component"), F.count("*").alias("component_size"), F.count("alerted").alias("alerted_cnt")
     )

@@ -141,7 +141,10 @@ def propagate_risk(
         return source_nodes.withColumn("risk", F.lit(amount / source_count))
 
     risk = returned(1.0)
-    with KeyedRows.split(_payment_shares(paid, nodes, node_count), "node").cached() as links:
+    with (
+        scratch_tables(paid.sparkSession),
+        KeyedRows.split(_payment_shares(paid, nodes, node_count), "node").cached() as links,
+    ):
         for _ in range(steps):
             received = checkpoint(
                 links.join(broadcast_if_small(risk, node_count + source_count))

@@ -1,6 +1,7 @@
 """Network measures, checked against plain single-machine algorithms."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from riskledger.operators import network as operators
 from riskledger.operators.components import components
 from riskledger.queries import accounts_sql, network, transfers_sql
 from riskledger.small_tables import small_table
+from riskledger.workspace import shared_folder
 from tests.comparison import rows, run_sql
 
 
@@ -86,3 +88,13 @@ def test_without_sources_nothing_is_reached(spark):
     accounts, nobody = small_table(spark, zip("ab"), "acct string"), small_table(spark, [], "acct string")
     assert rows(operators.hops_from_sources(paid, nobody)) == []
     assert rows(operators.propagate_risk(paid, accounts, nobody)) == [("a", 0), ("b", 0)]
+
+
+def test_loops_delete_the_links_that_their_results_no_longer_read(spark):
+    paid = small_table(spark, [("a", "b"), ("b", "a")], "payer string, payee string")
+    accounts, shared = small_table(spark, zip("ab"), "acct string"), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    networks, risk = components(paid, accounts, accounts), operators.propagate_risk(paid, accounts, accounts, steps=2)
+    assert not [path for path in set(shared.iterdir()) - before if path.name.startswith(("edges-", "shares-"))]
+    assert rows(networks) == [("a", "a", 2, 2), ("b", "a", 2, 2)]
+    assert dict(rows(risk)) == pytest.approx({"a": 0.5, "b": 0.5})
