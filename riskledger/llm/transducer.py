@@ -8,14 +8,16 @@ checks each junction. Subset construction with delayed output makes it determini
 
 from __future__ import annotations
 
-import math
 import struct
 from collections.abc import Callable, Hashable, Mapping
-from itertools import pairwise
+from itertools import repeat
+from operator import add
 from typing import Any
 
 # A table that reaches this size starts afresh, which keeps the transducer under about 150 MB.
 TABLE_SIZE = 600_000
+# The rank of two parts that no merge joins; ids have 32 bits.
+NO_MERGE = 1 << 32
 
 Tokens = tuple[bytes, ...]
 
@@ -84,11 +86,15 @@ class MergeTransducer:
         """Tell whether the merges, applied to the bytes of one or two tokens, arrive at just these tokens."""
         data, rank_of = b"".join(tokens), self._ranks.get
         parts = [data[place : place + 1] for place in range(len(data))]
-        while ranks := [rank_of(left + right, math.inf) for left, right in pairwise(parts)]:
-            if (best := min(ranks)) == math.inf:
-                break
+        ranks = [*map(rank_of, map(add, parts, parts[1:]), repeat(NO_MERGE)), NO_MERGE]
+        while (best := min(ranks)) != NO_MERGE:
             place = ranks.index(best)
-            parts[place] += parts.pop(place + 1)
+            parts[place] = merged = parts[place] + parts.pop(place + 1)
+            del ranks[place]
+            if place:
+                ranks[place - 1] = rank_of(parts[place - 1] + merged, NO_MERGE)
+            if place + 1 < len(parts):
+                ranks[place] = rank_of(merged + parts[place + 1], NO_MERGE)
         return tuple(parts) == tokens
 
     def _pack(self, tokens: Tokens) -> tuple[int, bytes]:
