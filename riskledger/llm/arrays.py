@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -40,6 +41,20 @@ def portions(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*starts.tolist(), len(costs)]))
 
 
+def binary_array(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.LargeBinaryArray:
+    """View ``data`` as the strings into which 64-bit ``offsets`` divide it."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def binary_parts(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Undo `binary_array`: return offsets that start at 0, and the bytes that they divide."""
+    if not len(strings):
+        return np.zeros(1, np.int64), np.zeros(0, np.uint8)
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
 def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash ordered pairs of unsigned 64-bit hashes; the constants are those of SplitMix64."""
     mixed = left * np.uint64(0x9E3779B97F4A7C15) + right

@@ -9,25 +9,23 @@ import base64
 import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.llm.arrays import offsets_of
+from riskledger.llm.arrays import binary_parts, offsets_of
 from riskledger.llm.documents import utf8_text
-from riskledger.llm.pieces import split_pieces
-from riskledger.llm.transducer import LazyTable, MergeTransducer, Utf8Stream
-from riskledger.llm.words import text_slices
-
-# Contractions, words, numbers, symbols and white space; no token spans two such pieces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 300_000
-DECODED_AT_ONCE = 1024
+from riskledger.llm.lockstep import LockstepEncoder
+from riskledger.llm.pieces import SPLIT_PATTERN, Splitter
+from riskledger.llm.transducer import Utf8Stream
+from riskledger.llm.words import SLICE_BYTES, text_slices
+
+DECODED_BYTES_AT_ONCE = 1 << 16
 ROUND_TRIP_COLUMNS = ["token_ids", "ids_sha256", "decoded"]
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -117,23 +115,27 @@ class _Codec:
     """Both directions of a vocabulary, on Arrow arrays."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
-        transducer = MergeTransducer(ranks)
-        self._pattern = regex.compile(pattern)
-        self._ids_of = LazyTable(lambda piece: transducer.encode(piece.encode()), REMEMBERED_PIECES).__getitem__
-        self._spellings = {rank: token for token, rank in ranks.items()}
+        self._splitter, self._encoder = Splitter(pattern), LockstepEncoder(ranks)
+        self._ids = pa.array(ranks.values(), pa.int64())
+        self._spellings = pa.array([*ranks, REPLACEMENT], pa.large_binary())
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
-        pieces = (split_pieces(text, self._pattern) for text in texts.to_pylist())
-        packed = [b"".join(map(self._ids_of, of_text)) for of_text in pieces]
-        offsets = offsets_of([len(ids) // 4 for ids in packed])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+        pieces = self._splitter.split(texts)
+        # Slicing the pieces bounds the working arrays and the new arcs, even within one very long text.
+        encoded = [self._encoder.encode(pieces.values[part]) for part in text_slices(pieces.values, 2 * SLICE_BYTES)]
+        lists = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        return pa.ListArray.from_arrays(_list_offsets(lists)[pieces.offsets], lists.flatten())
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
-        def text_of(ids: np.ndarray) -> str:
-            arrivals = (ids[at : at + DECODED_AT_ONCE].tolist() for at in range(0, len(ids), DECODED_AT_ONCE))
-            return "".join(decode_stream(arrivals, self._spellings))
+        tokens = pc.index_in(lists.flatten().cast(pa.int64()), self._ids).fill_null(len(self._ids))
+        token_offsets, data = binary_parts(self._spellings.take(tokens))
+        bounds = token_offsets[_list_offsets(lists)].tolist()
+        return pa.array((_streamed_text(data[start:end]) for start, end in pairwise(bounds)), pa.string())
+
 
-        return pa.array(map(text_of, _id_lists(lists)), pa.string())
+def _streamed_text(data: np.ndarray) -> str:
+    stream, step = Utf8Stream(), DECODED_BYTES_AT_ONCE
+    return "".join(stream.feed(data[at : at + step].tobytes()) for at in range(0, len(data), step)) + stream.close()
 
 
 def _shared(frame: DataFrame, tokenizer: Tokenizer) -> Broadcast:
@@ -148,5 +150,9 @@ def _codec(shared: Broadcast) -> _Codec:
 
 
 def _id_lists(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    ids, offsets = lists.flatten().fill_null(-1).to_numpy(), _list_offsets(lists)
     return (ids[offsets[row] : offsets[row + 1]] for row in range(len(lists)))
+
+
+def _list_offsets(lists: pa.ListArray) -> np.ndarray:
+    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -7,9 +7,22 @@ change with that package, and tiktoken splits by Unicode 16, so later additions
 from __future__ import annotations
 
 import re
+import sys
 
+import numpy as np
+import pyarrow as pa
 import regex
 
+from riskledger.llm.arrays import binary_array, offsets_of
+from riskledger.llm.words import Words
+
+# Contractions, words, numbers, symbols and white space; no token spans two such pieces.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What follows the apostrophe in that pattern's contractions, and the classes of characters that it tells apart.
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+SYMBOL, LETTER, NUMBER, BLANK = range(4)
+CLASS_RUNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", BLANK: r"\s+"}
+
 # The letters and the numbers that were assigned after Unicode 16.0.
 LATER_LETTERS = (
     r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
@@ -28,9 +41,68 @@ EARLY_BYTES = bytes(range(0xD5))
 NEVER_ASSIGNED = "\uFFFF"
 
 
+class Splitter:
+    """Cut binary texts into the matches of a pattern; bytes that aren't UTF-8 count as U+FFFD.
+
+    Where a match of `SPLIT_PATTERN` starts depends only on the nearest characters, so array operations find
+    them all at once. Any other pattern is matched text by text.
+    """
+
+    def __init__(self, pattern: str = SPLIT_PATTERN) -> None:
+        self._pattern = regex.compile(pattern)
+        self._classes = character_classes() if pattern == SPLIT_PATTERN else None
+
+    def split(self, texts: pa.Array) -> Words:
+        """Return the pieces of each text, in order."""
+        if self._classes is None:
+            matches = [split_pieces(text, self._pattern) for text in texts.to_pylist()]
+            lists = pa.array(matches, pa.large_list(pa.large_binary()))
+            return Words(lists.flatten(), lists.offsets.to_numpy())
+
+        spellings = [text.decode(errors="replace") for text in texts.to_pylist()]
+        joined, text_offsets = "".join(spellings), offsets_of([len(text) for text in spellings])
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        starts = np.flatnonzero(_piece_starts(points, self._classes.take(points), text_offsets))
+        # One more character marks where the last one ends. Every byte but a continuation byte starts a character.
+        data = np.frombuffer(joined.encode() + b" ", np.uint8)
+        byte_starts = np.flatnonzero(data & 0xC0 != 0x80)[starts]
+        return Words(binary_array(byte_starts, data), np.searchsorted(starts, text_offsets))
+
+
+def character_classes() -> np.ndarray:
+    """Return the class of every code point."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    everything = LATER.sub(NEVER_ASSIGNED, points.tobytes().decode("utf-32-le", "surrogatepass"))
+    classes = np.full(len(points), SYMBOL, np.uint8)
+    for kind, runs in CLASS_RUNS.items():
+        for run in regex.finditer(runs, everything):
+            classes[run.start() : run.end()] = kind
+    return classes
+
+
 def split_pieces(utf8: bytes, pattern: regex.Pattern) -> list[str]:
     """Return the matches of a pattern without groups in a text; bytes that aren't UTF-8 count as U+FFFD."""
     text = utf8.decode(errors="replace")
     if utf8.translate(None, EARLY_BYTES) and LATER.search("".join(set(text))):
         return [text[slice(*match.span())] for match in pattern.finditer(LATER.sub(NEVER_ASSIGNED, text))]
     return pattern.findall(text, concurrent=False)
+
+
+def _piece_starts(points: np.ndarray, classes: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Mark the characters of joined texts at which a match of `SPLIT_PATTERN` starts, and the end of the last."""
+    opens_text = np.zeros(len(points) + 1, bool)
+    opens_text[text_offsets] = True
+    starts, blank = opens_text.copy(), classes == BLANK
+    # A run of one class is a piece, which takes in a space before it.
+    starts[1:-1] |= (classes[1:] != classes[:-1]) & (points[:-1] != ord(" "))
+    # White space gives up its last character to whatever follows in the same text.
+    starts[:-2] |= blank[:-1] & ~blank[1:] & ~opens_text[1:-1]
+
+    apostrophes = np.flatnonzero(starts[:-1] & (points == ord("'")))
+    for ending in CONTRACTIONS:
+        found = apostrophes
+        for distance, letter in enumerate(ending, start=1):
+            found = found[~opens_text[found + distance]]
+            found = found[points[found + distance] == ord(letter)]
+        starts[found + 1], starts[found + 1 + len(ending)] = False, True
+    return starts

@@ -61,17 +61,28 @@ class MergeTransducer:
             if length:
                 done += length
                 output.append(ids)
-        output.append(self._outputs[self._paths[piece[done:]]][1])
+        output.append(self.packed_ids(self.final_tokens(piece[done:])))
         return b"".join(output)
 
+    def certain_tokens(self, pending: bytes) -> Tokens:
+        """Determinise one arc, given as the bytes of its state followed by its input byte, and return its output."""
+        guesses = [self._paths[pending[:begun]] for begun in range(len(pending)) if pending[begun:] in self._prefixes]
+        return _common_start(guesses)
+
+    def final_tokens(self, pending: bytes) -> Tokens:
+        """Return what a state emits when the input ends."""
+        return self._paths[pending]
+
+    def packed_ids(self, tokens: Tokens) -> bytes:
+        """Return the ids of tokens as little-endian unsigned 32-bit integers."""
+        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
+
     def longest_lookahead(self) -> int:
         """Return the most bytes that were pending on any arc in the table."""
         return max(map(len, self._arcs), default=0)
 
     def _build_arc(self, pending: bytes) -> tuple[int, bytes]:
-        """Determinise one arc, given as the bytes of its state followed by its input byte."""
-        guesses = [self._paths[pending[:begun]] for begun in range(len(pending)) if pending[begun:] in self._prefixes]
-        return self._outputs[_common_start(guesses)]
+        return self._outputs[self.certain_tokens(pending)]
 
     def _find_path(self, data: bytes) -> Tokens:
         """Find the only path of the nondeterministic machine that reads ``data`` and ends with a token."""
@@ -99,7 +110,7 @@ class MergeTransducer:
 
     def _pack(self, tokens: Tokens) -> tuple[int, bytes]:
         """Return how many input bytes the tokens cover, and their ids."""
-        return sum(map(len, tokens)), struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
+        return sum(map(len, tokens)), self.packed_ids(tokens)
 
 
 def _common_start(sequences: list[Tokens]) -> Tokens:

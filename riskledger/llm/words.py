@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from riskledger.llm.arrays import offsets_of, portions
+from riskledger.llm.arrays import binary_array, offsets_of, portions
 
 # Working arrays take some tens of bytes per word, so a task handles about this much text at a time.
 SLICE_BYTES = 1 << 20
@@ -53,7 +53,7 @@ class Words:
         in_word = _is_outside(data, separators)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
         starts, ends = edges[0::2], edges[1::2]
-        values = _binary_array(offsets_of(ends - starts), data.translate(None, separators))
+        values = binary_array(offsets_of(ends - starts), data.translate(None, separators))
         text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
         return cls(values, np.searchsorted(starts, text_starts))
 
@@ -93,7 +93,7 @@ class Words:
         values, kept = np.frombuffer(data, np.uint8), _is_outside(data, marks).copy()
         kept[1:] |= values[1:] != values[:-1]
         kept[starts[:-1]] = True
-        return Words(_binary_array(offsets_of(kept)[starts], values[kept]), self.offsets)
+        return Words(binary_array(offsets_of(kept)[starts], values[kept]), self.offsets)
 
     def joined(self) -> pa.LargeBinaryArray:
         """Join each text's words by single spaces."""
@@ -103,7 +103,3 @@ class Words:
 
 def _is_outside(data: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(value not in members for value in range(256))), np.bool_)
-
-
-def _binary_array(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.LargeBinaryArray:
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import struct
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -13,12 +16,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskledger.llm import bpe, queries
-from riskledger.llm.pieces import split_pieces
+from riskledger.llm.lockstep import LONGEST_IN_STEP, LockstepEncoder
+from riskledger.llm.pieces import BLANK, LETTER, NUMBER, Splitter, character_classes, split_pieces
 from riskledger.llm.transducer import MergeTransducer, Utf8Stream
 from riskledger.small_tables import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, sha256, stored_rows
 
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
+# Parts of texts around which the split pattern decides, and two byte strings that are corrupted on purpose.
+DECISIVE = [*"'''   \n\x1c\x85\u3000stmdrevlSé語1²!€\u0558😀", "re", "ve", "ll"]
+FRAGMENTS = [*map(str.encode, DECISIVE), b"\xff", b"\xe2\x82"]
+
+
+@pytest.fixture(scope="module")
+def splitter():
+    return Splitter()
 
 
 @pytest.fixture(scope="module")
@@ -48,12 +60,28 @@ def test_odd_rows_encode_like_the_library_and_decode_exactly(spark, tokenizer, e
         assert bag(coded, "doc_id", "token_ids", "decoded", "salt") == expected
 
 
-@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
-def test_every_character_is_in_the_same_classes_as_in_the_library(character_class):
+@pytest.mark.parametrize(("character_class", "kind"), [(r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", BLANK)])
+def test_every_character_is_in_the_same_classes_as_in_the_library(character_class, kind):
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     library = tiktoken.Encoding("test", pat_str=character_class, mergeable_ranks=SINGLE_BYTES, special_tokens={})
     members = bytes(library.encode_ordinary(everything)).decode()
     assert set(split_pieces(everything.encode(), regex.compile(character_class))) == set(members)
+    assert set(map(chr, np.flatnonzero(character_classes() == kind))) == set(members)
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=10).map(b"".join), max_size=5))
+def test_texts_split_together_give_the_matches_of_each(splitter, texts):
+    pieces = splitter.split(pa.array(texts, pa.binary()))
+    found = [pieces.values[start:end].cast(pa.large_string()).to_pylist() for start, end in pairwise(pieces.offsets)]
+    assert found == [split_pieces(text, regex.compile(bpe.SPLIT_PATTERN)) for text in texts]
+
+
+def test_another_pattern_is_followed(spark, tokenizer):
+    pattern, texts = r"\p{N}{1,3}|\P{N}+", ["it's 1234567 €", "", "  two\n\nlines "]
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    coded = bpe.round_trip(documents(spark, enumerate(texts)), bpe.Tokenizer(tokenizer.ranks, pattern))
+    assert bag(coded, "decoded", "token_ids") == Counter((text, tuple(library.encode_ordinary(text))) for text in texts)
 
 
 def test_letters_and_numbers_of_later_unicode_releases_are_split_as_symbols(spark, tokenizer, expected_ids):
@@ -95,6 +123,26 @@ def test_transducer_follows_any_ranks_even_with_tiny_tables(tokens, piece):
     assert MergeTransducer(ranks, table_size=64).encode(piece.encode()) == packed(library_encoder(ranks)(piece))
 
 
+@settings(max_examples=150, deadline=None)
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=4), unique=True),
+    st.lists(st.text("abc", min_size=1, max_size=40)),
+    st.sampled_from([4, 4096]),
+)
+def test_pieces_in_lockstep_follow_any_ranks_even_with_tiny_tables(tokens, pieces, table_size):
+    ranks = SINGLE_BYTES | {token.encode(): 256 + 7 * place for place, token in enumerate(tokens)}
+    encoder, expected = LockstepEncoder(ranks, table_size), library_encoder(ranks)
+    for batch in (pieces, ["cab" * LONGEST_IN_STEP, *pieces[::-1], *pieces]):
+        assert encoder.encode(pa.array(batch, pa.large_binary())).to_pylist() == [*map(expected, batch)]
+
+
+def test_a_text_of_several_slices_encodes_whole(spark, tokenizer, expected_ids):
+    text = " ".join(f"wörd{number % 977}'s €" for number in range(200_000))
+    coded = bpe.round_trip(documents(spark, [(1, text)]), tokenizer)
+    digests = coded.select("ids_sha256", F.sha2("decoded", 256)).first()
+    assert tuple(digests) == (sha256(packed(expected_ids(text))), sha256(text))
+
+
 def test_lookahead_does_not_grow_with_the_input(tokenizer):
     transducer = MergeTransducer(tokenizer.ranks)
     for piece in (b"a" * 50_000, b"ha" * 50_000, b"." * 50_000):
