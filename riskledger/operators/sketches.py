@@ -17,6 +17,8 @@ from riskledger.settings import AMOUNT_QUANTILE, CAP_QUANTILES, FLAG_RATE, WINDO
 
 # A counterparty sketch keeps about 2 ** 14 hashes: exact below that, within about 0.8% above.
 SKETCH_BITS = 14
+# More sketches take longer to merge; with fewer, a lost task has more of the table to read again.
+SKETCHES_PER_CORE = 8
 
 
 def estimate_amount_cap(transfers: DataFrame, quantile: float = AMOUNT_QUANTILE, rank_error: float = 1e-4) -> DataFrame:
@@ -113,10 +115,10 @@ def estimate_counterparties(daily: DataFrame, window_days: int = WINDOW_DAYS) ->
 
 
 def _few_parts(rows: DataFrame) -> DataFrame:
-    """Have each core fill one sketch, so that the number to merge doesn't grow with the table."""
+    """Have each core fill a few sketches, so that the number to merge doesn't grow with the table."""
     spark = rows.sparkSession
     # Before executors have been allocated, the shuffle width is the better guess at the cluster's size.
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_width(spark)))
+    return rows.coalesce(SKETCHES_PER_CORE * max(spark.sparkContext.defaultParallelism, shuffle_width(spark)))
 
 
 def _quantile(value: Column, levels: Column | float | list[float], rank_error: float) -> Column:
