@@ -5,6 +5,8 @@ Everything goes below the shared folder that the cluster names in ``spark.checkp
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -25,7 +27,8 @@ _scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", defau
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and point Spark's checkpoints at it.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder, which is
+    deleted when the program ends.
     """
     context = spark.sparkContext
     configured = (spark.conf.get(CHECKPOINT_SETTING, None) or "").rstrip("/")
@@ -38,7 +41,9 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None:
             if not context.master.startswith("local"):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="riskledger-"))
+            temporary = tempfile.mkdtemp(prefix="riskledger-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
         return context.getCheckpointDir()
 
 
@@ -47,6 +52,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Yield an unused path in the shared folder, and delete what the block wrote there when it ends."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        _delete(spark, path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
@@ -73,8 +88,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
         yield keep
     finally:
         _scratch_paths.reset(outer)
-        for location in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        for path in made:
+            _delete(spark, path)
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -94,3 +109,8 @@ def _stage(made: list[str] | None, frame: DataFrame, purpose: str, options: Mapp
     if made is not None:
         made.append(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def _delete(spark: SparkSession, own_path: str) -> None:
+    location = spark._jvm.org.apache.hadoop.fs.Path(own_path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)

@@ -1,6 +1,7 @@
 """Plans that must hold on large, skewed tables and on a cluster."""
 
 import re
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskledger.operators.ordering import number_rows
-from riskledger.operators.skew import HOT_KEY_SETTING, KeyedRows, KeySpread
+from riskledger.operators.sketches import SKETCHES_PER_CORE, estimate_amount_cap
+from riskledger.operators.skew import HOT_KEY_SETTING, KeyedRows, KeySpread, shuffle_width
 from riskledger.queries import accounts, features, files, scaling, scores, transfers, windows
+from riskledger.sources.csv_output import write_single_csv
 from riskledger.workspace import CHECKPOINT_SETTING, checkpoint, scratch_tables, shared_folder, stage
 from tests.comparison import assert_same_rows
 
@@ -112,6 +115,30 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_temporary_shared_folder_goes_when_the_program_ends(monkeypatch):
+    folders, at_exit = [None], []
+    monkeypatch.setattr("atexit.register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    temporary = Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context)))
+    assert temporary.is_dir()
+    for action in at_exit:
+        action()
+    assert not temporary.exists()
+
+
+def test_a_single_file_leaves_no_parts_behind(spark, tmp_path):
+    write_single_csv(spark.range(0, 4, 1, 3), str(tmp_path / "ids.csv"))
+    assert (tmp_path / "ids.csv").read_text("utf-8-sig").split() == ["id", "0", "1", "2", "3"]
+    assert not list(Path(shared_folder(spark)).glob("csv-parts-*"))
+
+
+def test_sketches_are_several_per_core_but_do_not_grow_with_the_table(spark, plan_of):
+    parts = SKETCHES_PER_CORE * max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+    estimate = estimate_amount_cap(spark.range(1, 200_001, 1, 3 * parts).selectExpr("double(id) AS txn_amt"))
+    assert f"Coalesce {parts}\n" in plan_of(estimate)
+    assert estimate.first().cap == pytest.approx(199_000, abs=20)
+
+
 def test_scratch_tables_go_and_kept_ones_stay(spark):
     def stored():
         return sorted(path.name.split("-")[1] for path in Path(shared_folder(spark)).glob("trial-*"))
