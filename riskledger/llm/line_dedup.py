@@ -10,14 +10,14 @@ from riskledger.llm.frames import bind
 from riskledger.llm.suffix_array import SuffixArray
 from riskledger.workspace import release_shuffles, scratch_tables, stage
 
-MIN_LINES = 1
-# Blank lines, braces and short replies repeat by chance; they go only as part of a longer run.
-MIN_CHARS = 20
 RUNS = "array<struct<first: int, end: int>>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Delete each run of `repeated_runs` that has at least ``min_lines`` lines and ``min_chars`` characters.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
+    """Delete each run of `repeated_runs` that holds any text, however short.
+
+    Empty lines only set paragraphs apart, so they go only as part of such a run. A caller who wants to
+    spare short runs can ask for at least ``min_lines`` lines and ``min_chars`` characters.
 
     Line feeds separate lines and aren't counted as characters. Every row stays and gains ``n_lines``,
     ``n_removed``, ``removed_runs`` and ``kept_text``, which replace columns of those names. A null text counts

@@ -9,7 +9,7 @@ from os.path import commonprefix
 import pytest
 
 from riskledger.llm import queries
-from riskledger.llm.line_dedup import MIN_CHARS, remove_repeated_lines
+from riskledger.llm.line_dedup import remove_repeated_lines
 from riskledger.llm.suffix_array import SuffixArray
 from riskledger.small_tables import small_table
 from tests.llm.corpora import bag, documents, stored_rows
@@ -60,6 +60,12 @@ def test_short_lines_go_only_as_part_of_a_long_run(spark):
     assert cleaned.where("doc_id = 2").first().kept_text == "bb\nx\naa\nbb\ny"
 
 
+def test_a_short_footer_stays_only_in_its_first_document(spark):
+    rows = [(number, f"title {number}\n\nbody {number}\nTop") for number in range(30)] + [(30, "}\nown\n}")]
+    kept = [rows[0], *((number, f"title {number}\n\nbody {number}") for number in range(1, 30)), (30, "}\nown")]
+    assert bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "kept_text") == Counter(kept)
+
+
 def test_odd_rows(spark):
     unique = "\n".join(f"line {number}" for number in range(50_000))
     cases = [
@@ -81,6 +87,6 @@ def test_empty_table(spark):
 
 
 def test_report(spark, small_tables):
-    expected = Counter(expected_texts(stored_rows(spark, small_tables), 1, MIN_CHARS))
+    expected = Counter(expected_texts(stored_rows(spark, small_tables), 1, 1))
     assert any(row[2] for row in expected)
     assert bag(queries.repeated_line_removal(spark, small_tables), "doc_id", "n_lines", "n_removed", "text") == expected
