@@ -66,7 +66,7 @@ def export_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
     The result also lists the trees that were grown after the best one. The session's tree limit doesn't apply.
     """
-    settings, train = ScoringSettings(BoostingSettings(trees_per_pass=1)), _train(spark, folder)
+    settings, train = ScoringSettings(), _train(spark, folder)
     examples = with_weights(with_every_nth_held_out(model_inputs(train), settings.folds), settings.unlabeled_weight)
     held_out = F.col("held_out")
     fit = fit_early_stopped(examples.where(~held_out), examples.where(held_out), settings.boosting, settings.seed)

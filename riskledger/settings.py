@@ -46,10 +46,7 @@ class BoostingSettings:
         feature_fraction: Share of the features that each tree may use.
         max_bins: Candidate thresholds per feature.
         patience: Trees in a row without a better held-out AUC before training stops.
-        shard_rows: About the most accounts that one task holds. A tree's splits are chosen on one
-            such random shard; its leaves are counted and valued on all accounts.
-        trees_per_pass: Trees whose leaves are valued in one pass over the shards. Within a pass, a
-            shard goes by its own estimate of the earlier trees, so only 1 gives exact Newton steps.
+        shard_rows: About the most accounts that one task holds. It has no effect on the model.
     """
 
     max_trees: int = 2000
@@ -60,11 +57,10 @@ class BoostingSettings:
     max_bins: int = 32
     patience: int = 100
     shard_rows: int = 100_000
-    trees_per_pass: int = 100
 
     def __post_init__(self) -> None:
-        if min(self.max_trees, self.patience, self.shard_rows, self.trees_per_pass) < 1:
-            raise ValueError("max_trees, patience, shard_rows and trees_per_pass must be at least 1")
+        if min(self.max_trees, self.patience, self.shard_rows) < 1:
+            raise ValueError("max_trees, patience and shard_rows must be at least 1")
 
 
 @dataclass(frozen=True)

@@ -101,11 +101,19 @@ def test_a_fit_on_many_shards_does_not_depend_on_the_cluster(examples, configure
     assert pairwise_auc([label for _, label in rows(examples, "acct", "label")], [score for _, score in fits[0]]) > 0.9
 
 
-def test_one_pass_for_many_trees_comes_close_to_exact_steps(examples):
-    settings = replace(BOOSTING, max_trees=30)
-    quick, exact = (fit_boosted(examples, replace(settings, trees_per_pass=size), seed=1) for size in (100, 1))
-    scored = exact.score(quick.score(examples, "quick"), "exact").toPandas()
-    assert (scored.quick - scored.exact).abs().mean() < 0.05 * scored.exact.std()
+def test_many_shards_give_exactly_the_splits_and_steps_of_the_whole_table(examples):
+    settings = replace(BOOSTING, max_trees=3)
+    whole, sharded = (fit_boosted(examples, replace(settings, shard_rows=size), seed=1) for size in (100_000, 200))
+    assert examples.count() > 200
+    assert (whole.trees["left"][:, 0] > 0).all()
+    assert sharded.trees.tolist() == whole.trees.tolist()
+
+
+def test_a_split_is_found_that_needs_every_account(spark):
+    accounts = spark.range(80).selectExpr("string(id) acct", "int(id >= 40) label", "array(float(id >= 40)) inputs")
+    settings = replace(BOOSTING, max_trees=4, max_depth=1, min_rows_per_leaf=40)
+    trees = fit_boosted(accounts, settings, seed=1).trees
+    assert trees["rows"].tolist() == [[80, 40, 40]] * 4
 
 
 def test_a_saved_model_scores_the_same(spark, examples, model, tmp_path):
