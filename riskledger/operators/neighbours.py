@@ -1,8 +1,8 @@
 """Find the accounts whose features lie nearest to those of others.
 
-The candidates are clustered into *cells*, and an account is compared only with the candidates of the
-cells whose centres are nearest to it. Crowded cells are split into blocks on both sides, so a task
-always compares two blocks of bounded size.
+The candidates are clustered into *cells*. An account is compared with the candidates of the cells whose
+centres are nearest to it, and then with those of every other cell that could still hold a nearer one.
+Crowded cells are split into blocks on both sides, so a task always compares two blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from riskledger.workspace import checkpoint
 
 CELL_SIZE = 256
 MAX_CELLS = 4_096
-# An account visits this many cells for every square root of their number.
+# An account first visits this many cells for every square root of their number.
 PROBE_FACTOR = 3
 BLOCK_SIZE = 2_048
+# Share of the squared lengths by which a squared distance is lowered, so that rounding never rules a cell out.
+ROUNDING_SLACK = 1e-12
 
 
 def standardised(table: FeatureTable, like: FeatureTable) -> DataFrame:
@@ -44,14 +46,27 @@ def nearest_accounts(
 ) -> DataFrame:
     """Give each ``acct`` its nearest candidates by ``vector``, never itself: ``match_no``, ``other``, ``distance``.
 
-    Distances are exact. Up to nine cells, every cell is visited; with more, a near candidate in an
-    unvisited cell may give way to a slightly farther one.
+    The search is exact: a cell is skipped only if the distance to its centre, less its radius, exceeds
+    the distance of the last match found so far.
     """
     candidates = checkpoint(candidates.select("acct", "vector"))
     centres = _centres(candidates, min(math.ceil(candidates.count() / cell_size), MAX_CELLS))
     probes = max(matches + 1, math.ceil(PROBE_FACTOR * math.sqrt(len(centres))))
     hosts = checkpoint(candidates.withColumn("cell", F.explode(_nearest_cells(centres, 1))))
     guests = checkpoint(accounts.select("acct", "vector", _nearest_cells(centres, probes).alias("cells")))
+    found = _best(_compare(guests, hosts, matches, block_size), matches)
+    if probes >= len(centres):
+        return found
+
+    found = checkpoint(found)
+    bounded = guests.join(found.where(F.col("match_no") == matches).select("acct", "distance"), "acct", "left")
+    in_reach = _cells_in_reach(centres, _radii(hosts, centres), F.coalesce("distance", F.lit(math.inf)))
+    guests = checkpoint(bounded.select("acct", "vector", F.array_except(in_reach, "cells").alias("cells")))
+    return _best(found.drop("match_no").unionByName(_compare(guests, hosts, matches, block_size)), matches)
+
+
+def _compare(guests: DataFrame, hosts: DataFrame, matches: int, block_size: int) -> DataFrame:
+    """Pair each guest with its nearest hosts in every block of its ``cells``."""
     guests = guests.select("acct", "vector", F.explode("cells").alias("cell"))
 
     def block_counts(side: DataFrame, name: str) -> DataFrame:
@@ -66,7 +81,10 @@ def nearest_accounts(
     pair = ["cell", "host_block", "guest_block"]
     left, right = dealt(guests, "guest_block", "host_block"), dealt(hosts, "host_block", "guest_block")
     blocks = left.groupBy(*pair).cogroup(right.groupBy(*pair))
-    near = blocks.applyInArrow(_nearest_in_blocks(matches + 1), "acct string, other string, distance double")
+    return blocks.applyInArrow(_nearest_in_blocks(matches + 1), "acct string, other string, distance double")
+
+
+def _best(near: DataFrame, matches: int) -> DataFrame:
     match_no = F.row_number().over(Window.partitionBy("acct").orderBy("distance", "other"))
     ranked = near.where("acct <> other").select("acct", match_no.alias("match_no"), "other", "distance")
     return ranked.where(F.col("match_no") <= matches)
@@ -92,6 +110,37 @@ def _nearest_cells(centres: np.ndarray, count: int) -> Column:
     return cells.asNondeterministic()("vector")
 
 
+def _radii(hosts: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Return the distance from each centre to its farthest host; minus infinity for an empty cell."""
+
+    @F.arrow_udf("double")
+    def from_centre(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(_matrix(vectors) - centres[cells.to_numpy()], axis=1))
+
+    radii = np.full(len(centres), -np.inf)
+    distances = hosts.select("cell", from_centre("vector", "cell").alias("distance"))
+    for cell, radius in distances.groupBy("cell").max("distance").collect():
+        radii[cell] = radius
+    return radii
+
+
+def _cells_in_reach(centres: np.ndarray, radii: np.ndarray, reach: Column) -> Column:
+    """List the cells that may hold a host within ``reach`` of ``vector``."""
+
+    def reached(points: np.ndarray, limits: np.ndarray) -> pa.Array:
+        lengths = (points * points).sum(axis=1)[:, None] + (centres * centres).sum(axis=1)
+        distances = np.sqrt(np.maximum((1 - ROUNDING_SLACK) * lengths - 2 * points @ centres.T, 0))
+        point, cell = np.nonzero((distances - radii <= limits[:, None]) & (radii >= 0))
+        return pa.ListArray.from_arrays(np.searchsorted(point, np.arange(len(points) + 1)), cell.astype(np.int16))
+
+    @F.arrow_udf("array<short>")
+    def cells(vectors: pa.Array, limits: pa.Array) -> pa.Array:
+        parts = (slice(at, at + BLOCK_SIZE) for at in range(0, len(vectors), BLOCK_SIZE))
+        return pa.concat_arrays([reached(_matrix(vectors[part]), limits[part].to_numpy()) for part in parts])
+
+    return cells.asNondeterministic()("vector", reach).cast("array<long>")
+
+
 def _nearest_in_blocks(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         if not (guests.num_rows and hosts.num_rows):

@@ -42,6 +42,16 @@ def test_many_cells_and_blocks_stay_close_to_the_true_neighbours(spark, sides):
     assert np.mean([distance <= 1.05 * best[acct][no - 1] + 1e-6 for acct, no, _, distance in found]) > 0.97
 
 
+def test_many_candidates_are_searched_exactly(spark):
+    vectors = np.random.default_rng(1).normal(size=(10_000, 20))
+    named = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    found = rows(nearest_accounts(small_table(spark, named[:200], SCHEMA), small_table(spark, named, SCHEMA), 5))
+    nearest = (np.argsort(np.linalg.norm(vectors - own, axis=1))[1:6] for own in vectors[:200])
+    expected = {(str(acct), str(other)): no for acct, row in enumerate(nearest) for no, other in enumerate(row, 1)}
+    assert sum((acct, other) in expected for acct, _, other, _ in found) == len(found) == 1_000
+    assert {(acct, other): no for acct, no, other, _ in found} == expected
+
+
 def test_fewer_candidates_than_matches(spark):
     accounts = small_table(spark, [("a", [0.0, 0.0]), ("b", [3.0, 4.0])], SCHEMA)
     assert rows(nearest_accounts(accounts, accounts, 5)) == [("a", 1, "b", 5), ("b", 1, "a", 5)]
