@@ -3,6 +3,7 @@
 import pytest
 
 from riskledger.operators.backfill import rolling_features
+from riskledger.operators.features import compare_windows
 from riskledger.operators.ledger import account_ledger
 from riskledger.operators.skew import HOT_KEY_SETTING
 
@@ -30,3 +31,11 @@ def assert_spread_out(result, row_count):
 
 def test_rolling_features(transfers):
     assert_spread_out(rolling_features(account_ledger(transfers)), 1_400)
+
+
+def test_compared_windows(spark, configure, transfers):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = spark.range(1_400).selectExpr("string(id) AS acct", "6 AS event_day", "0 AS label")
+    compared = compare_windows(account_ledger(transfers), keys, [7, 30])
+    assert ", 14), REPARTITION_BY_NUM" in compared._jdf.queryExecution().executedPlan().toString()
+    assert compared.where("tx_cnt = 1").count() == 2_800
