@@ -3,8 +3,8 @@
 import pytest
 
 from riskledger.operators.backfill import rolling_features
-from riskledger.operators.features import compare_windows
-from riskledger.operators.ledger import account_ledger
+from riskledger.operators.features import compare_windows, latest_features
+from riskledger.operators.ledger import Vocabulary, account_ledger
 from riskledger.operators.skew import HOT_KEY_SETTING
 
 TASK_ROWS = 100
@@ -39,3 +39,9 @@ def test_compared_windows(spark, configure, transfers):
     compared = compare_windows(account_ledger(transfers), keys, [7, 30])
     assert ", 14), REPARTITION_BY_NUM" in compared._jdf.queryExecution().executedPlan().toString()
     assert compared.where("tx_cnt = 1").count() == 2_800
+
+
+def test_latest_features_of_listed_accounts(spark, configure, transfers):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    listed = spark.range(1_400).selectExpr("string(id) AS acct")
+    assert_spread_out(latest_features(account_ledger(transfers), listed, Vocabulary((), ())).frame, 1_400)
