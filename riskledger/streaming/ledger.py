@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskledger.operators.ledger import ledger_rows
+from riskledger.operators.ledger import account_ledger, ledger_rows
 from riskledger.operators.measures import FLOW_TOTALS, named_measures, summarise
 from riskledger.sources.batch_table import BatchTable, summed
 from riskledger.streaming.job import StreamJob
@@ -48,6 +48,6 @@ class BurstWatch(StreamJob):
         return transfers.writeStream.foreachBatch(self._apply)
 
     def _apply(self, transfers: DataFrame, batch_id: int) -> None:
-        timed = ledger_rows(transfers).dropna(subset="min5_bin")
-        intervals = summarise(timed, INTERVAL_KEY, named_measures(FLOW_TOTALS))
+        timed = account_ledger(transfers).transform(lambda rows: rows.dropna(subset="min5_bin"))
+        intervals = timed.aggregate(lambda rows: summarise(rows, INTERVAL_KEY, named_measures(FLOW_TOTALS)))
         self._intervals.write(batch_id, intervals)

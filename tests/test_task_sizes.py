@@ -1,11 +1,15 @@
 """Aggregations whose tasks must not grow with the table."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskledger.operators.backfill import rolling_features
 from riskledger.operators.features import compare_windows, latest_features
 from riskledger.operators.ledger import Vocabulary, account_ledger
 from riskledger.operators.skew import HOT_KEY_SETTING
+from riskledger.sources.tables import TRANSFER_SCHEMA
+from riskledger.streaming.arrivals import read_arrivals
+from riskledger.streaming.ledger import BurstWatch
 
 TASK_ROWS = 100
 
@@ -45,3 +49,11 @@ def test_latest_features_of_listed_accounts(spark, configure, transfers):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     listed = spark.range(1_400).selectExpr("string(id) AS acct")
     assert_spread_out(latest_features(account_ledger(transfers), listed, Vocabulary((), ())).frame, 1_400)
+
+
+def test_bursts(spark, transfers, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), BurstWatch(spark, str(tmp_path / "job"), min_transfers=2)
+    for _ in range(2):
+        transfers.coalesce(1).write.mode("append").parquet(inbox)
+    assert_spread_out(job.catch_up(read_arrivals(spark, inbox, TRANSFER_SCHEMA, files_per_batch=1)), 1_400)
+    assert max(pq.read_metadata(part).num_rows for part in (tmp_path / "job").rglob("*.parquet")) < 2 * TASK_ROWS
