@@ -102,11 +102,14 @@ def quarantine_rejected(transfers: DataFrame, folder: str) -> None:
 def repeated_transfers(transfers: DataFrame) -> DataFrame:
     """List the transfers that occur more than once, in the same delivery or in different ones."""
     content = [name for name in transfers.columns if name != "load_day"]
-    groups = transfers.groupBy(*content).agg(
+    totals = [
         F.count("*").alias("copies"),
         F.min("load_day").alias("first_load_day"),
         F.max("load_day").alias("last_load_day"),
-    )
+    ]
+    # Most transfers occur once, so only those with very many copies are counted ahead of the shuffle.
+    by_content = KeyedRows.split(transfers.withColumn("_digest", F.hash(*content)), "_digest")
+    groups = by_content.aggregate(lambda rows: rows.groupBy("_digest", *content).agg(*totals)).drop("_digest")
     return groups.where("copies > 1")
 
 

@@ -6,6 +6,7 @@ import pytest
 from riskledger.operators.backfill import rolling_features
 from riskledger.operators.features import compare_windows, latest_features
 from riskledger.operators.ledger import Vocabulary, account_ledger
+from riskledger.operators.quality import repeated_transfers
 from riskledger.operators.skew import HOT_KEY_SETTING
 from riskledger.sources.tables import TRANSFER_SCHEMA
 from riskledger.streaming.arrivals import read_arrivals
@@ -57,3 +58,13 @@ def test_bursts(spark, transfers, tmp_path):
         transfers.coalesce(1).write.mode("append").parquet(inbox)
     assert_spread_out(job.catch_up(read_arrivals(spark, inbox, TRANSFER_SCHEMA, files_per_batch=1)), 1_400)
     assert max(pq.read_metadata(part).num_rows for part in (tmp_path / "job").rglob("*.parquet")) < 2 * TASK_ROWS
+
+
+def test_repeated_transfers(transfers):
+    assert_spread_out(repeated_transfers(transfers.union(transfers)), 700)
+
+
+def test_equal_amounts_are_copies_whatever_their_bits(spark):
+    amounts = "explode(array(0D, -0D, double('NaN'), -double('NaN'), null, null)) AS txn_amt"
+    groups = repeated_transfers(spark.sql(f"SELECT 1 AS load_day, {amounts}")).collect()
+    assert [group.copies for group in groups] == [2, 2, 2]
