@@ -5,6 +5,7 @@ import pytest
 
 from riskledger.operators.backfill import rolling_features
 from riskledger.operators.features import compare_windows, latest_features
+from riskledger.operators.keys import account_activity
 from riskledger.operators.ledger import Vocabulary, account_ledger
 from riskledger.operators.quality import repeated_transfers
 from riskledger.operators.skew import HOT_KEY_SETTING
@@ -68,3 +69,8 @@ def test_equal_amounts_are_copies_whatever_their_bits(spark):
     amounts = "explode(array(0D, -0D, double('NaN'), -double('NaN'), null, null)) AS txn_amt"
     groups = repeated_transfers(spark.sql(f"SELECT 1 AS load_day, {amounts}")).collect()
     assert [group.copies for group in groups] == [2, 2, 2]
+
+
+def test_activity_of_the_busy_accounts(spark, transfers):
+    busy = spark.range(1_000).selectExpr("string(id) AS acct")
+    assert_spread_out(account_activity(account_ledger(transfers).restrict(busy)), 1_000)
