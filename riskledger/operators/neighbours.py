@@ -1,8 +1,9 @@
 """Find the accounts whose features lie nearest to those of others.
 
-The candidates are clustered into *cells*. An account is compared with the candidates of the cells whose
-centres are nearest to it, and then with those of every other cell that could still hold a nearer one.
-Crowded cells are split into blocks on both sides, so a task always compares two blocks of bounded size.
+The candidates are clustered into *cells*, and both sides are cut into large blocks of bounded size. A task
+gets one block of each side. It compares an account with the cell whose centre is nearest, and then with
+every other cell that could still hold a nearer candidate. So a vector is shuffled once per block of the
+other side, however many cells it visits.
 """
 
 from __future__ import annotations
@@ -12,20 +13,24 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskledger.operators.feature_table import FeatureTable
+from riskledger.operators.ordering import number_rows
 from riskledger.settings import SEED
 from riskledger.workspace import checkpoint
 
 CELL_SIZE = 256
 MAX_CELLS = 4_096
-# An account first visits this many cells for every square root of their number.
-PROBE_FACTOR = 3
-BLOCK_SIZE = 2_048
+BLOCK_SIZE = 131_072
+# Within a task, at most this many rows of each side are compared at once.
+ROWS_AT_ONCE = 2_048
+# Spare partitions make it rare for several pairs of blocks to hash to one task.
+TASKS_PER_PAIR = 4
 # Share of the squared lengths by which a squared distance is lowered, so that rounding never rules a cell out.
 ROUNDING_SLACK = 1e-12
 
@@ -46,47 +51,35 @@ def nearest_accounts(
 ) -> DataFrame:
     """Give each ``acct`` its nearest candidates by ``vector``, never itself: ``match_no``, ``other``, ``distance``.
 
-    The search is exact: a cell is skipped only if the distance to its centre, less its radius, exceeds
-    the distance of the last match found so far.
+    The search is exact: a cell is skipped only if its radius or its border with a nearer cell puts all of
+    it farther away than the last match found so far.
     """
-    candidates = checkpoint(candidates.select("acct", "vector"))
+    candidates, guests = (checkpoint(side.select("acct", "vector").dropna()) for side in (candidates, accounts))
     centres = _centres(candidates, min(math.ceil(candidates.count() / cell_size), MAX_CELLS))
-    probes = max(matches + 1, math.ceil(PROBE_FACTOR * math.sqrt(len(centres))))
-    hosts = checkpoint(candidates.withColumn("cell", F.explode(_nearest_cells(centres, 1))))
-    guests = checkpoint(accounts.select("acct", "vector", _nearest_cells(centres, probes).alias("cells")))
-    found = _best(_compare(guests, hosts, matches, block_size), matches)
-    if probes >= len(centres):
-        return found
+    hosts = number_rows(checkpoint(candidates.withColumn("cell", _nearest_cell(centres))), ["cell", "acct"], "seat")
 
-    found = checkpoint(found)
-    bounded = guests.join(found.where(F.col("match_no") == matches).select("acct", "distance"), "acct", "left")
-    in_reach = _cells_in_reach(centres, _radii(hosts, centres), F.coalesce("distance", F.lit(math.inf)))
-    guests = checkpoint(bounded.select("acct", "vector", F.array_except(in_reach, "cells").alias("cells")))
-    return _best(found.drop("match_no").unionByName(_compare(guests, hosts, matches, block_size)), matches)
+    guest_count, cores = guests.count(), accounts.sparkSession.sparkContext.defaultParallelism
+    host_blocks = max(1, math.ceil(hosts.size / block_size))
+    guest_blocks = math.ceil(max(1, guest_count / block_size, min(cores / host_blocks, guest_count / ROWS_AT_ONCE)))
 
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-def _compare(guests: DataFrame, hosts: DataFrame, matches: int, block_size: int) -> DataFrame:
-    """Pair each guest with its nearest hosts in every block of its ``cells``."""
-    guests = guests.select("acct", "vector", F.explode("cells").alias("cell"))
+    def dealt(side: DataFrame, guest_block: Column, host_block: Column) -> GroupedData:
+        paired = side.withColumn("guest_block", guest_block).withColumn("host_block", host_block)
+        pair = (F.col("guest_block").cast("long") * host_blocks + F.col("host_block")).alias("pair")
+        tasks = TASKS_PER_PAIR * guest_blocks * host_blocks
+        return paired.select(pair, *side.columns).repartition(tasks, "pair").groupBy("pair")
 
-    def block_counts(side: DataFrame, name: str) -> DataFrame:
-        return F.broadcast(side.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(name)))
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        counted = side.join(block_counts(hosts, "host_block"), "cell").join(block_counts(guests, "guest_block"), "cell")
-        in_own_block = counted.withColumn(own, F.pmod(F.xxhash64("acct"), own))
-        paired = in_own_block.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return paired.toDF(*paired.columns)
-
-    pair = ["cell", "host_block", "guest_block"]
-    left, right = dealt(guests, "guest_block", "host_block"), dealt(hosts, "host_block", "guest_block")
-    blocks = left.groupBy(*pair).cogroup(right.groupBy(*pair))
-    return blocks.applyInArrow(_nearest_in_blocks(matches + 1), "acct string, other string, distance double")
+    left = dealt(guests, F.pmod(F.xxhash64("acct"), F.lit(guest_blocks)), every(host_blocks))
+    right = dealt(hosts.rows, every(guest_blocks), F.expr(f"(seat - 1) * {host_blocks} div {max(hosts.size, 1)}"))
+    search = _nearest_in_blocks(centres, matches)
+    return _best(left.cogroup(right).applyInArrow(search, "acct string, other string, distance double"), matches)
 
 
 def _best(near: DataFrame, matches: int) -> DataFrame:
     match_no = F.row_number().over(Window.partitionBy("acct").orderBy("distance", "other"))
-    ranked = near.where("acct <> other").select("acct", match_no.alias("match_no"), "other", "distance")
+    ranked = near.select("acct", match_no.alias("match_no"), "other", "distance")
     return ranked.where(F.col("match_no") <= matches)
 
 
@@ -97,65 +90,114 @@ def _centres(candidates: DataFrame, count: int) -> np.ndarray:
     return np.array(KMeans(k=count, maxIter=10, seed=SEED).fit(vectors).clusterCenters())
 
 
-def _nearest_cells(centres: np.ndarray, count: int) -> Column:
-    if count >= len(centres):
-        return F.sequence(F.lit(0), F.lit(len(centres) - 1).cast("long"))
-
-    @F.arrow_udf("array<long>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        parts = (_matrix(vectors[at : at + BLOCK_SIZE]) for at in range(0, len(vectors), BLOCK_SIZE))
-        nearest = np.concatenate([_nearest_rows(part, centres, count) for part in parts])
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * count, nearest.ravel())
-
-    return cells.asNondeterministic()("vector")
-
-
-def _radii(hosts: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Return the distance from each centre to its farthest host; minus infinity for an empty cell."""
-
-    @F.arrow_udf("double")
-    def from_centre(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-        return pa.array(np.linalg.norm(_matrix(vectors) - centres[cells.to_numpy()], axis=1))
-
-    radii = np.full(len(centres), -np.inf)
-    distances = hosts.select("cell", from_centre("vector", "cell").alias("distance"))
-    for cell, radius in distances.groupBy("cell").max("distance").collect():
-        radii[cell] = radius
-    return radii
+def _nearest_cell(centres: np.ndarray) -> Column:
+    if len(centres) == 1:
+        return F.lit(0).cast("long")
+
+    @F.arrow_udf("long")
+    def cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(_nearest_row(_matrix(vectors), centres))
+
+    return cell("vector")
+
+
+class _Hosts:
+    """A block of candidates, sorted into their cells. Accounts are known by numbers, their ``ids``."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, centres: np.ndarray) -> None:
+        order = np.argsort(cells, kind="stable")
+        present, starts = np.unique(cells[order], return_index=True)
+        self.centres = np.broadcast_to(centres[present], (len(present), vectors.shape[1]))
+        self._ids, self._vectors = np.split(ids[order], starts[1:]), np.split(vectors[order], starts[1:])
+        self._radii = np.array([np.linalg.norm(own - at, axis=1).max() for own, at in zip(self._vectors, self.centres)])
+
+    def nearest(self, ids: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids and distances of each point's nearest other candidates; an unfilled place has id -1."""
+        found, distances = np.full((len(points), count), -1), np.full((len(points), count), np.inf)
+        homes, least = self._least_distances(points)
+        lengths, extended = _lengths(points), np.column_stack([points, np.ones(len(points))])
+
+        def compare(rows: np.ndarray, host_ids: np.ndarray, hosts: np.ndarray) -> None:
+            scores = extended[rows] @ np.column_stack([-2 * hosts, (1 - ROUNDING_SLACK) * _lengths(hosts)]).T
+            places = np.arange(len(rows))
+            # Each turn offers every point its next best host, for as long as that can still be a match.
+            for _ in range(len(hosts)):
+                best = scores.argmin(axis=1)
+                limits = distances[rows].max(axis=1) ** 2 - (1 - ROUNDING_SLACK) * lengths[rows]
+                near = np.flatnonzero(scores[places[: len(rows)], best] <= limits)
+                rows, best = rows[near], best[near]
+                exact, worst = np.linalg.norm(points[rows] - hosts[best], axis=1), distances[rows].argmax(axis=1)
+                nearer = exact < distances[rows, worst]
+                if not nearer.any():
+                    return
+                taken = nearer & (host_ids[best] != ids[rows])
+                found[rows[taken], worst[taken]] = host_ids[best[taken]]
+                distances[rows[taken], worst[taken]] = exact[taken]
+                scores[near, best] = np.inf
+                rows, scores = rows[nearer], scores[near[nearer]]
+
+        def visit(cell: int, visiting: np.ndarray) -> None:
+            if visiting.any():
+                for some in _slices(len(self._ids[cell])):
+                    compare(np.flatnonzero(visiting), self._ids[cell][some], self._vectors[cell][some])
+
+        for cell in np.unique(homes):
+            visit(cell, homes == cell)
+        for cell in np.argsort(least.mean(axis=1)):
+            visit(cell, (homes != cell) & (least[cell] < distances.max(axis=1)))
+        return found, distances
+
+    def _least_distances(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each point's nearest cell, and by cell and point a distance that none of its hosts is below.
+
+        A host lies within its cell's radius, and beyond the plane half way between its centre and any other.
+        """
+        squares = _squared_distances(points, self.centres)
+        slack = 4 * ROUNDING_SLACK * (_lengths(points)[:, None] + _lengths(self.centres) + self._radii**2)
+        homes = squares.argmin(axis=1)
+        by_radius = np.sqrt(np.maximum(squares - slack, 0)) - self._radii
+        gaps = np.sqrt(_squared_distances(self.centres[homes], self.centres) + slack)
+        excess = squares - squares.min(axis=1, keepdims=True) - slack
+        by_border = np.divide(excess, 2 * gaps, out=np.zeros_like(gaps), where=excess > 0)
+        return homes, np.ascontiguousarray(np.maximum(by_radius, by_border).T)
+
+
+def _nearest_in_blocks(centres: np.ndarray, count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        if not (guests.num_rows and hosts.num_rows):
+            return pa.table({"acct": guests["acct"][:0], "other": hosts["acct"][:0], "distance": np.zeros(0)})
+        hosts = hosts.sort_by("seat")
+        names = pc.unique(hosts["acct"])
+        own_ids, their_ids = (pc.index_in(side["acct"], names).fill_null(-1).to_numpy() for side in (guests, hosts))
+        own, theirs = (_matrix(side["vector"].combine_chunks()) for side in (guests, hosts))
+        block = _Hosts(their_ids, theirs, hosts["cell"].to_numpy(), centres)
 
+        # Accounts that start in the same cell mostly visit the same others, so they are searched together.
+        order = np.argsort(_nearest_row(own, block.centres), kind="stable")
+        parts = [block.nearest(own_ids[order[some]], own[order[some]], count) for some in _slices(len(order))]
+        found, distances = map(np.concatenate, zip(*parts))
+        filled = found >= 0
+        accts, others = guests["acct"].take(order[np.nonzero(filled)[0]]), names.take(found[filled])
+        return pa.table({"acct": accts, "other": others, "distance": distances[filled]})
 
-def _cells_in_reach(centres: np.ndarray, radii: np.ndarray, reach: Column) -> Column:
-    """List the cells that may hold a host within ``reach`` of ``vector``."""
+    return compare
 
-    def reached(points: np.ndarray, limits: np.ndarray) -> pa.Array:
-        lengths = (points * points).sum(axis=1)[:, None] + (centres * centres).sum(axis=1)
-        distances = np.sqrt(np.maximum((1 - ROUNDING_SLACK) * lengths - 2 * points @ centres.T, 0))
-        point, cell = np.nonzero((distances - radii <= limits[:, None]) & (radii >= 0))
-        return pa.ListArray.from_arrays(np.searchsorted(point, np.arange(len(points) + 1)), cell.astype(np.int16))
 
-    @F.arrow_udf("array<short>")
-    def cells(vectors: pa.Array, limits: pa.Array) -> pa.Array:
-        parts = (slice(at, at + BLOCK_SIZE) for at in range(0, len(vectors), BLOCK_SIZE))
-        return pa.concat_arrays([reached(_matrix(vectors[part]), limits[part].to_numpy()) for part in parts])
+def _nearest_row(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.concatenate([_squared_distances(points[some], rows).argmin(axis=1) for some in _slices(len(points))])
 
-    return cells.asNondeterministic()("vector", reach).cast("array<long>")
 
+def _squared_distances(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.maximum(_lengths(points)[:, None] + _lengths(rows) - 2 * points @ rows.T, 0)
 
-def _nearest_in_blocks(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        if not (guests.num_rows and hosts.num_rows):
-            return pa.table({"acct": guests["acct"][:0], "other": hosts["acct"][:0], "distance": np.zeros(0)})
-        own, theirs = (_matrix(side["vector"].combine_chunks()) for side in (guests, hosts))
-        nearest = _nearest_rows(own, theirs, min(count, len(theirs)))
-        guest, host = np.repeat(np.arange(len(own)), nearest.shape[1]), nearest.ravel()
-        distances = np.linalg.norm(own[guest] - theirs[host], axis=1)
-        return pa.table({"acct": guests["acct"].take(guest), "other": hosts["acct"].take(host), "distance": distances})
 
-    return compare
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Return the squared length of each row."""
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _nearest_rows(points: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    return np.argpartition((rows * rows).sum(axis=1) - 2 * points @ rows.T, count - 1, axis=1)[:, :count]
+def _slices(size: int) -> list[slice]:
+    return [slice(at, at + ROWS_AT_ONCE) for at in range(0, size, ROWS_AT_ONCE)]
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

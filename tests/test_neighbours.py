@@ -7,6 +7,7 @@ from riskledger.operators.neighbours import nearest_accounts
 from riskledger.queries import scaling
 from riskledger.small_tables import small_table
 from tests.comparison import rows
+from tests.event_log import counted_rows
 
 SCHEMA = "acct string, vector array<double>"
 
@@ -56,3 +57,20 @@ def test_fewer_candidates_than_matches(spark):
     accounts = small_table(spark, [("a", [0.0, 0.0]), ("b", [3.0, 4.0])], SCHEMA)
     assert rows(nearest_accounts(accounts, accounts, 5)) == [("a", 1, "b", 5), ("b", 1, "a", 5)]
     assert rows(nearest_accounts(accounts, accounts.limit(0), 5)) == []
+
+
+def test_accounts_are_not_shuffled_once_per_cell(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(size=(1_000, 20))
+    accounts = small_table(spark, [(str(number), vector) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    with counted_rows(spark, tmp_path / "events") as counts:
+        assert len(rows(nearest_accounts(accounts, accounts, 5, cell_size=16))) == 5_000
+    assert counts["shuffled"] < 20_000
+
+
+def test_copies_and_ties_across_blocks_lose_no_match(spark):
+    vectors = np.random.default_rng(3).integers(0, 7, size=(600, 3)).astype(float)
+    accounts = small_table(spark, [(str(number), vector) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = rows(nearest_accounts(accounts, accounts, 5, cell_size=16, block_size=250))
+    best = np.sort(np.linalg.norm(vectors[:, None] - vectors, axis=2))
+    assert len({(acct, other) for acct, _, other, _ in found if acct != other}) == len(found) == 3_000
+    assert all(distance == best[int(acct), match_no] for acct, match_no, _, distance in found)
