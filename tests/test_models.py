@@ -231,3 +231,15 @@ def test_feature_redundancy(spark, awkward_tables):
 )
 def test_flag_count(accounts, rate_shift, expected):
     assert flag_count(accounts, rate_shift=rate_shift) == expected
+
+
+def test_explanations_of_few_accounts_use_all_cores(spark, model, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+    ensemble = RiskEnsemble(("signal", "noise", "flat"), (model,), Calibrator(4.0, -2.0), (model,), 0.65)
+    score, scored = RiskEnsemble.score_inputs, []
+    monkeypatch.setattr(RiskEnsemble, "score_inputs", lambda own, table: scored.append(table) or score(own, table))
+    reasons = inspection.explain_scores(ensemble, planted(spark), [0.0, 0.0, 0.0])
+    assert ", 4), REPARTITION_BY_NUM" in reasons._jdf.queryExecution().executedPlan().toString()
+    sizes = scored[-1].rdd.glom().map(len).collect()
+    assert sum(sizes) == 3_600
+    assert max(sizes) < 1_200
