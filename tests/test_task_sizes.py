@@ -1,5 +1,7 @@
 """Aggregations whose tasks must not grow with the table."""
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +9,7 @@ from riskledger.operators.backfill import rolling_features
 from riskledger.operators.features import compare_windows, latest_features
 from riskledger.operators.keys import account_activity
 from riskledger.operators.ledger import Vocabulary, account_ledger
+from riskledger.operators.measures import summarise
 from riskledger.operators.quality import repeated_transfers
 from riskledger.operators.skew import HOT_KEY_SETTING
 from riskledger.sources.tables import TRANSFER_SCHEMA
@@ -74,3 +77,13 @@ def test_equal_amounts_are_copies_whatever_their_bits(spark):
 def test_activity_of_the_busy_accounts(spark, transfers):
     busy = spark.range(1_000).selectExpr("string(id) AS acct")
     assert_spread_out(account_activity(account_ledger(transfers).restrict(busy)), 1_000)
+
+
+def test_features_of_a_hub_whose_transfers_one_task_reads(spark, transfers, monkeypatch):
+    summing = Mock(wraps=summarise)
+    monkeypatch.setattr("riskledger.operators.features.summarise", summing)
+    ledger = account_ledger(transfers.drop("to_acct").selectExpr("*", "'hub' AS to_acct").coalesce(1))
+    (hub,) = latest_features(ledger, spark.sql("SELECT 'hub' AS acct"), Vocabulary((), ())).frame.collect()
+    assert (hub.tx_cnt, hub.uniq_ctp) == (700, 700)
+    of_hubs, _ = summing.call_args_list
+    assert_spread_out(of_hubs.args[0], 700)
