@@ -3,7 +3,7 @@
 import pytest
 
 from riskledger.operators.skew import sieved
-from riskledger.plans.daily_updates import DailyTotals
+from riskledger.plans.daily_updates import DailyTotals, StoredInferenceFeatures
 from riskledger.plans.feature_job import build_feature_set
 from riskledger.sources.tables import TRANSFER_SCHEMA, read_table
 from riskledger.streaming.activity import ActivityTracker
@@ -67,3 +67,11 @@ def test_the_feature_stage_reads_the_transfers_at_most_five_times(spark, medium_
     with counted_rows(spark, tmp_path / "events") as counts:
         build_feature_set(*tables)
     assert 1 <= counts["scanned"] // tables[0].count() <= 5
+
+
+def test_stored_features_look_for_the_last_days_of_listed_accounts_only(spark, tmp_path):
+    stored = StoredInferenceFeatures(spark, str(tmp_path / "stored"))
+    with counted_rows(spark, tmp_path / "events") as counts:
+        stored.initialise(history(spark, 200), spark.range(7, 8).selectExpr("string(id) AS acct"), through_load_day=999)
+    assert counts["shuffled"] < 1_000
+    assert [(row.acct, row.tx_cnt) for row in stored.read().frame.collect()] == [("7", 60)]
