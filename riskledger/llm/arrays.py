@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -62,3 +64,13 @@ def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(factor)
     return mixed ^ (mixed >> np.uint64(31))
+
+
+def release_freed_memory() -> None:
+    """Hand the memory of freed arrays back to the system.
+
+    Spark reuses its Python workers, and their allocators would otherwise hold on to it through all later jobs.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.llm.arrays import binary_parts, offsets_of
+from riskledger.llm.arrays import binary_parts, offsets_of, release_freed_memory
 from riskledger.llm.documents import utf8_text
 from riskledger.llm.lockstep import LockstepEncoder
 from riskledger.llm.pieces import SPLIT_PATTERN, Splitter
@@ -65,7 +65,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_codec(shared).encode(texts[part]) for texts in batches for part in text_slices(texts))
+        return (_codec(shared).encode(texts) for texts in _in_slices(batches))
 
     # The mark keeps the optimiser from encoding again for every expression that reads the ids.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(utf8_text()))
@@ -95,7 +95,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded string")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared)
-        for lists in (codec.encode(texts[part]) for texts in batches for part in text_slices(texts)):
+        for lists in map(codec.encode, _in_slices(batches)):
             digests = pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _id_lists(lists)])
             yield pa.StructArray.from_arrays([lists, digests, codec.decode(lists)], ROUND_TRIP_COLUMNS)
 
@@ -133,6 +133,15 @@ class _Codec:
         return pa.array((_streamed_text(data[start:end]) for start, end in pairwise(bounds)), pa.string())
 
 
+def _in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Yield a task's texts in slices. The arcs stay in the worker, so freed memory must not pile up beside them."""
+    for texts in batches:
+        release_freed_memory()
+        for part in text_slices(texts):
+            yield texts[part]
+    release_freed_memory()
+
+
 def _streamed_text(data: np.ndarray) -> str:
     stream, step = Utf8Stream(), DECODED_BYTES_AT_ONCE
     return "".join(stream.feed(data[at : at + step].tobytes()) for at in range(0, len(data), step)) + stream.close()

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from riskledger.llm.arrays import binary_parts, expand_ranges, offsets_of
-from riskledger.llm.transducer import TABLE_SIZE, MergeTransducer, Tokens
+from riskledger.llm.transducer import TABLE_SIZE, MergeTransducer
 
 # A step costs the same however few pieces still take part, so longer ones pass through the transducer singly.
 LONGEST_IN_STEP = 256
@@ -19,6 +19,9 @@ END = 256
 SYMBOL_BITS = 9
 OUTPUT_BITS = 32
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+NO_ARC = -1
+# The share of the slots that arcs may fill; searches get long beyond it.
+MAX_LOAD = 0.6
 
 
 class LockstepEncoder:
@@ -50,25 +53,63 @@ class LockstepEncoder:
         return pa.concat_arrays(lists).take(place[numbered.indices.to_numpy()])
 
 
+class _Arcs:
+    """The move of each label, in two arrays that are searched from the slot to which the label hashes."""
+
+    def __init__(self) -> None:
+        self.count = 0
+        self._allocate()
+
+    def moves(self, labels: np.ndarray) -> np.ndarray:
+        """Return each label's move, or `NO_ARC`."""
+        return self._moves[self._slots(labels)]
+
+    def add(self, labels: np.ndarray, moves: np.ndarray) -> None:
+        """Keep the moves of distinct new labels."""
+        self.count += len(labels)
+        if self.count > MAX_LOAD * len(self._labels):
+            used = self._labels != NO_ARC
+            labels, moves = np.append(self._labels[used], labels), np.append(self._moves[used], moves)
+            self._allocate()
+        while len(labels):
+            slots = self._slots(labels)
+            # Several labels may claim one slot; those that don't get it search on.
+            self._labels[slots] = labels
+            placed = self._labels[slots] == labels
+            self._moves[slots[placed]] = moves[placed]
+            labels, moves = labels[~placed], moves[~placed]
+
+    def _allocate(self) -> None:
+        self._slot_bits = int(self.count / MAX_LOAD + 1).bit_length()
+        self._labels, self._moves = np.full((2, 1 << self._slot_bits), NO_ARC)
+
+    def _slots(self, labels: np.ndarray) -> np.ndarray:
+        """Find the slot that holds each label, or else the first free one on its way."""
+        slots = (labels.view(np.uint64) * GOLDEN_RATIO >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        astray, step = np.flatnonzero(self._labels[slots] != labels), 0
+        while len(astray := astray[self._labels[slots[astray]] != NO_ARC]):
+            step += 1
+            slots[astray] = onward = (slots[astray] + step) & (len(self._labels) - 1)
+            astray = astray[self._labels[onward] != labels[astray]]
+        return slots
+
+
 class _TransitionTable:
     """The arcs that were determinised so far, with states and outputs numbered so that arrays can hold them.
 
     An arc's *label* packs its state and input symbol, and its *move* the next state and the output.
-    Recent arcs are also kept in arrays, at the slot to which their label hashes.
     """
 
     def __init__(self, transducer: MergeTransducer, expected_arcs: int) -> None:
-        self._transducer = transducer
-        self._moves: dict[int, int] = {}
-        self._pending, self._states = [b""], {b"": 0}
-        self._outputs: dict[Tokens, int] = {(): 0}
+        self._transducer, self._arcs = transducer, _Arcs()
+        self._recent_states = array("i", [0]) * (2 * expected_arcs + 1)
+        # State 0 has no pending bytes, and output 0 no ids.
+        self._pending_bytes, self._pending_offsets = bytearray(), array("q", [0, 0])
         self._output_ids, self._output_offsets = bytearray(), array("q", [0, 0])
-        self._slot_bits = expected_arcs.bit_length()
-        self._slot_labels, self._slot_moves = np.full((2, 1 << self._slot_bits), -1)
 
     @property
     def arc_count(self) -> int:
-        return len(self._moves)
+        return self._arcs.count
 
     def run(self, pieces: pa.LargeBinaryArray) -> pa.ListArray:
         """Lead every piece from the start state through its bytes and `END`, and gather what the arcs emit."""
@@ -91,35 +132,42 @@ class _TransitionTable:
         return _id_lists(offsets_of(sizes)[np.searchsorted(emitting, bounds)], ids)
 
     def _follow(self, labels: np.ndarray) -> np.ndarray:
-        slots = (labels.view(np.uint64) * GOLDEN_RATIO >> np.uint64(64 - self._slot_bits)).view(np.int64)
-        moves = self._slot_moves[slots]
-        missed = np.flatnonzero(self._slot_labels[slots] != labels)
+        moves = self._arcs.moves(labels)
+        missed = np.flatnonzero(moves == NO_ARC)
         if len(missed):
-            moves[missed] = [self._moves.get(label) or self._add_arc(label) for label in labels[missed].tolist()]
-            # Several labels may claim one slot; the move must be that of the label which got it.
-            self._slot_labels[slots[missed]] = labels[missed]
-            placed = missed[self._slot_labels[slots[missed]] == labels[missed]]
-            self._slot_moves[slots[placed]] = moves[placed]
+            new_labels, places = np.unique(labels[missed], return_inverse=True)
+            new_moves = np.fromiter(map(self._build_move, new_labels.tolist()), np.int64, len(new_labels))
+            self._arcs.add(new_labels, new_moves)
+            moves[missed] = new_moves[places]
         return moves
 
-    def _add_arc(self, label: int) -> int:
+    def _build_move(self, label: int) -> int:
         state, symbol = divmod(label, 1 << SYMBOL_BITS)
         if symbol == END:
-            tokens, pending = self._transducer.final_tokens(self._pending[state]), b""
+            tokens, pending = self._transducer.final_tokens(self._pending(state)), b""
         else:
-            read = self._pending[state] + symbol.to_bytes()
+            read = self._pending(state) + symbol.to_bytes()
             tokens = self._transducer.certain_tokens(read)
             pending = read[sum(map(len, tokens)) :]
-        if pending not in self._states:
-            self._states[pending] = len(self._pending)
-            self._pending.append(pending)
-        if tokens not in self._outputs:
-            self._outputs[tokens] = len(self._outputs)
+        move = self._state(pending) << OUTPUT_BITS
+        if tokens:
+            move |= len(self._output_offsets) - 1
             self._output_ids += self._transducer.packed_ids(tokens)
             self._output_offsets.append(len(self._output_ids) // 4)
-        self._moves[label] = move = self._states[pending] << OUTPUT_BITS | self._outputs[tokens]
         return move
 
+    def _pending(self, state: int) -> bytes:
+        return bytes(self._pending_bytes[self._pending_offsets[state] : self._pending_offsets[state + 1]])
+
+    def _state(self, pending: bytes) -> int:
+        """Number a state. One that lost its slot to another gets a second number, which only repeats some arcs."""
+        slot = hash(pending) % len(self._recent_states)
+        if self._pending(self._recent_states[slot]) != pending:
+            self._recent_states[slot] = len(self._pending_offsets) - 1
+            self._pending_bytes += pending
+            self._pending_offsets.append(len(self._pending_bytes))
+        return self._recent_states[slot]
+
 
 def _id_lists(offsets: np.ndarray, ids: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)

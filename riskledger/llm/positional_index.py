@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskledger.llm.arrays import expand_ranges, offsets_of, portions
+from riskledger.llm.arrays import expand_ranges, offsets_of, portions, release_freed_memory
 from riskledger.llm.documents import KEY, key_columns, utf8_text
-from riskledger.llm.words import NOT_ALPHANUMERIC, Words, small_batches
+from riskledger.llm.words import NOT_ALPHANUMERIC, Words, small_batches, text_slices
 from riskledger.operators.skew import broadcast_if_small
 from riskledger.workspace import stage
 
@@ -59,8 +59,10 @@ class PositionalIndex:
 
         def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_segment = TaskContext.get().partitionId() << 32
+            release_freed_memory()
             for segment, batch in enumerate(small_batches(batches, segment_bytes), first_segment):
                 yield from _invert(segment, batch)
+            release_freed_memory()
 
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *key_columns(), utf8_text().alias("text"))
         rows = texts.mapInArrow(index_partition, from_arrow_schema(INDEX_SCHEMA))
@@ -126,8 +128,8 @@ def _plans_by_segment(words: DataFrame, lists: DataFrame, size: int) -> DataFram
 
 
 def _invert(segment: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    words = Words.split(batch["text"], NOT_ALPHANUMERIC, lower=True)
-    terms, numbers = words.numbered()
+    words, word_counts = _numbered_words(batch["text"])
+    terms, numbers = words.dictionary, words.indices.to_numpy().astype(np.int64)
     frequencies = np.bincount(numbers, minlength=len(terms))
     numbers <<= 32
     numbers |= np.arange(len(numbers))
@@ -136,11 +138,18 @@ def _invert(segment: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     positions = pa.Array.from_buffers(pa.large_binary(), len(terms), buffers)
     yield _index_rows(segment, term=terms, frequency=pa.array(frequencies), positions=positions)
 
-    fields = [*batch.select(["doc_id", *KEY]).columns, pa.array(words.counts)]
+    fields = [*batch.select(["doc_id", *KEY]).columns, pa.array(word_counts)]
     documents = pa.StructArray.from_arrays(fields, fields=list(DOCUMENT))
     yield _index_rows(segment, documents=pa.ListArray.from_arrays([0, len(documents)], documents))
 
 
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Return all words, and how many each text has. Splitting takes many times a text's size, so it goes by slices."""
+    parts = [Words.split(texts[part], NOT_ALPHANUMERIC, lower=True) for part in text_slices(texts)]
+    words = pa.concat_arrays([part.values for part in parts]).dictionary_encode()
+    return words, np.concatenate([part.counts for part in parts])
+
+
 def _index_rows(segment: int, **columns: pa.Array) -> pa.RecordBatch:
     size = len(next(iter(columns.values())))
     columns["segment"] = pa.array(np.full(size, segment))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Hashable, Mapping
-from itertools import repeat
-from operator import add
+from functools import reduce
+from itertools import accumulate, repeat
+from operator import add, and_, or_
 from typing import Any
 
 # A table that reaches this size starts afresh, which keeps the transducer under about 150 MB.
@@ -20,6 +21,8 @@ TABLE_SIZE = 600_000
 NO_MERGE = 1 << 32
 
 Tokens = tuple[bytes, ...]
+# A division of bytes into tokens, far smaller than the tokens themselves: bit i is set if one ends with byte i.
+Ends = int
 
 
 class LazyTable(dict):
@@ -48,7 +51,7 @@ class MergeTransducer:
         self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self._arcs = LazyTable(self._build_arc, table_size)
         self._paths = LazyTable(self._find_path, table_size // 2)
-        self._junctions = LazyTable(self._survives_merging, table_size // 4 + 1)
+        self._junctions = LazyTable(self._merge, table_size // 4 + 1)
         self._outputs = LazyTable(self._pack, table_size // 4 + 1)
 
     def encode(self, piece: bytes) -> bytes:
@@ -67,11 +70,11 @@ class MergeTransducer:
     def certain_tokens(self, pending: bytes) -> Tokens:
         """Determinise one arc, given as the bytes of its state followed by its input byte, and return its output."""
         guesses = [self._paths[pending[:begun]] for begun in range(len(pending)) if pending[begun:] in self._prefixes]
-        return _common_start(guesses)
+        return _cut(pending, _common_start(guesses))
 
     def final_tokens(self, pending: bytes) -> Tokens:
         """Return what a state emits when the input ends."""
-        return self._paths[pending]
+        return _cut(pending, self._paths[pending])
 
     def packed_ids(self, tokens: Tokens) -> bytes:
         """Return the ids of tokens as little-endian unsigned 32-bit integers."""
@@ -84,18 +87,20 @@ class MergeTransducer:
     def _build_arc(self, pending: bytes) -> tuple[int, bytes]:
         return self._outputs[self.certain_tokens(pending)]
 
-    def _find_path(self, data: bytes) -> Tokens:
+    def _find_path(self, data: bytes) -> Ends:
         """Find the only path of the nondeterministic machine that reads ``data`` and ends with a token."""
         for begun in range(len(data)):
-            if (last := data[begun:]) in self._ranks:
-                path = (*self._paths[data[:begun]], last)
-                if self._junctions[path[-2:]]:
+            if data[begun:] in self._ranks:
+                earlier = self._paths[data[:begun]]
+                path = earlier | 1 << (len(data) - 1)
+                neighbour_begun = (earlier ^ 1 << (begun - 1)).bit_length() if begun else 0
+                if self._junctions[data[neighbour_begun:]] == path >> neighbour_begun:
                     return path
-        return ()
+        return 0
 
-    def _survives_merging(self, tokens: Tokens) -> bool:
-        """Tell whether the merges, applied to the bytes of one or two tokens, arrive at just these tokens."""
-        data, rank_of = b"".join(tokens), self._ranks.get
+    def _merge(self, data: bytes) -> Ends:
+        """Apply the merges to the bytes of one or two tokens; a junction holds if they arrive at just these tokens."""
+        rank_of = self._ranks.get
         parts = [data[place : place + 1] for place in range(len(data))]
         ranks = [*map(rank_of, map(add, parts, parts[1:]), repeat(NO_MERGE)), NO_MERGE]
         while (best := min(ranks)) != NO_MERGE:
@@ -106,18 +111,26 @@ class MergeTransducer:
                 ranks[place - 1] = rank_of(parts[place - 1] + merged, NO_MERGE)
             if place + 1 < len(parts):
                 ranks[place] = rank_of(merged + parts[place + 1], NO_MERGE)
-        return tuple(parts) == tokens
+        return sum(1 << (end - 1) for end in accumulate(map(len, parts)))
 
     def _pack(self, tokens: Tokens) -> tuple[int, bytes]:
         """Return how many input bytes the tokens cover, and their ids."""
         return sum(map(len, tokens)), self.packed_ids(tokens)
 
 
-def _common_start(sequences: list[Tokens]) -> Tokens:
-    least, greatest = min(sequences), max(sequences)
-    while least != greatest[: len(least)]:
-        least = least[:-1]
-    return least
+def _common_start(paths: list[Ends]) -> Ends:
+    shared = reduce(and_, paths)
+    disputed = reduce(or_, paths) ^ shared
+    return shared & ((disputed & -disputed) - 1)
+
+
+def _cut(data: bytes, ends: Ends) -> Tokens:
+    tokens = []
+    while ends:
+        length = (ends & -ends).bit_length()
+        tokens.append(data[:length])
+        data, ends = data[length:], ends >> length
+    return tuple(tokens)
 
 
 # The states of the UTF-8 machine are the byte ranges that a character still needs (Unicode, table 3-7).

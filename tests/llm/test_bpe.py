@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import struct
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -143,6 +145,23 @@ def test_a_text_of_several_slices_encodes_whole(spark, tokenizer, expected_ids):
     assert tuple(digests) == (sha256(packed(expected_ids(text))), sha256(text))
 
 
+def test_the_arcs_of_many_different_words_take_little_memory(tokenizer, expected_ids):
+    # The words are made up for the test, from two tokens each.
+    syllables = [token for token in tokenizer.ranks if token.isalpha() and len(token) > 1][:2_000]
+    choose = random.Random(0).choice
+    words = [choose(syllables) + choose(syllables) for _ in range(10_000)]
+    encoder, pieces = LockstepEncoder(tokenizer.ranks), pa.array(words, pa.large_binary())
+    encoder.encode(pieces[:1])
+    tracemalloc.start()
+    try:
+        lists = encoder.encode(pieces)
+        kept_bytes, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert lists.to_pylist() == [expected_ids(word.decode()) for word in words]
+    assert kept_bytes < 700 * len(words)
+
+
 def test_lookahead_does_not_grow_with_the_input(tokenizer):
     transducer = MergeTransducer(tokenizer.ranks)
     for piece in (b"a" * 50_000, b"ha" * 50_000, b"." * 50_000):

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from riskledger.llm import queries
 from riskledger.llm.decontamination import WORD, contamination, drop_contaminated
-from riskledger.llm.positional_index import PositionalIndex
+from riskledger.llm.positional_index import SEGMENT_BYTES, PositionalIndex, _invert
 from riskledger.small_tables import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, fold_case, prose, sha256, stored_rows
 
@@ -84,6 +86,27 @@ def test_a_stored_index_of_many_segments_is_searched_in_blocks(spark, tmp_path):
     assert bag(found, "doc_id", "source_no", "start", "end") == Counter((n - 1, n, 2, 4) for n in range(1, 20))
 
 
+def test_a_full_segment_is_indexed_in_little_memory():
+    text = prose(1, 1_000).encode()
+    ids = pa.array(range(SEGMENT_BYTES // len(text)))
+    batch = pa.record_batch({"doc_id": ids, "doc_no": ids, "text_hash": ids, "text": [text] * len(ids)})
+    tracemalloc.start()
+    try:
+        postings, listing = _invert(0, batch)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    frequencies = dict(zip(postings["term"].to_pylist(), postings["frequency"].to_pylist()))
+    assert frequencies == {term: count * len(ids) for term, count in Counter(text.split()).items()}
+    assert [document["n_words"] for document in listing["documents"][0].as_py()] == [1_000] * len(ids)
+    assert peak_bytes < 5 * SEGMENT_BYTES
+
+
+def test_a_segment_without_words_lists_its_documents(spark):
+    index = PositionalIndex.build(documents(spark, [(1, None), (2, "?!")], partitions=1))
+    assert bag(index.documents(), "doc_id", "n_words") == Counter([(1, 0), (2, 0)])
+
+
 def test_clean_rows_stay_unchanged(spark):
     rows = [*LEAKS, LEAKS[0], LEAKS[1], (None, QUESTION), (None, None)]
     docs = documents(spark, rows)
